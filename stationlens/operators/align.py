@@ -47,11 +47,13 @@ def align_elements(obs: DataFrame, required, optional=(), attributes=STATION_ATT
     for e in required:
         present = present & (F.size(_name(e)) > 0)
     rows = grouped.where(present)
+    # One generator per step; the struct field is read out afterwards.
     for e in required:
-        rows = rows.withColumn(_name(e), F.explode(_name(e)).getField("v"))
+        rows = rows.withColumn(_name(e), F.explode(_name(e)))
     for e in optional:
-        rows = rows.withColumn(_name(e), F.explode_outer(_name(e)).getField("v"))
-    return rows.select(*DAY_KEYS, *attributes, *[_name(e) for e in elements])
+        rows = rows.withColumn(_name(e), F.explode_outer(_name(e)))
+    return rows.select(*DAY_KEYS, *attributes,
+                       *[F.col(_name(e)).getField("v").alias(_name(e)) for e in elements])
 
 
 def align_elements_left(obs: DataFrame, anchor: str, others, attributes=STATION_ATTRIBUTES) -> DataFrame:

@@ -41,3 +41,9 @@ CURATED = StructType([
 
 CURATED_COLUMNS = tuple(f.name for f in CURATED.fields)
 READING_KEY = ("station", "date", "observation")
+
+
+def with_field(schema: StructType, name: str, data_type) -> StructType:
+    """A copy of ``schema`` with one more field (``StructType.add`` would
+    change the shared schema in place)."""
+    return StructType([*schema.fields, StructField(name, data_type)])
