@@ -17,9 +17,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters a blank field may hold.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def is_blank(c) -> Column:
     """True for empty or white-space-only text (NULL stays NULL)."""
-    return _col(c).rlike(r"^\s*$")
+    return F.trim(_col(c), F.lit(WHITESPACE)) == F.lit("")
 
 
 def blank_to_null(c) -> Column:
@@ -28,6 +32,16 @@ def blank_to_null(c) -> Column:
     return F.when(~is_blank(c), c)
 
 
+def calendar_date(year, month, day) -> Column:
+    """The date of year, month and day numbers, or NULL when they form no
+    calendar date (month 13, 31 April, 29 February of a common year);
+    computed arithmetically and never raising."""
+    first = F.make_date(year, month, F.lit(1))
+    valid = year.between(1, 9999) & month.between(1, 12) & (day >= 1)
+    return F.when(valid, F.when(day <= F.dayofmonth(F.last_day(first)),
+                                F.date_add(first, day - 1)))
+
+
 def compact_date(c) -> Column:
     """``yyyyMMdd`` text to a date; anything but eight digits forming a real
     calendar date gives NULL, never an error."""

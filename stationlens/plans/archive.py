@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.operators.curate import curate
+from stationlens.plans import store
+from stationlens.sinks.writers import write_dimension, write_partitioned
 from stationlens.session import table_path
 from stationlens.sources.stations import parse_stations_fixed
 
@@ -20,17 +22,60 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
     return parse_stations_fixed(load(spark, root, "station_lines"))[0]
 
 
+def derive_curated(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY,
+                   elements=CURATED, first_year: int | None = 1900,
+                   last_year: int | None = 2099, quality: str | None = "passed",
+                   keep=(), readings: str = "readings") -> DataFrame:
+    """Curated rows derived lazily from the raw tables; the station file's
+    row count bounds the broadcast of the station table."""
+    lines = load(spark, root, "station_lines")
+    return curate(load(spark, root, readings), parse_stations_fixed(lines)[0], country,
+                  elements, first_year, last_year, quality, keep, bound=lines)
+
+
+def _write_store(spark: SparkSession, root: str):
+    def build(stations_path: str, observations_path: str) -> None:
+        lines = load(spark, root, "station_lines")
+        write_dimension(parse_stations_fixed(lines)[0], stations_path)
+        written = spark.read.parquet(stations_path)
+        obs = curate(load(spark, root, "readings"), written, bound=written)
+        write_partitioned(obs.sortWithinPartitions("station", "date"), observations_path,
+                          by=("observation",))
+    return build
+
+
 def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY,
                          elements=CURATED, first_year: int | None = 1900,
                          last_year: int | None = 2099, quality: str | None = "passed",
                          keep=(), readings: str = "readings") -> DataFrame:
     """The curated observations of an archive folder: Canadian quality-passed
     readings of the curated elements dated 1900-2099, with station
-    attributes, one row per distinct row.  The station file's row count
-    bounds the broadcast of the station table."""
-    lines = load(spark, root, "station_lines")
-    return curate(load(spark, root, readings), parse_stations_fixed(lines)[0], country,
-                  elements, first_year, last_year, quality, keep, bound=lines)
+    attributes, one row per distinct row.
+
+    With the standard curation parameters the rows come from the curated
+    store (written once per input version, partitioned by element); set
+    ``stationlens.store.enabled`` to ``false`` to derive them on every call.
+    Other parameters always derive.
+    """
+    standard = (country == DEFAULT_COUNTRY and tuple(elements or ()) == tuple(CURATED)
+                and first_year == 1900 and last_year == 2099 and quality == "passed"
+                and not keep and readings == "readings")
+    enabled = spark.conf.get("stationlens.store.enabled", "true").lower() == "true"
+    if not (standard and enabled):
+        return derive_curated(spark, root, country, elements, first_year, last_year, quality,
+                              keep, readings)
+    obs_path, _ = store.curated_store(spark, load(spark, root, "readings"),
+                                      load(spark, root, "station_lines"),
+                                      _write_store(spark, root), "curated-v1")
+    return store.read_observations(spark, obs_path)
+
+
+def curated_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed station table of the curated store."""
+    _, st_path = store.curated_store(spark, load(spark, root, "readings"),
+                                     load(spark, root, "station_lines"),
+                                     _write_store(spark, root), "curated-v1")
+    return spark.read.parquet(st_path)
 
 
 # Reference SQL (DuckDB dialect) over the delivered tables, registered as

@@ -212,7 +212,7 @@ def dly_wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _flag_sql(offset: int) -> str:
-    return (f"CASE WHEN regexp_full_match(substr(line, {offset} + 8 * d, 1), '\\s*') THEN NULL "
+    return (f"CASE WHEN trim(substr(line, {offset} + 8 * d, 1)) = '' THEN NULL "
             f"ELSE substr(line, {offset} + 8 * d, 1) END")
 
 

@@ -10,24 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.functions.columns import blank_to_null
+from stationlens.functions.columns import calendar_date
+from stationlens.sources.layout import spread
 
 RECORD_LENGTH = 269
 DAYS = 31
 MISSING = -9999
 
 
-def _slot_start(day: int) -> int:
-    return 22 + 8 * (day - 1)
+def _flag(line, pos):
+    """A one-character flag; a blank one is NULL."""
+    c = F.substring(line, pos, F.lit(1))
+    return F.when(F.trim(c) != "", c)
 
 
-def _day_struct(line, day: int):
-    start = _slot_start(day)
+def _slot(line, d):
+    """Day slot ``d`` (0-based column) of a record: value and three flags."""
+    start = F.lit(22) + F.lit(8) * d
     return F.struct(
-        F.trim(F.substring(line, start, 5)).try_cast("int").alias("value"),
-        blank_to_null(F.substring(line, start + 5, 1)).alias("mflag"),
-        blank_to_null(F.substring(line, start + 6, 1)).alias("qflag"),
-        blank_to_null(F.substring(line, start + 7, 1)).alias("sflag"),
+        F.trim(F.substring(line, start, F.lit(5))).try_cast("int").alias("value"),
+        _flag(line, start + 5).alias("mflag"),
+        _flag(line, start + 6).alias("qflag"),
+        _flag(line, start + 7).alias("sflag"),
     )
 
 
@@ -36,12 +40,12 @@ def read_dly_wide(lines: DataFrame, column: str = "line") -> DataFrame:
     ``days``, an array of 31 ``(value, mflag, qflag, sflag)`` structs in day
     order.  ``-9999`` is kept; blank flags are NULL; repeats stay."""
     line = F.col(column)
-    return lines.where(F.length(line) == RECORD_LENGTH).select(
+    return spread(lines).where(F.length(line) == RECORD_LENGTH).select(
         F.substring(line, 1, 11).alias("station"),
         F.substring(line, 12, 4).try_cast("int").alias("year"),
         F.substring(line, 16, 2).try_cast("int").alias("month"),
         F.substring(line, 18, 4).alias("element"),
-        F.array(*[_day_struct(line, d) for d in range(1, DAYS + 1)]).alias("days"),
+        F.transform(F.sequence(F.lit(0), F.lit(DAYS - 1)), lambda d: _slot(line, d)).alias("days"),
     )
 
 
@@ -74,21 +78,24 @@ def read_dly_long(lines: DataFrame, column: str = "line") -> DataFrame:
     gives none and raises nothing.  Repeated lines give repeated rows.
     """
     line = F.col(column)
-    wide = read_dly_wide(
-        lines.where(F.substring(line, 12, 4).rlike("^[0-9]{4}$")
-                    & F.substring(line, 16, 2).rlike("^[0-9]{2}$")),
-        column,
-    )
-    slots = wide.select(
-        "station", "year", "month", "element",
-        F.posexplode("days").alias("pos", "slot"),
+    records = spread(lines).where(
+        (F.length(line) == RECORD_LENGTH)
+        & F.substring(line, 12, 4).rlike("^[0-9]{4}$")
+        & F.substring(line, 16, 2).rlike("^[0-9]{2}$")
+    ).select(line.alias("line"), F.explode(F.sequence(F.lit(0), F.lit(DAYS - 1))).alias("d"))
+    slots = records.select(
+        F.substring("line", 1, 11).alias("station"),
+        F.substring("line", 12, 4).cast("int").alias("year"),
+        F.substring("line", 16, 2).cast("int").alias("month"),
+        F.substring("line", 18, 4).alias("element"),
+        "d",
+        _slot(F.col("line"), F.col("d")).alias("slot"),
     )
-    day_text = F.format_string("%04d%02d%02d", F.col("year"), F.col("month"), F.col("pos") + 1)
     return (
         slots.where(F.col("slot.value") != MISSING)
         .select(
             "station",
-            F.try_to_date(day_text, "yyyyMMdd").alias("date"),
+            calendar_date(F.col("year"), F.col("month"), F.col("d") + 1).alias("date"),
             "element",
             F.col("slot.value").alias("value"),
             F.col("slot.mflag").alias("mflag"),
