@@ -20,7 +20,8 @@ def safe_corr(x: str, y: str) -> Column:
     xs = F.when(both, F.col(x).cast("double"))
     ys = F.when(both, F.col(y).cast("double"))
     r = F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip NULLs, so clip only an existing coefficient.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def element_correlation(aligned: DataFrame, anchor: str, others, by=("state",),

@@ -26,7 +26,8 @@ from stationlens.schemas import (
 from stationlens.session import run_folder
 from stationlens.sinks import exports
 from stationlens.sinks.writers import (
-    layout_report as files_per_partition, read_csv_typed, resplit_csv, write_csv,
+    layout_report as files_per_partition, read_archive_parts, read_csv_typed, resplit_csv,
+    write_csv,
     write_dimension, write_partitioned,
 )
 from stationlens.sources.codes import read_countries, read_states
@@ -377,8 +378,15 @@ def resplit_archive(spark: SparkSession, root: str, max_records: int = 1_000_000
     rows by year; returns the parts read back with the archive schema."""
     path = run_folder(spark, "resplit_archive")
     resplit_csv(load(spark, root, "readings"), path, max_records)
-    back = spark.read.schema(RAW_READINGS).option("basePath", path).csv(path)
-    return back.select(*RAW_READINGS.fieldNames(), F.col("year").cast("string").alias("year"))
+    schema = with_field(RAW_READINGS, "year", StringType())
+    return read_archive_parts(spark, path, schema).select(*schema.fieldNames())
+
+
+RESPLIT_ARCHIVE_SQL = """
+SELECT NULLIF(station, '') AS station, NULLIF(date, '') AS date, NULLIF(observation, '') AS observation,
+       value, NULLIF(mflag, '') AS mflag, NULLIF(qflag, '') AS qflag, NULLIF(sflag, '') AS sflag,
+       NULLIF(obstime, '') AS obstime, NULLIF(substr(date, 1, 4), '') AS year
+FROM readings"""
 
 
 def deduplicate_report(spark: SparkSession, root: str) -> DataFrame:

@@ -77,10 +77,12 @@ def resplit_csv(raw: DataFrame, path: str, max_records: int = 1_000_000,
                 by_year: bool = True, mode: str = "overwrite") -> str:
     """Rewrites a reading archive as headerless gzip CSV parts of at most
     ``max_records`` rows, grouped in ``year=`` folders, so later scans split
-    into many parallel tasks (a single gzip file is never split)."""
+    into many parallel tasks (a single gzip file is never split).  Text is
+    written unchanged; an empty field reads back as NULL."""
     df = raw.withColumn("year", F.substring("date", 1, 4)) if by_year else raw
     writer = layout(df, ("year",) if by_year else ()).write.mode(mode) \
         .option("compression", "gzip").option("header", False) \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("maxRecordsPerFile", max_records)
     if by_year:
         writer = writer.partitionBy("year")
@@ -88,6 +90,14 @@ def resplit_csv(raw: DataFrame, path: str, max_records: int = 1_000_000,
     return path
 
 
+def read_archive_parts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads parts written by :func:`resplit_csv` with the archive schema,
+    keeping spaces inside fields; ``year`` comes from the folder names."""
+    return (spark.read.schema(schema).option("basePath", path)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def upsert_keyed(target: DataFrame, updates: DataFrame, key) -> DataFrame:
     """Put-by-key: every update row replaces all stored rows with its key;
     other stored rows stay.  Idempotent: applying the same updates again

@@ -64,6 +64,7 @@ CASES = [
     (I.flagged_readings_extract, I.FLAGGED_READINGS_EXTRACT_SQL),
     (I.csv_export_by_state, I.CSV_EXPORT_BY_STATE_SQL),
     (I.apply_reading_fixes, I.APPLY_READING_FIXES_SQL),
+    (I.resplit_archive, I.RESPLIT_ARCHIVE_SQL),
     (I.register_tables, I.REGISTER_TABLES_SQL),
     (I.deduplicate_report, I.DEDUPLICATE_REPORT_SQL),
     (S.incremental_curation, S.INCREMENTAL_CURATION_SQL),
