@@ -49,6 +49,16 @@ def compact_date(c) -> Column:
     return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
+def iso_text(c) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def parse_dates(df: DataFrame, column: str = "date") -> DataFrame:
+    """Replaces ``yyyyMMdd`` text by a date (NULL when unreadable)."""
+    return df.withColumn(column, compact_date(column))
+
+
 def decimal_text(c) -> Column:
     """Trimmed text to a double when it is a plain signed decimal number."""
     t = F.trim(_col(c))

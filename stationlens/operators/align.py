@@ -107,10 +107,12 @@ def combination_means(days: DataFrame, elements, by, tenths=()) -> DataFrame:
 
 
 def monthly_profile(obs: DataFrame, anchor: str, by, first_month: str | None = None,
-                    temperatures=("TMAX", "TMIN", "TAVG"), attributes=STATION_ATTRIBUTES) -> DataFrame:
+                    temperatures=("TMAX", "TMIN", "TAVG")) -> DataFrame:
     """Means of the anchor (stored unit) and of the temperatures (degrees C)
-    over the station-days that have all of them, per ``by`` and year_month."""
+    over the station-days that have all of them, per ``by`` and year_month.
+    Only the station attributes named in ``by`` travel through the shuffle."""
     elements = [anchor, *temperatures]
+    attributes = [c for c in by if c in STATION_ATTRIBUTES]
     if first_month is not None:
         obs = filter_from_month(obs, first_month)
     days = day_element_sums(obs, elements, attributes).withColumn("year_month", year_month("date"))

@@ -20,17 +20,24 @@ FEATURE_COLUMNS = ("observation", "station", "date", "day_of_year", "latitude",
                    "elevation", "yesterdays_value", "value")
 
 
-def forecast_features(obs: DataFrame) -> DataFrame:
-    """One row per pair of a reading and the reading of the same station and
-    element exactly one day earlier (a gap gives none; repeated keys give one
-    row per combination).  NULL values are kept."""
+def join_previous_day(obs: DataFrame) -> DataFrame:
+    """Adds ``yesterdays_value`` from the same station and element exactly one
+    calendar day earlier; rows after a gap drop out, repeated keys give one
+    row per combination."""
     yesterday = obs.select(
         "station", "observation",
         F.date_add("date", 1).alias("date"),
         F.col("value").alias("yesterdays_value"),
     )
+    return obs.join(yesterday, ["station", "observation", "date"])
+
+
+def forecast_features(obs: DataFrame) -> DataFrame:
+    """Feature rows: each reading paired with the previous day's reading,
+    with the day of year and the station's coordinates.  NULL values are
+    kept."""
     return (
-        obs.join(yesterday, ["station", "observation", "date"])
+        join_previous_day(obs)
         .withColumn("day_of_year", F.dayofyear("date"))
         .select(*FEATURE_COLUMNS)
     )

@@ -21,6 +21,21 @@ def latest_per_station(obs: DataFrame, element: str = "TMAX", non_null: bool = F
     return rows.join(latest, ["station", "date"], "left_semi")
 
 
+def top_rows(df: DataFrame, order, k: int | None = 20, tie_break=()) -> DataFrame:
+    """Multi-key, mixed-direction sort (columns or ``Column`` expressions) with
+    key columns appended as a tie-break so the order is total, and an
+    optional cut to the first ``k`` rows (a top-k, planned as a bounded
+    per-task heap and a final merge)."""
+    sorted_df = df.orderBy(*order, *tie_break)
+    return sorted_df.limit(k) if k is not None else sorted_df
+
+
+def preview_rows(obs: DataFrame, elements=("TMAX", "PRCP"), n: int = 100) -> DataFrame:
+    """Any ``n`` rows of the given elements, unordered; the scan stops once
+    ``n`` rows are found."""
+    return obs.where(F.col("observation").isin(list(elements))).limit(n)
+
+
 def append_next_day(latest: DataFrame) -> DataFrame:
     """The latest rows plus a copy dated one day later, unioned by name; the
     copy carries no value (it is what a forecast fills in)."""

@@ -8,7 +8,6 @@ delivered tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationlens import elements as E
 from stationlens.functions.filters import filter_after
@@ -17,6 +16,7 @@ from stationlens.operators import align, dashboards, windows
 from stationlens.plans.archive import (
     STATIONS_SQL, curated_observations, curated_sql, load, stations, with_curated,
 )
+from stationlens.plans.ingest import PARSE_INVENTORY_SQL, archive_rows
 from stationlens.sources.inventory import read_inventory
 
 TEMPS = ("TMAX", "TMIN", "TAVG")
@@ -40,7 +40,6 @@ COUNT_BY_ELEMENT_SQL = with_curated(
 def station_element_counts_2021(spark: SparkSession, root: str, year: str = "2021") -> DataFrame:
     """Quality-passed raw Canadian readings of one year per station and
     element, the yearly archive's check."""
-    from stationlens.plans.ingest import archive_rows
     return agg.count_by_station_element(archive_rows(load(spark, root, "readings")), year)
 
 
@@ -129,8 +128,7 @@ DISTINCT_STATES_SQL = with_curated("SELECT DISTINCT state FROM curated")
 
 def preview_elements(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """Benchmark query: any ``n`` curated TMAX or PRCP rows."""
-    obs = curated_observations(spark, root)
-    return obs.where(F.col("observation").isin("TMAX", "PRCP")).limit(n)
+    return windows.preview_rows(curated_observations(spark, root), ("TMAX", "PRCP"), n)
 
 
 # ----------------------------------------------------------- statistics
@@ -239,6 +237,12 @@ def station_elements(spark: SparkSession, root: str) -> DataFrame:
     return agg.station_elements(read_inventory(load(spark, root, "inventory_lines")))
 
 
+STATION_ELEMENTS_SQL = f"""
+SELECT station, list_sort(list(DISTINCT element)) AS elements,
+       CAST(count(DISTINCT element) AS INTEGER) AS number_of_elements
+FROM ({PARSE_INVENTORY_SQL}) GROUP BY station"""
+
+
 def element_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Stations ranked by the wanted wind and temperature elements they
     report."""
@@ -246,6 +250,15 @@ def element_coverage(spark: SparkSession, root: str) -> DataFrame:
     return agg.element_coverage(per_station, E.WIND_SURVEY)
 
 
+ELEMENT_COVERAGE_SQL = f"""
+SELECT station, elements, matches, CAST(len(matches) AS INTEGER) AS number_of_matches
+FROM (SELECT station, elements,
+             list_sort(list_filter(elements, lambda x: list_contains({list(E.WIND_SURVEY)}, x))) AS matches
+      FROM ({STATION_ELEMENTS_SQL}))
+WHERE len(matches) > 0
+ORDER BY number_of_matches DESC, station"""
+
+
 # ------------------------------------------------------------- profiles
 
 def state_monthly_wind_profile(spark: SparkSession, root: str) -> DataFrame:

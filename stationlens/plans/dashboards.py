@@ -139,6 +139,14 @@ def element_trend(spark: SparkSession, root: str) -> DataFrame:
     return stats.element_trend(curated_observations(spark, root), E.TREND_ELEMENTS)
 
 
+ELEMENT_TREND_SQL = analytics.with_curated(f"""
+SELECT state, observation, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(date - DATE '1970-01-01') > 0
+            THEN regr_slope(value, date - DATE '1970-01-01') * 3652.5 END AS slope_per_decade
+FROM curated WHERE value IS NOT NULL AND observation IN {analytics._in(E.TREND_ELEMENTS)}
+GROUP BY state, observation""")
+
+
 def approx_state_gust_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of peak gust per province,
     with the exact count."""

@@ -30,6 +30,17 @@ def read_observations(spark: SparkSession, path, short: bool = False,
     return df
 
 
+def scan_filtered(spark: SparkSession, path, predicate, columns=None, short: bool = False) -> DataFrame:
+    """Reads reading files shedding rows and columns at the source.
+
+    The predicate and the projection are handed to the CSV scan (Spark pushes
+    CSV filters into the parser and reads only the needed columns), the
+    columnar equivalent of filtering inside the storage layer.
+    """
+    df = read_observations(spark, path, short=short).where(predicate)
+    return df.select(*columns) if columns else df
+
+
 def typed_readings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parses dates and turns blank flags into NULL.
 

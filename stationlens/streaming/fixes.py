@@ -27,6 +27,16 @@ FIX_SCHEMA = with_field(RAW_READINGS, "delivered_at", TimestampType())
 KEY = ("station", "date", "observation")
 
 
+def merge_fix_batch(batch: DataFrame, batch_id: int, stations: DataFrame,
+                    bound: DataFrame | None, log: str) -> None:
+    """Merges one micro-batch of selected corrections: each key's latest fix
+    in the batch is written as the log partition of ``batch_id``.  A replay
+    of the same batch overwrites that partition with the same rows."""
+    fixes = attach_stations(distinct_readings(batch), stations, bound=bound)
+    winners = latest_fixes(fixes.select(*CURATED_COLUMNS, "delivered_at"))
+    winners.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+
 def start_fix_merge(spark: SparkSession, source: str, station_lines: DataFrame, log: str,
                     checkpoint: str, file_format: str = "parquet", glob: str | None = None,
                     max_files_per_trigger: int | None = None,
@@ -43,9 +53,7 @@ def start_fix_merge(spark: SparkSession, source: str, station_lines: DataFrame,
     rows = select_readings(raw, keep=("delivered_at",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fixes = attach_stations(distinct_readings(batch), stations, bound=station_lines)
-        winners = latest_fixes(fixes.select(*CURATED_COLUMNS, "delivered_at"))
-        winners.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        merge_fix_batch(batch, batch_id, stations, station_lines, log)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

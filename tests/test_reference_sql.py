@@ -28,6 +28,9 @@ CASES = [
     (A.state_gust_box_plot, A.STATE_GUST_BOX_PLOT_SQL),
     (A.snow_depth_ranking, A.SNOW_DEPTH_RANKING_SQL),
     (A.latest_tmax_per_station, A.LATEST_TMAX_PER_STATION_SQL),
+    (A.station_elements, A.STATION_ELEMENTS_SQL),
+    (A.element_coverage, A.ELEMENT_COVERAGE_SQL),
+    (D.element_trend, D.ELEMENT_TREND_SQL),
     (A.state_monthly_wind_profile, A.STATE_MONTHLY_WIND_PROFILE_SQL),
     (A.state_monthly_rain_profile, A.STATE_MONTHLY_RAIN_PROFILE_SQL),
     (A.station_monthly_wind_profile, A.STATION_MONTHLY_WIND_PROFILE_SQL),
