@@ -43,13 +43,22 @@ def forecast_features(obs: DataFrame) -> DataFrame:
     )
 
 
-def split_train_validation(pairs: DataFrame, fraction: float = 0.75, seed: int = 42,
-                           key=("station", "observation", "date", "yesterdays_value", "value")):
-    """Disjoint, repeatable split by a hash of each row's content, so it does
-    not depend on partitioning or row order."""
+SPLIT_KEY = ("station", "observation", "date", "yesterdays_value", "value")
+
+
+def in_training_side(fraction: float = 0.75, seed: int = 42, key=SPLIT_KEY):
+    """True for rows on the training side of a repeatable split by a hash of
+    each row's content, so it depends on neither partitioning nor order."""
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), F.lit(10_000))
-    cut = int(round(fraction * 10_000))
-    return pairs.where(bucket < cut), pairs.where(bucket >= cut)
+    return bucket < F.lit(int(round(fraction * 10_000)))
+
+
+def split_train_validation(pairs: DataFrame, fraction: float = 0.75, seed: int = 42,
+                           key=SPLIT_KEY):
+    """Disjoint training and validation sets (about ``fraction`` and the
+    rest)."""
+    train = in_training_side(fraction, seed, key)
+    return pairs.where(train), pairs.where(~train)
 
 
 def build_pipeline(seed: int = 42, max_iter: int = 20, max_depth: int = 5,

@@ -201,7 +201,7 @@ passed AS (
 ),
 names AS (
   SELECT substr(line, 1, 2) AS code, min(trim(substr(line, 4))) AS name
-  FROM country_lines WHERE length(line) >= 4 GROUP BY 1
+  FROM country_lines WHERE length(line) >= 4 AND trim(line) <> '' GROUP BY 1
 )
 SELECT substr(i.station, 1, 2) AS code, any_value(n.name) AS name, count(*) AS stations,
        CAST(coalesce(sum(p.n), 0) AS BIGINT) AS readings

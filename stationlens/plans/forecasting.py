@@ -34,9 +34,7 @@ def fit_and_save(spark: SparkSession, root: str, path: str, seed: int = 42):
     """Splits the pairs, fits the model on the training side, saves it with
     overwrite and returns ``(reloaded model, pairs flagged by split)``."""
     pairs = training_pairs(spark, root)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "station", "observation", "date",
-                               "yesterdays_value", "value"), F.lit(10_000))
-    flagged = pairs.withColumn("is_train", bucket < F.lit(7_500))
+    flagged = pairs.withColumn("is_train", fc.in_training_side(0.75, seed))
     model = fc.train_forecaster(flagged.where("is_train"), seed)
     return fc.persist_forecaster(model, path), flagged
 

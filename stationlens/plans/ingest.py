@@ -33,6 +33,7 @@ from stationlens.sinks.writers import (
 from stationlens.sources.codes import read_countries, read_states
 from stationlens.sources.dly import dly_rejects, read_dly_long, read_dly_wide
 from stationlens.sources.inventory import read_inventory
+from stationlens.sources.layout import spread
 from stationlens.sources.readings import typed_readings as split_typed
 from stationlens.sources.stations import parse_stations_delimited as parse_delimited
 from stationlens.sources.stations import parse_stations_fixed as parse_fixed
@@ -128,7 +129,7 @@ def layout_report(spark: SparkSession, root: str) -> DataFrame:
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with parsed dates and NULL for blank flags; rows with an
     unreadable date are written to a quarantine table as delivered."""
-    typed, quarantine = split_typed(load(spark, root, "readings"))
+    typed, quarantine = split_typed(spread(load(spark, root, "readings")))
     quarantine.write.mode("overwrite").parquet(run_folder(spark, "typed_readings") + "/quarantine")
     return typed
 
@@ -180,7 +181,7 @@ def parse_countries(spark: SparkSession, root: str) -> DataFrame:
 
 PARSE_COUNTRIES_SQL = """
 SELECT DISTINCT substr(line, 1, 2) AS code, trim(substr(line, 4)) AS name
-FROM country_lines WHERE length(line) >= 4"""
+FROM country_lines WHERE length(line) >= 4 AND trim(line) <> ''"""
 
 
 def parse_states(spark: SparkSession, root: str) -> DataFrame:
