@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BooleanType, DateType, StringType
 
 from stationlens import elements as E
 from stationlens.operators import aggregates as agg
+from stationlens.functions.columns import blank_to_null, compact_date
 from stationlens.operators.curate import attach_stations, curate
 from stationlens.plans.archive import (
     NUMBER_RE, STATIONS_SQL, curated_observations, curated_sql, load, with_curated,
@@ -34,7 +35,7 @@ from stationlens.sources.codes import read_countries, read_states
 from stationlens.sources.dly import dly_rejects, read_dly_long, read_dly_wide
 from stationlens.sources.inventory import read_inventory
 from stationlens.sources.layout import spread
-from stationlens.sources.readings import typed_readings as split_typed
+from stationlens.sources.readings import FLAGS as FLAG_COLUMNS
 from stationlens.sources.stations import parse_stations_delimited as parse_delimited
 from stationlens.sources.stations import parse_stations_fixed as parse_fixed
 from stationlens.sources.summaries import summaries_long
@@ -128,10 +129,23 @@ def layout_report(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with parsed dates and NULL for blank flags; rows with an
-    unreadable date are written to a quarantine table as delivered."""
-    typed, quarantine = split_typed(spread(load(spark, root, "readings")))
-    quarantine.write.mode("overwrite").parquet(run_folder(spark, "typed_readings") + "/quarantine")
-    return typed
+    unreadable date go to a quarantine table exactly as delivered.
+
+    One pass over the raw table: each row is written once, partitioned by
+    whether its date parsed, and both sides are read back from storage.
+    """
+    out = run_folder(spark, "typed_readings")
+    raw = spread(load(spark, root, "readings"))
+    (raw.withColumn("parsed_date", compact_date("date"))
+        .withColumn("date_ok", F.col("parsed_date").isNotNull())
+        .write.partitionBy("date_ok").parquet(out))
+    schema = with_field(with_field(RAW_READINGS, "parsed_date", DateType()), "date_ok", BooleanType())
+    stored = spark.read.schema(schema).parquet(out)
+    quarantine = stored.where(~F.col("date_ok")).select(*RAW_READINGS.fieldNames())
+    quarantine.write.mode("overwrite").parquet(out + "_quarantine")
+    typed = stored.where(F.col("date_ok")).withColumn("date", F.col("parsed_date"))
+    return typed.select(*[blank_to_null(c).alias(c) if c in FLAG_COLUMNS else F.col(c)
+                          for c in RAW_READINGS.fieldNames()])
 
 
 def _blank_null(c: str) -> str:

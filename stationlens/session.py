@@ -41,26 +41,28 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stati
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster must name it in ``spark.checkpoint.dir``; a local session
-    without it gets a fresh temporary folder, registered as its checkpoint
+    without it gets one fresh temporary folder, registered as its checkpoint
     folder so that ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder that every executor shares")
-    root = tempfile.mkdtemp(prefix="stationlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if sc.applicationId not in _LOCAL_ROOTS:
+        folder = tempfile.mkdtemp(prefix="stationlens-")
+        sc.setCheckpointDir(folder)
+        _LOCAL_ROOTS[sc.applicationId] = sc.getCheckpointDir() or folder
+    return _LOCAL_ROOTS[sc.applicationId].rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

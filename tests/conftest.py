@@ -17,9 +17,10 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="stationlens-tests-")
-    session = local_session(cores=4, shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": checkpoint})
+    session = local_session(cores=4, shuffle_partitions=8)
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationlens-tests-"))
     yield session
     session.stop()
 
