@@ -42,8 +42,8 @@ def station_record_counts(obs: DataFrame, elements=WIND_COUNTED) -> DataFrame:
     ``state, station, number_of_observations, observation``."""
     return (
         obs.where(F.col("observation").isin(list(elements)))
-        .groupBy("station", "observation")
-        .agg(F.first("state").alias("state"), F.count(F.lit(1)).alias("number_of_observations"))
+        .groupBy("station", "state", "observation")
+        .agg(F.count(F.lit(1)).alias("number_of_observations"))
         .select("state", "station", "number_of_observations", "observation")
         .orderBy(F.desc("number_of_observations"), "station", "observation")
     )
@@ -120,10 +120,8 @@ def monthly_climatology(obs: DataFrame, element: str = "SNWD") -> DataFrame:
     return (
         obs.where(F.col("observation") == element)
         .withColumn("month", F.date_format("date", "MM"))
-        .groupBy("station", "month")
-        .agg(*[F.first(c).alias(c) for c in
-               ("station_name", "latitude", "longitude", "elevation", "state")],
-             F.avg("value").alias("avg_value"))
+        .groupBy("station", "station_name", "latitude", "longitude", "elevation", "state", "month")
+        .agg(F.avg("value").alias("avg_value"))
         .select("station", "station_name", "latitude", "longitude", "elevation", "state",
                 "month", "avg_value")
         .orderBy(F.desc("avg_value"))
@@ -150,8 +148,8 @@ def station_monthly_means(obs: DataFrame, elements, first_month: str | None = No
              if c in columns]
     return (
         rows.withColumn("year_month", year_month("date"))
-        .groupBy("station", "year_month", "observation")
-        .agg(*[F.first(c).alias(c) for c in attrs], F.avg("value").alias("avg_value"))
+        .groupBy("station", *attrs, "year_month", "observation")
+        .agg(F.avg("value").alias("avg_value"))
         .select(*columns)
     )
 

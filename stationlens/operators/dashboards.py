@@ -34,10 +34,8 @@ def location_stats(monthly: DataFrame, below: float | None = None) -> DataFrame:
     if below is not None:
         rows = filter_below(rows, "avg_value", below)
     return (
-        rows.groupBy("station", "observation")
-        .agg(F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
-             F.first("state").alias("state"),
-             F.avg("avg_value").alias("mean_value"), F.min("avg_value").alias("min_value"),
+        rows.groupBy("station", "latitude", "longitude", "state", "observation")
+        .agg(F.avg("avg_value").alias("mean_value"), F.min("avg_value").alias("min_value"),
              F.max("avg_value").alias("max_value"), F.median("avg_value").alias("median_value"))
         .select("station", "latitude", "longitude", "state", "observation", "mean_value",
                 "min_value", "max_value", "median_value")
@@ -49,9 +47,8 @@ def reporting_stations(obs: DataFrame, element: str = "WSFG") -> DataFrame:
     ``element``."""
     return (
         obs.where(F.col("observation") == element)
-        .groupBy("station")
-        .agg(F.first("state").alias("state"), F.first("latitude").alias("latitude"),
-             F.first("longitude").alias("longitude"))
+        .select("station", "state", "latitude", "longitude")
+        .distinct()
     )
 
 
@@ -64,7 +61,7 @@ def state_box_plot(obs: DataFrame, element: str = "WSFG") -> DataFrame:
     """
     station_means = (
         obs.where((F.col("observation") == element) & F.col("value").isNotNull())
-        .groupBy("station").agg(F.first("state").alias("state"), F.avg("value").alias("m"))
+        .groupBy("station", "state").agg(F.avg("value").alias("m"))
     )
     q = F.percentile("m", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (
@@ -103,10 +100,8 @@ def snow_screen(monthly: DataFrame, months=("201501", "201502"), states=TEN_PROV
         return F.avg(F.when(obs == e, F.col("avg_value")))
 
     return (
-        rows.groupBy("station")
-        .agg(F.first("latitude").alias("latitude"), F.first("longitude").alias("longitude"),
-             F.first("state").alias("state"),
-             F.avg(F.when(snow, F.col("avg_value"))).alias("snwd_mean"),
+        rows.groupBy("station", "latitude", "longitude", "state")
+        .agg(F.avg(F.when(snow, F.col("avg_value"))).alias("snwd_mean"),
              F.min(F.when(snow, F.col("avg_value"))).alias("snwd_min"),
              F.max(F.when(snow, F.col("avg_value"))).alias("snwd_max"),
              mean_of("TMAX").alias("tmax_mean"), mean_of("TMIN").alias("tmin_mean"),

@@ -29,8 +29,8 @@ def station_month_mart(obs: DataFrame, elements=MART_ELEMENTS) -> DataFrame:
     rows = obs.where(F.col("observation").isin(list(elements))).withColumn(
         "year_month", year_month("date"))
     return (
-        rows.groupBy("station", "year_month")
-        .agg(F.first("state").alias("state"), *_means(elements))
+        rows.groupBy("station", "state", "year_month")
+        .agg(*_means(elements))
         .select("station", "state", "year_month", *[e.lower() for e in elements])
     )
 

@@ -42,8 +42,7 @@ def thunder_days(obs: DataFrame, marker: str = "WT03", measures=("WSFG", "PRCP",
     rows = obs.join(reporters, "station", "left_semi").where(
         F.col("observation").isin([marker, *measures]))
     o = F.col("observation")
-    days = rows.groupBy(*DAY_KEYS).agg(
-        F.first("state").alias("state"),
+    days = rows.groupBy(*DAY_KEYS, "state").agg(
         F.max(F.when(o == marker, F.lit(1)).otherwise(F.lit(0))).alias("thunder"),
         F.count(F.when(o.isin(list(measures)), F.lit(1))).alias("_measured"),
         *[F.avg(F.when(o == m, F.col("value"))).alias(m.lower()) for m in measures],
