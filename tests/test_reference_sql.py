@@ -4,6 +4,7 @@ small and the odd archives, as a multiset of rows with the same columns."""
 import pytest
 
 from stationlens.plans import analytics as A
+from stationlens.plans import coverage as C
 from stationlens.plans import dashboards as D
 from stationlens.plans import forecasting as FC
 from stationlens.plans import ingest as I
@@ -73,6 +74,8 @@ CASES = [
     (S.incremental_curation, S.INCREMENTAL_CURATION_SQL),
     (S.streaming_fix_upsert, S.STREAMING_FIX_UPSERT_SQL),
     (FC.forecast_features, FC.FORECAST_FEATURES_SQL),
+    (C.monthly_precipitation_totals, C.MONTHLY_PRECIPITATION_TOTALS_SQL),
+    (C.summaries_vs_readings, C.SUMMARIES_VS_READINGS_SQL),
 ]
 
 

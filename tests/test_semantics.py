@@ -12,7 +12,7 @@ from stationlens.functions.filters import (
     filter_after, filter_from_month, filter_quality_flagged, filter_quality_passed, filter_years,
 )
 from stationlens.operators import aggregates as agg
-from stationlens.operators import align, dashboards, stats, windows
+from stationlens.operators import align, coverage, dashboards, stats, windows
 from stationlens.operators.curate import curate
 from stationlens.operators.forecast import forecast_features, next_day_rows
 from stationlens.schemas import CURATED, RAW_READINGS
@@ -232,3 +232,22 @@ def test_trend_is_null_for_a_single_date(spark):
     obs = obs_df(spark, [("S", D(2019, 1, 1), "TMAX", 1), ("T", D(2019, 1, 1), "TMAX", 5)])
     (row,) = stats.element_trend(obs).collect()
     assert row.n == 2 and row.slope_per_decade is None
+
+
+def test_monthly_totals_average_repeated_days_and_flag_complete_months(spark):
+    rows = [("S", D(2019, 2, d), "PRCP", 10) for d in range(1, 29)]
+    rows.append(("S", D(2019, 2, 1), "PRCP", 30))  # the same day delivered with another value
+    rows.append(("S", D(2019, 3, 1), "PRCP", 5))
+    out = {r.year_month: r for r in coverage.monthly_totals(obs_df(spark, rows)).collect()}
+    assert out["201902"].total == 27 * 10 + 20 and out["201902"].reporting_days == 28
+    assert out["201902"].complete and not out["201903"].complete
+
+
+def test_source_agreement_statuses(spark):
+    key = "station string, date date, observation string, value int"
+    left = spark.createDataFrame([("S", D(2019, 1, 1), "PRCP", 1), ("S", D(2019, 1, 2), "PRCP", 2),
+                                  ("S", D(2019, 1, 3), "PRCP", 3)], key)
+    right = spark.createDataFrame([("S", D(2019, 1, 1), "PRCP", 1), ("S", D(2019, 1, 2), "PRCP", 9),
+                                   ("S", D(2019, 1, 4), "PRCP", None)], key)
+    (row,) = coverage.source_agreement(left, right).collect()
+    assert (row.equal, row.different, row.left_only, row.right_only) == (1, 1, 1, 1)
