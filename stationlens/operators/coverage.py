@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.functions.columns import year_month
@@ -61,3 +61,33 @@ def source_agreement(left: DataFrame, right: DataFrame,
         F.count(F.when(s == "left_only", F.lit(1))).alias("left_only"),
         F.count(F.when(s == "right_only", F.lit(1))).alias("right_only"),
     )
+
+
+def series_gaps(obs: DataFrame, keys=("station", "observation")) -> DataFrame:
+    """Runs of missing days between consecutive reported days of each series.
+
+    The next reported day is found in two bounded steps instead of one window
+    over a station's whole history: within each (series, year) by ``lead``
+    (at most 366 days), and across years from the first day of the series'
+    next reported year (one row per year).  A station holding a large share
+    of the archive is thus spread over its years.
+    """
+    keys = list(keys)
+    days = obs.select(*keys, "date").distinct().withColumn("year", F.year("date"))
+    in_year = Window.partitionBy(*keys, "year").orderBy("date")
+    years = days.groupBy(*keys, "year").agg(F.min("date").alias("first_day"))
+    by_year = Window.partitionBy(*keys).orderBy("year")
+    next_year = years.select(*keys, "year",
+                             F.lead("first_day").over(by_year).alias("next_year_first"))
+    linked = (
+        days.withColumn("next_in_year", F.lead("date").over(in_year))
+        .join(next_year, [*keys, "year"])
+        .withColumn("next_day", F.coalesce("next_in_year", "next_year_first"))
+    )
+    gap = F.datediff("next_day", "date") - 1
+    return linked.where(gap > 0).select(
+        *keys,
+        F.date_add("date", 1).alias("gap_start"),
+        F.date_sub("next_day", 1).alias("gap_end"),
+        gap.alias("gap_days"),
+    )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.elements import DEFAULT_COUNTRY
+from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.functions.filters import filter_years, quality_passed
-from stationlens.operators.coverage import monthly_totals, source_agreement
+from stationlens.operators.coverage import monthly_totals, series_gaps, source_agreement
 from stationlens.plans.analytics import _in
 from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
-from stationlens.plans.ingest import DAILY_SUMMARIES_LONG_SQL
+from stationlens.plans.ingest import DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL
+from stationlens.sources.dly import read_dly_long
 from stationlens.sources.summaries import summaries_long
 
 # Summary elements that the curated table also holds.
@@ -74,3 +75,59 @@ SELECT station, observation, count(*) FILTER (WHERE status = 'equal') AS equal,
        count(*) FILTER (WHERE status = 'left_only') AS left_only,
        count(*) FILTER (WHERE status = 'right_only') AS right_only
 FROM j GROUP BY station, observation"""
+
+
+def station_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing days in each station's curated series per element,
+    so coverage can be judged before monthly means are trusted."""
+    return series_gaps(curated_observations(spark, root))
+
+
+STATION_SERIES_GAPS_SQL = with_curated("""
+SELECT station, observation, date + 1 AS gap_start, next_day - 1 AS gap_end,
+       CAST(next_day - date - 1 AS INTEGER) AS gap_days
+FROM (SELECT station, observation, date,
+             lead(date) OVER (PARTITION BY station, observation ORDER BY date) AS next_day
+      FROM (SELECT DISTINCT station, observation, date FROM curated))
+WHERE next_day - date > 1""")
+
+
+def dly_vs_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of the month-record delivery with the curated readings, per
+    station and element: days with equal values, different values, and days
+    only one source holds.  Month-record days pass the same country, quality,
+    element and year tests as curation."""
+    days = read_dly_long(load(spark, root, "dly_lines")).withColumnRenamed("element", "observation")
+    days = filter_years(
+        days.where(F.col("station").startswith(DEFAULT_COUNTRY) & quality_passed()
+                   & F.col("observation").isin(list(CURATED))))
+    return source_agreement(days.select("station", "date", "observation", "value"),
+                            curated_observations(spark, root).select(
+                                "station", "date", "observation", "value"))
+
+
+DLY_VS_READINGS_SQL = CURATED_SQL + "," + DLY_SLOTS_SQL + f""",
+s AS (
+  SELECT station, date, element AS observation, list_sort(list(DISTINCT value)) AS lv
+  FROM dly_days
+  WHERE date IS NOT NULL AND starts_with(station, '{DEFAULT_COUNTRY}')
+    AND (qflag IS NULL OR regexp_full_match(qflag, '\\s*'))
+    AND year(date) BETWEEN 1900 AND 2099 AND element IN {_in(CURATED)}
+  GROUP BY station, date, element
+),
+c AS (
+  SELECT station, date, observation,
+         coalesce(list_sort(list(DISTINCT value) FILTER (WHERE value IS NOT NULL)), []::INTEGER[]) AS rv
+  FROM curated GROUP BY station, date, observation
+),
+j AS (
+  SELECT coalesce(s.station, c.station) AS station, coalesce(s.observation, c.observation) AS observation,
+         CASE WHEN s.lv IS NULL THEN 'right_only' WHEN c.rv IS NULL THEN 'left_only'
+              WHEN s.lv = c.rv THEN 'equal' ELSE 'different' END AS status
+  FROM s FULL JOIN c ON s.station = c.station AND s.date = c.date AND s.observation = c.observation
+)
+SELECT station, observation, count(*) FILTER (WHERE status = 'equal') AS equal,
+       count(*) FILTER (WHERE status = 'different') AS different,
+       count(*) FILTER (WHERE status = 'left_only') AS left_only,
+       count(*) FILTER (WHERE status = 'right_only') AS right_only
+FROM j GROUP BY station, observation"""

@@ -76,6 +76,8 @@ CASES = [
     (FC.forecast_features, FC.FORECAST_FEATURES_SQL),
     (C.monthly_precipitation_totals, C.MONTHLY_PRECIPITATION_TOTALS_SQL),
     (C.summaries_vs_readings, C.SUMMARIES_VS_READINGS_SQL),
+    (C.station_series_gaps, C.STATION_SERIES_GAPS_SQL),
+    (C.dly_vs_readings, C.DLY_VS_READINGS_SQL),
 ]
 
 

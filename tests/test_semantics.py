@@ -251,3 +251,13 @@ def test_source_agreement_statuses(spark):
                                    ("S", D(2019, 1, 4), "PRCP", None)], key)
     (row,) = coverage.source_agreement(left, right).collect()
     assert (row.equal, row.different, row.left_only, row.right_only) == (1, 1, 1, 1)
+
+
+def test_series_gaps_cross_year_boundaries(spark):
+    rows = [("S", D(2018, 12, 30), "TMAX", 1), ("S", D(2018, 12, 31), "TMAX", 1),
+            ("S", D(2019, 1, 3), "TMAX", 1), ("S", D(2021, 6, 1), "TMAX", 1),
+            ("S", D(2021, 6, 2), "TMAX", 1)]
+    gaps = sorted((r.gap_start, r.gap_end, r.gap_days)
+                  for r in coverage.series_gaps(obs_df(spark, rows)).collect())
+    assert gaps == [(D(2019, 1, 1), D(2019, 1, 2), 2),
+                    (D(2019, 1, 4), D(2021, 5, 31), (D(2021, 5, 31) - D(2019, 1, 4)).days + 1)]
