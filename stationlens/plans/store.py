@@ -6,8 +6,8 @@ Parquet partitioned by element, and the analyses read that table (pruning
 to the elements they need) instead of re-parsing raw text.  A store folder is
 named by a digest of its inputs' paths, sizes and modification times, so a
 new delivery gets a new folder and a stale one is never read.  Folders are
-written under a temporary name and published by a single rename, so a
-reader sees a complete store or none.
+written under a temporary name, renamed into place and only then marked
+complete, so a reader sees a complete store or none.
 """
 
 from __future__ import annotations
@@ -20,9 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlens.schemas import CURATED
 from stationlens.session import checkpoint_root
 
-_STATION_COUNTS: dict[str, int] = {}
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,40 +45,41 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def publish(spark: SparkSession, staging: str, final: str) -> bool:
     """Renames a finished staging folder into place; False when another
-    writer published first (the staging folder, ours, is then removed)."""
+    writer published first."""
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)
     parent = dst.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)
-    if fs.rename(src, dst):
-        return True
-    fs.delete(src, True)
-    return False
+    return bool(fs.rename(src, dst))
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    fs, marker = _fs(spark, f"{folder}/_COMPLETE")
+    fs.create(marker, True).close()
 
 
 def curated_store(spark: SparkSession, readings: DataFrame, station_lines: DataFrame,
                   build, tag: str) -> tuple[str, str]:
     """Paths of the store's ``observations`` and ``stations`` for these
     inputs, building them with ``build(stations_path, observations_path)``
-    when absent."""
+    when absent.
+
+    The completion marker is written after the rename, so on stores where a
+    folder rename is a copy the marker still means "complete".  A writer that
+    loses a publishing race keeps reading its own complete staging copy.
+    """
     digest = input_digest(spark, [readings, station_lines], tag)
-    final = f"{checkpoint_root(spark)}/stationlens/store/{digest}"
-    if not exists(spark, f"{final}/_COMPLETE"):
-        staging = f"{final}.staging-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/stationlens/store/{digest}"
+    if not exists(spark, f"{folder}/_COMPLETE"):
+        staging = f"{folder}.staging-{uuid.uuid4().hex}"
         build(f"{staging}/stations", f"{staging}/observations")
-        fs, marker = _fs(spark, f"{staging}/_COMPLETE")
-        fs.create(marker, True).close()
-        publish(spark, staging, final)
-    return f"{final}/observations", f"{final}/stations"
+        if publish(spark, staging, folder):
+            mark_complete(spark, folder)
+        else:
+            folder = staging
+    return f"{folder}/observations", f"{folder}/stations"
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED).parquet(path).select(*CURATED.fieldNames())
-
-
-def station_count(spark: SparkSession, path: str) -> int:
-    """Row count of a published (immutable) station table, counted once."""
-    if path not in _STATION_COUNTS:
-        _STATION_COUNTS[path] = spark.read.parquet(path).count()
-    return _STATION_COUNTS[path]
