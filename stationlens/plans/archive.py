@@ -33,6 +33,10 @@ def derive_curated(spark: SparkSession, root: str, country: str = DEFAULT_COUNTR
                   elements, first_year, last_year, quality, keep, bound=lines)
 
 
+def _store_inputs(root: str):
+    return [table_path(root, "readings"), table_path(root, "station_lines")]
+
+
 def _write_store(spark: SparkSession, root: str):
     def build(stations_path: str, observations_path: str) -> None:
         lines = load(spark, root, "station_lines")
@@ -64,17 +68,15 @@ def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_
     if not (standard and enabled):
         return derive_curated(spark, root, country, elements, first_year, last_year, quality,
                               keep, readings)
-    obs_path, _ = store.curated_store(spark, load(spark, root, "readings"),
-                                      load(spark, root, "station_lines"),
-                                      _write_store(spark, root), "curated-v1")
+    obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
+                                      "curated-v1")
     return store.read_observations(spark, obs_path)
 
 
 def curated_stations(spark: SparkSession, root: str) -> DataFrame:
     """The parsed station table of the curated store."""
-    _, st_path = store.curated_store(spark, load(spark, root, "readings"),
-                                     load(spark, root, "station_lines"),
-                                     _write_store(spark, root), "curated-v1")
+    _, st_path = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
+                                     "curated-v1")
     return spark.read.parquet(st_path)
 
 

@@ -26,15 +26,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def input_digest(spark: SparkSession, frames, extra: str = "") -> str:
-    """Digest of the files behind DataFrames (path, length, modification
-    time), read from file metadata only."""
+def input_digest(spark: SparkSession, paths, extra: str = "") -> str:
+    """Digest of input tables from file-system metadata: per path its total
+    bytes, file count and modification time.  A constant number of metadata
+    calls per path, however many files a table holds."""
     parts = [extra]
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
+    for path in paths:
+        fs, p = _fs(spark, path)
+        summary = fs.getContentSummary(p)
+        status = fs.getFileStatus(p)
+        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|"
+                     f"{status.getModificationTime()}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
@@ -59,17 +61,16 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(marker, True).close()
 
 
-def curated_store(spark: SparkSession, readings: DataFrame, station_lines: DataFrame,
-                  build, tag: str) -> tuple[str, str]:
-    """Paths of the store's ``observations`` and ``stations`` for these
-    inputs, building them with ``build(stations_path, observations_path)``
+def curated_store(spark: SparkSession, inputs, build, tag: str) -> tuple[str, str]:
+    """Paths of the store's ``observations`` and ``stations`` for the input
+    table paths ``inputs``, building them with ``build(stations_path, observations_path)``
     when absent.
 
     The completion marker is written after the rename, so on stores where a
     folder rename is a copy the marker still means "complete".  A writer that
     loses a publishing race keeps reading its own complete staging copy.
     """
-    digest = input_digest(spark, [readings, station_lines], tag)
+    digest = input_digest(spark, inputs, tag)
     folder = f"{checkpoint_root(spark)}/stationlens/store/{digest}"
     if not exists(spark, f"{folder}/_COMPLETE"):
         staging = f"{folder}.staging-{uuid.uuid4().hex}"
