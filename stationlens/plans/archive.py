@@ -43,8 +43,7 @@ def _write_store(spark: SparkSession, root: str):
         write_dimension(parse_stations_fixed(lines)[0], stations_path)
         written = spark.read.parquet(stations_path)
         obs = curate(load(spark, root, "readings"), written, bound=written)
-        write_partitioned(obs.sortWithinPartitions("station", "date"), observations_path,
-                          by=("observation",))
+        write_partitioned(obs, observations_path, by=("observation",), sort=("station", "date"))
     return build
 
 
@@ -69,14 +68,14 @@ def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_
         return derive_curated(spark, root, country, elements, first_year, last_year, quality,
                               keep, readings)
     obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                      "curated-v1")
+                                      "curated-v3")
     return store.read_observations(spark, obs_path)
 
 
 def curated_stations(spark: SparkSession, root: str) -> DataFrame:
     """The parsed station table of the curated store."""
     _, st_path = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                     "curated-v1")
+                                     "curated-v3")
     return spark.read.parquet(st_path)
 
 

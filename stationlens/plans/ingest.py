@@ -76,7 +76,7 @@ def run_curation(spark: SparkSession, readings: DataFrame, station_lines: DataFr
     written_stations = spark.read.parquet(stations_path)
     obs = curate(readings, written_stations, country, elements, first_year, last_year,
                  bound=written_stations)
-    write_partitioned(obs, obs_path, by=("observation",), mode=mode)
+    write_partitioned(obs, obs_path, by=("observation",), mode=mode, sort=("station", "date"))
     dups = agg.duplicate_keys(read_curated(spark, obs_path))
     return Curation(obs_path, stations_path, rejects_path, rejected, dups)
 
@@ -325,7 +325,8 @@ def archive_by_year(spark: SparkSession, root: str, country: str = E.DEFAULT_COU
     """Stores one country's raw readings as Parquet partitioned by year and
     returns them read back."""
     path = run_folder(spark, "archive_by_year")
-    write_partitioned(archive_rows(load(spark, root, "readings"), country), path, by=("year",))
+    write_partitioned(archive_rows(load(spark, root, "readings"), country), path, by=("year",),
+                      sort=("station", "date"))
     schema = with_field(RAW_READINGS, "year", StringType())
     return read_table(spark, path, schema).select(*schema.fieldNames())
 
@@ -342,7 +343,7 @@ def _extract(spark: SparkSession, root: str, job: str, quality: str, keep=()) ->
     obs = curated_observations(spark, root, elements=None, first_year=None, last_year=None,
                                quality=quality, keep=keep)
     path = run_folder(spark, job)
-    write_partitioned(obs, path, by=("state", "observation"))
+    write_partitioned(obs, path, by=("state", "observation"), sort=("station", "date"))
     back = spark.read.parquet(path)
     return back.select(*[F.col(c).cast(CURATED[c].dataType if c in CURATED.fieldNames()
                                        else "string").alias(c) for c in obs.columns])
@@ -461,7 +462,7 @@ def apply_reading_fixes(spark: SparkSession, root: str) -> DataFrame:
     table location (the stored table is never touched) and read back."""
     merged = apply_fixes(curated_observations(spark, root), accepted_fixes(spark, root))
     path = run_folder(spark, "apply_reading_fixes")
-    write_partitioned(merged, path, by=("observation",))
+    write_partitioned(merged, path, by=("observation",), sort=("station", "date"))
     return read_curated(spark, path)
 
 

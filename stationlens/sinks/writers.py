@@ -34,12 +34,21 @@ def layout(df: DataFrame, by=(), n: int | None = None, how: str = "rebalance") -
 
 def write_partitioned(df: DataFrame, path: str, by=("observation",), mode: str = "overwrite",
                       n: int | None = None, how: str = "rebalance",
-                      max_records_per_file: int | None = None) -> str:
+                      max_records_per_file: int | None = None, sort=()) -> str:
     """Parquet partitioned by ``by``.  ``mode`` is checked before anything is
-    written, so a rerun either replaces the output or fails up front."""
+    written, so a rerun either replaces the output or fails up front.
+
+    ``sort`` orders rows inside each file (after the partition columns, which
+    the writer needs first; sorting by ``sort`` alone would be undone by the
+    writer's own sort on the partition columns).  Sorted files compress
+    better and give tight Parquet min/max statistics for pruning.
+    """
     if mode not in ("overwrite", "append", "error", "errorifexists", "ignore"):
         raise ValueError(f"unknown write mode {mode!r}")
-    writer = layout(df, by, n, how).write.mode(mode)
+    out = layout(df, by, n, how)
+    if sort:
+        out = out.sortWithinPartitions(*by, *sort)
+    writer = out.write.mode(mode)
     if by:
         writer = writer.partitionBy(*by)
     if max_records_per_file:
