@@ -91,3 +91,60 @@ def series_gaps(obs: DataFrame, keys=("station", "observation")) -> DataFrame:
         F.date_sub("next_day", 1).alias("gap_end"),
         gap.alias("gap_days"),
     )
+
+
+# Climate-index thresholds in stored units (tenths of degrees C, tenths of
+# mm): frost day TMIN < 0 C, ice day TMAX < 0 C, summer day TMAX > 25 C,
+# heavy-rain days PRCP >= 10 mm and >= 20 mm.
+FROST_TMIN = 0
+ICE_TMAX = 0
+SUMMER_TMAX = 250
+RAIN_10MM = 100
+RAIN_20MM = 200
+
+
+def extreme_day_counts(obs: DataFrame) -> DataFrame:
+    """Per station and year, days reporting each element and days beyond the
+    standard climate-index thresholds.
+
+    A day counts once however many readings it holds: each station-day is
+    reduced first (lowest TMIN, highest TMAX and PRCP), then counted per
+    year, two plain aggregations.
+    """
+    o = F.col("observation")
+    days = (
+        obs.where(o.isin("TMIN", "TMAX", "PRCP") & F.col("value").isNotNull())
+        .groupBy("station", "state", "date")
+        .agg(F.min(F.when(o == "TMIN", F.col("value"))).alias("tmin"),
+             F.max(F.when(o == "TMAX", F.col("value"))).alias("tmax"),
+             F.max(F.when(o == "PRCP", F.col("value"))).alias("prcp"))
+    )
+    tmin, tmax, prcp = F.col("tmin"), F.col("tmax"), F.col("prcp")
+    return (
+        days.withColumn("year", F.date_format("date", "yyyy"))
+        .groupBy("station", "state", "year")
+        .agg(F.count(tmin).alias("tmin_days"), F.count(tmax).alias("tmax_days"),
+             F.count(prcp).alias("prcp_days"),
+             F.count(F.when(tmin < FROST_TMIN, F.lit(1))).alias("frost_days"),
+             F.count(F.when(tmax < ICE_TMAX, F.lit(1))).alias("ice_days"),
+             F.count(F.when(tmax > SUMMER_TMAX, F.lit(1))).alias("summer_days"),
+             F.count(F.when(prcp >= RAIN_10MM, F.lit(1))).alias("rain_10mm_days"),
+             F.count(F.when(prcp >= RAIN_20MM, F.lit(1))).alias("rain_20mm_days"))
+    )
+
+
+def snow_seasons(obs: DataFrame, element: str = "SNWD", first_month: int = 7) -> DataFrame:
+    """Per station and winter (July to June, named by the year it starts),
+    the first and last day with snow on the ground, the days between them
+    and the days with snow reported."""
+    snowy = obs.where((F.col("observation") == element) & (F.col("value") > 0))
+    season = F.when(F.month("date") >= first_month, F.year("date")).otherwise(F.year("date") - 1)
+    return (
+        snowy.select("station", "state", season.cast("int").alias("season"), "date").distinct()
+        .groupBy("station", "state", "season")
+        .agg(F.min("date").alias("first_snow"), F.max("date").alias("last_snow"),
+             F.count(F.lit(1)).alias("snow_days"))
+        .withColumn("season_days", F.datediff("last_snow", "first_snow") + 1)
+        .select("station", "state", "season", "first_snow", "last_snow", "season_days",
+                "snow_days")
+    )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.functions.filters import filter_years, quality_passed
-from stationlens.operators.coverage import monthly_totals, series_gaps, source_agreement
+from stationlens.operators.coverage import (
+    extreme_day_counts as extreme_days, monthly_totals, series_gaps, snow_seasons, source_agreement,
+)
 from stationlens.plans.analytics import _in
 from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
 from stationlens.plans.ingest import DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL
@@ -131,3 +133,39 @@ SELECT station, observation, count(*) FILTER (WHERE status = 'equal') AS equal,
        count(*) FILTER (WHERE status = 'left_only') AS left_only,
        count(*) FILTER (WHERE status = 'right_only') AS right_only
 FROM j GROUP BY station, observation"""
+
+
+def extreme_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Frost, ice, summer and heavy-rain days per station and year, with the
+    number of days each element was reported, for comparing places."""
+    return extreme_days(curated_observations(spark, root))
+
+
+EXTREME_DAY_COUNTS_SQL = with_curated("""
+SELECT station, state, strftime(date, '%Y') AS year,
+       count(tmin) AS tmin_days, count(tmax) AS tmax_days, count(prcp) AS prcp_days,
+       count(*) FILTER (WHERE tmin < 0) AS frost_days, count(*) FILTER (WHERE tmax < 0) AS ice_days,
+       count(*) FILTER (WHERE tmax > 250) AS summer_days,
+       count(*) FILTER (WHERE prcp >= 100) AS rain_10mm_days,
+       count(*) FILTER (WHERE prcp >= 200) AS rain_20mm_days
+FROM (SELECT station, state, date,
+             min(value) FILTER (WHERE observation = 'TMIN') AS tmin,
+             max(value) FILTER (WHERE observation = 'TMAX') AS tmax,
+             max(value) FILTER (WHERE observation = 'PRCP') AS prcp
+      FROM curated WHERE observation IN ('TMIN', 'TMAX', 'PRCP') AND value IS NOT NULL
+      GROUP BY station, state, date)
+GROUP BY station, state, strftime(date, '%Y')""")
+
+
+def snow_season_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and winter, the first and last day with snow on the ground
+    and the season's length."""
+    return snow_seasons(curated_observations(spark, root))
+
+
+SNOW_SEASON_BOUNDS_SQL = with_curated("""
+SELECT station, state, season, min(date) AS first_snow, max(date) AS last_snow,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS season_days, count(DISTINCT date) AS snow_days
+FROM (SELECT *, CAST(CASE WHEN month(date) >= 7 THEN year(date) ELSE year(date) - 1 END AS INTEGER) AS season
+      FROM curated WHERE observation = 'SNWD' AND value > 0)
+GROUP BY station, state, season""")

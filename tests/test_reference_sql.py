@@ -78,6 +78,8 @@ CASES = [
     (C.summaries_vs_readings, C.SUMMARIES_VS_READINGS_SQL),
     (C.station_series_gaps, C.STATION_SERIES_GAPS_SQL),
     (C.dly_vs_readings, C.DLY_VS_READINGS_SQL),
+    (C.extreme_day_counts, C.EXTREME_DAY_COUNTS_SQL),
+    (C.snow_season_bounds, C.SNOW_SEASON_BOUNDS_SQL),
 ]
 
 

@@ -261,3 +261,21 @@ def test_series_gaps_cross_year_boundaries(spark):
                   for r in coverage.series_gaps(obs_df(spark, rows)).collect())
     assert gaps == [(D(2019, 1, 1), D(2019, 1, 2), 2),
                     (D(2019, 1, 4), D(2021, 5, 31), (D(2021, 5, 31) - D(2019, 1, 4)).days + 1)]
+
+
+def test_extreme_days_count_each_day_once(spark):
+    rows = [("S", D(2019, 1, 1), "TMIN", -5), ("S", D(2019, 1, 1), "TMIN", 3),
+            ("S", D(2019, 1, 1), "TMAX", -1), ("S", D(2019, 7, 1), "TMAX", 251),
+            ("S", D(2019, 7, 1), "PRCP", 200), ("S", D(2019, 7, 2), "PRCP", 100)]
+    (row,) = coverage.extreme_day_counts(obs_df(spark, rows)).collect()
+    assert (row.frost_days, row.ice_days, row.summer_days, row.rain_10mm_days,
+            row.rain_20mm_days, row.tmin_days, row.prcp_days) == (1, 1, 1, 2, 1, 1, 2)
+
+
+def test_snow_seasons_run_july_to_june(spark):
+    rows = [("S", D(2018, 11, 20), "SNWD", 10), ("S", D(2019, 3, 5), "SNWD", 40),
+            ("S", D(2019, 3, 5), "SNWD", 41), ("S", D(2019, 4, 1), "SNWD", 0)]
+    (row,) = coverage.snow_seasons(obs_df(spark, rows)).collect()
+    assert (row.season, row.first_snow, row.last_snow, row.snow_days) == \
+        (2018, D(2018, 11, 20), D(2019, 3, 5), 2)
+    assert row.season_days == (D(2019, 3, 5) - D(2018, 11, 20)).days + 1
