@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.elements import TEMPERATURES, WIND_COUNTED, WIND_SURVEY
+from stationlens.elements import TEMPERATURES, WIND_COUNTED, WIND_SCREEN
 from stationlens.functions.columns import scale_tenths, truncate_tenths, year_month
 from stationlens.functions.filters import (
     filter_after, filter_from_month, filter_positive, quality_passed,
@@ -213,7 +213,7 @@ def station_elements(inventory: DataFrame) -> DataFrame:
     )
 
 
-def element_coverage(per_station: DataFrame, wanted=WIND_SURVEY) -> DataFrame:
+def element_coverage(per_station: DataFrame, wanted=WIND_SCREEN) -> DataFrame:
     """Stations ranked by how many wanted elements they report; stations with
     none drop out."""
     wanted_arr = F.array(*[F.lit(w) for w in sorted(set(wanted))])

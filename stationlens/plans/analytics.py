@@ -247,13 +247,13 @@ def element_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Stations ranked by the wanted wind and temperature elements they
     report."""
     per_station = agg.station_elements(read_inventory(load(spark, root, "inventory_lines")))
-    return agg.element_coverage(per_station, E.WIND_SURVEY)
+    return agg.element_coverage(per_station, E.WIND_SCREEN)
 
 
 ELEMENT_COVERAGE_SQL = f"""
 SELECT station, elements, matches, CAST(len(matches) AS INTEGER) AS number_of_matches
 FROM (SELECT station, elements,
-             list_sort(list_filter(elements, lambda x: list_contains({list(E.WIND_SURVEY)}, x))) AS matches
+             list_sort(list_filter(elements, lambda x: list_contains({list(E.WIND_SCREEN)}, x))) AS matches
       FROM ({STATION_ELEMENTS_SQL}))
 WHERE len(matches) > 0
 ORDER BY number_of_matches DESC, station"""

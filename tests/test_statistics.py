@@ -10,7 +10,7 @@ from stationlens.plans import analytics as A
 from stationlens.plans import dashboards as D
 from stationlens.plans import ingest as I
 from stationlens.plans.archive import CURATED_SQL
-from stationlens.elements import WIND_SURVEY
+from stationlens.elements import WIND_SCREEN
 from tests.conftest import duck
 
 
@@ -130,7 +130,7 @@ def test_station_elements_and_coverage(spark, medium_root):
     got = {r.station: (r.elements, r.number_of_elements) for r in A.station_elements(spark, medium_root).collect()}
     assert got == {s: (sorted(e), len(e)) for s, e in per.items()}
     cov = A.element_coverage(spark, medium_root).collect()
-    wanted = set(WIND_SURVEY)
+    wanted = set(WIND_SCREEN)
     expected = {s: sorted(e & wanted) for s, e in per.items() if e & wanted}
     assert {r.station: r.matches for r in cov} == expected
     counts = [r.number_of_matches for r in cov]
