@@ -148,3 +148,62 @@ def snow_seasons(obs: DataFrame, element: str = "SNWD", first_month: int = 7) ->
         .select("station", "state", "season", "first_snow", "last_snow", "season_days",
                 "snow_days")
     )
+
+
+# Growing season: daily mean temperature above 5 C (50 tenths) for a span of
+# six days starts it; a span below 5 C starting on or after 1 July ends it.
+GROWING_THRESHOLD = 50
+GROWING_SPAN = 6
+GROWING_END_MONTH = 7
+
+
+def _first_span_start(days: DataFrame, span: int, name: str) -> DataFrame:
+    """First start of a run of at least ``span`` consecutive days per
+    station-year (gaps and islands: consecutive days share date - rank)."""
+    w = Window.partitionBy("station", "year").orderBy("date")
+    islands = days.withColumn("island", F.date_sub("date", F.row_number().over(w)))
+    runs = islands.groupBy("station", "year", "island").agg(
+        F.min("date").alias("start"), F.count(F.lit(1)).alias("length"))
+    return runs.where(F.col("length") >= span).groupBy("station", "year").agg(
+        F.min("start").alias(name))
+
+
+def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
+                   span: int = GROWING_SPAN, end_month: int = GROWING_END_MONTH) -> DataFrame:
+    """Growing-season length per station and year from daily mean
+    temperature (the day's mean of its TAVG readings).
+
+    The season starts on the first day of the first span of ``span`` days
+    above ``threshold`` and ends before the first span below it that starts
+    in ``end_month`` or later and after the start; without such a span it
+    runs to the year's end.  No warm span gives 0.  Windows are partitioned
+    by station and year, so none holds more than 366 days.
+    """
+    days = (
+        obs.where((F.col("observation") == "TAVG") & F.col("value").isNotNull())
+        .groupBy("station", "state", "date").agg(F.avg("value").alias("tg"))
+        .withColumn("year", F.year("date"))
+    )
+    warm = _first_span_start(days.where(F.col("tg") > threshold), span, "warm_start")
+    cold_days = days.where((F.col("tg") < threshold) & (F.month("date") >= end_month))
+    w = Window.partitionBy("station", "year").orderBy("date")
+    cold_runs = (
+        cold_days.withColumn("island", F.date_sub("date", F.row_number().over(w)))
+        .groupBy("station", "year", "island")
+        .agg(F.min("date").alias("start"), F.count(F.lit(1)).alias("length"))
+        .where(F.col("length") >= span)
+    )
+    years = days.groupBy("station", "state", "year").agg(F.count(F.lit(1)).alias("tavg_days"))
+    with_warm = years.join(warm, ["station", "year"], "left")
+    ends = (
+        cold_runs.join(warm, ["station", "year"])
+        .where(F.col("start") > F.col("warm_start"))
+        .groupBy("station", "year").agg(F.min("start").alias("cold_start"))
+    )
+    year_end = F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))
+    length = F.datediff(F.coalesce("cold_start", year_end), "warm_start")
+    return (
+        with_warm.join(ends, ["station", "year"], "left")
+        .select("station", "state", "year", "warm_start", "cold_start",
+                F.coalesce(length, F.lit(0)).alias("growing_season_days"), "tavg_days")
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.functions.filters import filter_years, quality_passed
 from stationlens.operators.coverage import (
-    extreme_day_counts as extreme_days, monthly_totals, series_gaps, snow_seasons, source_agreement,
+    extreme_day_counts as extreme_days, growing_season, monthly_totals, series_gaps, snow_seasons,
+    source_agreement,
 )
 from stationlens.plans.analytics import _in
 from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
@@ -169,3 +170,39 @@ SELECT station, state, season, min(date) AS first_snow, max(date) AS last_snow,
 FROM (SELECT *, CAST(CASE WHEN month(date) >= 7 THEN year(date) ELSE year(date) - 1 END AS INTEGER) AS season
       FROM curated WHERE observation = 'SNWD' AND value > 0)
 GROUP BY station, state, season""")
+
+
+def growing_season_length(spark: SparkSession, root: str) -> DataFrame:
+    """Growing-season length per station and year: from the first six-day
+    span above 5 C to the first six-day span below 5 C from July on."""
+    return growing_season(curated_observations(spark, root))
+
+
+GROWING_SEASON_LENGTH_SQL = with_curated("""
+, days AS (
+  SELECT station, state, date, CAST(year(date) AS INTEGER) AS year, avg(value) AS tg
+  FROM curated WHERE observation = 'TAVG' AND value IS NOT NULL GROUP BY station, state, date
+),
+warm_runs AS (
+  SELECT station, year, min(date) AS start, count(*) AS length FROM (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY station, year ORDER BY date) AS INTEGER) AS island
+    FROM days WHERE tg > 50) GROUP BY station, year, island
+),
+warm AS (SELECT station, year, min(start) AS warm_start FROM warm_runs WHERE length >= 6 GROUP BY station, year),
+cold_runs AS (
+  SELECT station, year, min(date) AS start, count(*) AS length FROM (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY station, year ORDER BY date) AS INTEGER) AS island
+    FROM days WHERE tg < 50 AND month(date) >= 7) GROUP BY station, year, island
+),
+ends AS (
+  SELECT c.station, c.year, min(c.start) AS cold_start FROM cold_runs c
+  JOIN warm w ON c.station = w.station AND c.year = w.year
+  WHERE c.length >= 6 AND c.start > w.warm_start GROUP BY c.station, c.year
+),
+years AS (SELECT station, state, year, count(*) AS tavg_days FROM days GROUP BY station, state, year)
+SELECT y.station, y.state, y.year, w.warm_start, e.cold_start,
+       CAST(coalesce(coalesce(e.cold_start, make_date(y.year + 1, 1, 1)) - w.warm_start, 0) AS INTEGER)
+         AS growing_season_days,
+       y.tavg_days
+FROM years y LEFT JOIN warm w ON y.station = w.station AND y.year = w.year
+LEFT JOIN ends e ON y.station = e.station AND y.year = e.year""")

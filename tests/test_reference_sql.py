@@ -80,6 +80,7 @@ CASES = [
     (C.dly_vs_readings, C.DLY_VS_READINGS_SQL),
     (C.extreme_day_counts, C.EXTREME_DAY_COUNTS_SQL),
     (C.snow_season_bounds, C.SNOW_SEASON_BOUNDS_SQL),
+    (C.growing_season_length, C.GROWING_SEASON_LENGTH_SQL),
 ]
 
 

@@ -279,3 +279,14 @@ def test_snow_seasons_run_july_to_june(spark):
     assert (row.season, row.first_snow, row.last_snow, row.snow_days) == \
         (2018, D(2018, 11, 20), D(2019, 3, 5), 2)
     assert row.season_days == (D(2019, 3, 5) - D(2018, 11, 20)).days + 1
+
+
+def test_growing_season_spans(spark):
+    warm = [("S", D(2019, 4, 1) + dt.timedelta(days=i), "TAVG", 80) for i in range(6)]
+    cold = [("S", D(2019, 10, 10) + dt.timedelta(days=i), "TAVG", 10) for i in range(6)]
+    short = [("S", D(2019, 3, 1) + dt.timedelta(days=i), "TAVG", 90) for i in range(5)]
+    (row,) = coverage.growing_season(obs_df(spark, warm + cold + short)).collect()
+    assert (row.warm_start, row.cold_start) == (D(2019, 4, 1), D(2019, 10, 10))
+    assert row.growing_season_days == (D(2019, 10, 10) - D(2019, 4, 1)).days
+    (none,) = coverage.growing_season(obs_df(spark, short)).collect()
+    assert none.growing_season_days == 0 and none.warm_start is None
