@@ -207,3 +207,22 @@ def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
         .select("station", "state", "year", "warm_start", "cold_start",
                 F.coalesce(length, F.lit(0)).alias("growing_season_days"), "tavg_days")
     )
+
+
+def frost_free_period(obs: DataFrame, threshold: int = FROST_TMIN, split_month: int = 7) -> DataFrame:
+    """Per station and year, the last spring day (before ``split_month``)
+    and the first autumn day (from ``split_month``) with a minimum below
+    ``threshold``, and the frost-free days between them.  Only years with a
+    frost appear.  A year without a spring frost counts from 1 January, one
+    without an autumn frost runs to 31 December.  One plain aggregation."""
+    frosts = obs.where((F.col("observation") == "TMIN") & (F.col("value") < threshold))
+    spring = F.month("date") < split_month
+    seasons = (
+        frosts.groupBy("station", "state", F.year("date").alias("year"))
+        .agg(F.max(F.when(spring, F.col("date"))).alias("last_spring_frost"),
+             F.min(F.when(~spring, F.col("date"))).alias("first_autumn_frost"))
+    )
+    start = F.coalesce(F.date_add("last_spring_frost", 1), F.make_date("year", F.lit(1), F.lit(1)))
+    end = F.coalesce(F.date_sub("first_autumn_frost", 1), F.make_date("year", F.lit(12), F.lit(31)))
+    return seasons.select("station", "state", "year", "last_spring_frost", "first_autumn_frost",
+                          (F.datediff(end, start) + 1).alias("frost_free_days"))

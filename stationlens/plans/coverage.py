@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.functions.filters import filter_years, quality_passed
 from stationlens.operators.coverage import (
-    extreme_day_counts as extreme_days, growing_season, monthly_totals, series_gaps, snow_seasons,
-    source_agreement,
+    extreme_day_counts as extreme_days, frost_free_period as frost_free, growing_season,
+    monthly_totals, series_gaps, snow_seasons, source_agreement,
 )
 from stationlens.plans.analytics import _in
 from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
@@ -206,3 +206,21 @@ SELECT y.station, y.state, y.year, w.warm_start, e.cold_start,
        y.tavg_days
 FROM years y LEFT JOIN warm w ON y.station = w.station AND y.year = w.year
 LEFT JOIN ends e ON y.station = e.station AND y.year = e.year""")
+
+
+def frost_free_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year with a frost, the last spring and first autumn
+    frost (minimum below 0 C) and the frost-free days between, the planting
+    window a settler needs."""
+    return frost_free(curated_observations(spark, root))
+
+
+FROST_FREE_PERIOD_SQL = with_curated("""
+SELECT station, state, CAST(year(date) AS INTEGER) AS year,
+       max(date) FILTER (WHERE month(date) < 7) AS last_spring_frost,
+       min(date) FILTER (WHERE month(date) >= 7) AS first_autumn_frost,
+       CAST(coalesce(min(date) FILTER (WHERE month(date) >= 7) - 1, make_date(CAST(year(date) AS INTEGER), 12, 31))
+            - coalesce(max(date) FILTER (WHERE month(date) < 7) + 1, make_date(CAST(year(date) AS INTEGER), 1, 1))
+            + 1 AS INTEGER) AS frost_free_days
+FROM curated WHERE observation = 'TMIN' AND value < 0
+GROUP BY station, state, year(date)""")

@@ -81,6 +81,7 @@ CASES = [
     (C.extreme_day_counts, C.EXTREME_DAY_COUNTS_SQL),
     (C.snow_season_bounds, C.SNOW_SEASON_BOUNDS_SQL),
     (C.growing_season_length, C.GROWING_SEASON_LENGTH_SQL),
+    (C.frost_free_period, C.FROST_FREE_PERIOD_SQL),
 ]
 
 

@@ -290,3 +290,12 @@ def test_growing_season_spans(spark):
     assert row.growing_season_days == (D(2019, 10, 10) - D(2019, 4, 1)).days
     (none,) = coverage.growing_season(obs_df(spark, short)).collect()
     assert none.growing_season_days == 0 and none.warm_start is None
+
+
+def test_frost_free_period(spark):
+    rows = [("S", D(2019, 3, 1), "TMIN", -10), ("S", D(2019, 5, 20), "TMIN", -1),
+            ("S", D(2019, 9, 15), "TMIN", -2), ("S", D(2019, 10, 1), "TMIN", -5),
+            ("S", D(2019, 6, 1), "TMIN", 50)]
+    (row,) = coverage.frost_free_period(obs_df(spark, rows)).collect()
+    assert (row.last_spring_frost, row.first_autumn_frost) == (D(2019, 5, 20), D(2019, 9, 15))
+    assert row.frost_free_days == (D(2019, 9, 15) - D(2019, 5, 20)).days - 1
