@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlens.schemas import CURATED
-from stationlens.session import checkpoint_root
+from stationlens.session import checkpoint_root, path_exists
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,11 +40,6 @@ def input_digest(spark: SparkSession, paths, extra: str = "") -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def publish(spark: SparkSession, staging: str, final: str) -> bool:
     """Renames a finished staging folder into place; False when another
     writer published first."""
@@ -72,7 +67,7 @@ def curated_store(spark: SparkSession, inputs, build, tag: str) -> tuple[str, st
     """
     digest = input_digest(spark, inputs, tag)
     folder = f"{checkpoint_root(spark)}/stationlens/store/{digest}"
-    if not exists(spark, f"{folder}/_COMPLETE"):
+    if not path_exists(spark, f"{folder}/_COMPLETE"):
         staging = f"{folder}.staging-{uuid.uuid4().hex}"
         build(f"{staging}/stations", f"{staging}/observations")
         if publish(spark, staging, folder):

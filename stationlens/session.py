@@ -73,3 +73,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a delivered table in an archive folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -9,15 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.operators.curate import attach_stations, select_readings
 from stationlens.schemas import CURATED_COLUMNS, RAW_READINGS
+from stationlens.session import path_exists
 from stationlens.sources.stations import parse_stations_fixed
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _null_safe_anti(new: DataFrame, old: DataFrame, columns) -> DataFrame:
     cond = None
     for c in columns:
@@ -42,7 +37,7 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, out: str,
         if not bounds["obs"]:
             return
         fresh = rows
-        if _exists(spark, out):
+        if path_exists(spark, out):
             old = (spark.read.parquet(out).select(*CURATED_COLUMNS)
                    .where(F.col("observation").isin(bounds["obs"])
                           & F.col("date").between(bounds["lo"], bounds["hi"])))

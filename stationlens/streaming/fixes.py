@@ -19,6 +19,7 @@ from pyspark.sql.types import TimestampType
 from stationlens.operators.curate import attach_stations, distinct_readings, select_readings
 from stationlens.plans.ingest import latest_fixes
 from stationlens.schemas import CURATED_COLUMNS, RAW_READINGS, with_field
+from stationlens.session import path_exists
 from stationlens.sinks.writers import upsert_keyed, write_partitioned
 from stationlens.sources.stations import parse_stations_fixed
 from stationlens.sources.tables import read_curated
@@ -64,10 +65,9 @@ def current_table(spark: SparkSession, base: str, log: str) -> DataFrame:
     """The stored table as of the last merged batch: the base with each
     logged key replaced by its latest delivery."""
     stored = read_curated(spark, base)
-    try:
-        logged = spark.read.parquet(log).drop("batch_id")
-    except Exception:  # no batch merged yet
+    if not path_exists(spark, log):  # no batch merged yet
         return stored
+    logged = spark.read.parquet(log).drop("batch_id")
     winners = latest_fixes(logged).drop("delivered_at")
     return upsert_keyed(stored, winners.select(*CURATED_COLUMNS), KEY)
 
