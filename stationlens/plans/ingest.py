@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType
 
 from stationlens import elements as E
-from stationlens.operators import aggregates as agg
 from stationlens.functions.columns import blank_to_null, compact_date
+from stationlens.operators import aggregates as agg
 from stationlens.operators.curate import attach_stations, curate
 from stationlens.plans.archive import (
     NUMBER_RE, STATIONS_SQL, curated_observations, curated_sql, load, with_curated,
@@ -28,8 +28,7 @@ from stationlens.session import run_folder
 from stationlens.sinks import exports
 from stationlens.sinks.writers import (
     layout_report as files_per_partition, read_archive_parts, read_csv_typed, resplit_csv,
-    write_csv,
-    write_dimension, write_partitioned,
+    upsert_keyed, write_csv, write_dimension, write_partitioned,
 )
 from stationlens.sources.codes import read_countries, read_states
 from stationlens.sources.dly import dly_rejects, read_dly_long, read_dly_wide
@@ -134,15 +133,15 @@ def typed_readings(spark: SparkSession, root: str) -> DataFrame:
     One pass over the raw table: each row is written once, partitioned by
     whether its date parsed, and both sides are read back from storage.
     """
-    out = run_folder(spark, "typed_readings")
+    folder = run_folder(spark, "typed_readings")
     raw = spread(load(spark, root, "readings"))
     (raw.withColumn("parsed_date", compact_date("date"))
         .withColumn("date_ok", F.col("parsed_date").isNotNull())
-        .write.partitionBy("date_ok").parquet(out))
+        .write.partitionBy("date_ok").parquet(f"{folder}/split"))
     schema = with_field(with_field(RAW_READINGS, "parsed_date", DateType()), "date_ok", BooleanType())
-    stored = spark.read.schema(schema).parquet(out)
+    stored = spark.read.schema(schema).parquet(f"{folder}/split")
     quarantine = stored.where(~F.col("date_ok")).select(*RAW_READINGS.fieldNames())
-    quarantine.write.mode("overwrite").parquet(out + "_quarantine")
+    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
     typed = stored.where(F.col("date_ok")).withColumn("date", F.col("parsed_date"))
     return typed.select(*[blank_to_null(c).alias(c) if c in FLAG_COLUMNS else F.col(c)
                           for c in RAW_READINGS.fieldNames()])
@@ -451,7 +450,6 @@ def latest_fixes(fixes: DataFrame, key=("station", "date", "observation")) -> Da
 
 def apply_fixes(stored: DataFrame, fixes: DataFrame) -> DataFrame:
     """Upserts the latest fix of each key into the stored rows."""
-    from stationlens.sinks.writers import upsert_keyed
     winners = latest_fixes(fixes).drop("delivered_at")
     return upsert_keyed(stored.select(*CURATED_COLUMNS), winners.select(*CURATED_COLUMNS),
                         ("station", "date", "observation"))
