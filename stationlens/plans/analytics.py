@@ -329,7 +329,8 @@ FROM combos GROUP BY station, state, latitude, longitude, strftime(date, '%Y%m')
 def daily_wind_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Aligned daily gust (raw) and temperatures (whole degrees, cut toward
     zero) on station-days with all four elements."""
-    aligned = align.align_elements(curated_observations(spark, root), ["WSFG", *TEMPS])
+    aligned = align.align_elements(curated_observations(spark, root), ["WSFG", *TEMPS],
+                                   attributes=())
     return agg.daily_wind_temperature(aligned, truncate=True)
 
 
@@ -343,7 +344,8 @@ def daily_wind_temperature_since_2015(spark: SparkSession, root: str, after: str
     """Aligned daily gust and temperatures in degrees after a day, with the
     station's location."""
     obs = filter_after(curated_observations(spark, root), after)
-    aligned = align.align_elements(obs, ["WSFG", *TEMPS])
+    aligned = align.align_elements(obs, ["WSFG", *TEMPS],
+                                   attributes=("latitude", "longitude", "elevation", "state"))
     return agg.daily_wind_temperature(aligned, truncate=False)
 
 
@@ -357,7 +359,8 @@ def snow_wind_rain(spark: SparkSession, root: str, after: str = "2015-01-01") ->
     """Distinct monthly snow-depth, gust, rain and temperature readings on
     days with snow on the ground and rain, after a day."""
     obs = filter_after(curated_observations(spark, root), after)
-    aligned = align.align_elements(obs, ["SNWD", "WSFG", "PRCP", "TAVG"])
+    aligned = align.align_elements(obs, ["SNWD", "WSFG", "PRCP", "TAVG"],
+                                   attributes=("state", "elevation"))
     return agg.snow_wind_rain(aligned)
 
 
