@@ -72,6 +72,14 @@ def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_
     return store.read_observations(spark, obs_path)
 
 
+def store_folder(spark: SparkSession, root: str) -> str:
+    """The curated store folder of an archive (built if absent); artifacts
+    derived from the same inputs, such as trained models, live beside it."""
+    obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
+                                      "curated-v3")
+    return obs_path.rsplit("/", 1)[0]
+
+
 def curated_stations(spark: SparkSession, root: str) -> DataFrame:
     """The parsed station table of the curated store."""
     _, st_path = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.operators import forecast as fc
-from stationlens.plans.archive import curated_observations, with_curated
-from stationlens.session import run_folder
+from stationlens.plans.archive import curated_observations, store_folder, with_curated
+from stationlens.session import path_exists, run_folder
 from stationlens.sinks.writers import write_partitioned
 
 
@@ -39,10 +39,17 @@ def fit_and_save(spark: SparkSession, root: str, path: str, seed: int = 42):
     return fc.persist_forecaster(model, path), flagged
 
 
+def model_path(spark: SparkSession, root: str) -> str:
+    """Where the next-day model of an archive is saved: beside its curated
+    store, so it is keyed by the same input version and never stale."""
+    return f"{store_folder(spark, root)}/models/next_day_gbt"
+
+
 def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """Trains the next-day model on 75% of the pairs and reports hold-out r2
-    and rmse, computed with the saved-and-reloaded model in one pass."""
-    model, flagged = fit_and_save(spark, root, run_folder(spark, "train_forecaster") + "/model")
+    """Trains the next-day model on 75% of the pairs, saves it (with
+    overwrite) and reports hold-out r2 and rmse, computed with the
+    saved-and-reloaded model in one pass."""
+    model, flagged = fit_and_save(spark, root, model_path(spark, root))
     scored = model.transform(flagged.withColumn("value", F.col("value").cast("double")))
     val = ~F.col("is_train")
     err = F.when(val, F.col("value") - F.col("prediction"))
@@ -62,11 +69,13 @@ def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_next_day(spark: SparkSession, root: str, element: str = "TMAX") -> DataFrame:
     """Forecasts ``element`` for the day after each station's latest reading
-    with the saved model; writes the forecasts partitioned by element and
-    returns them read back."""
+    with the saved model (trained first if this input version has none);
+    writes the forecasts partitioned by element and returns them read back."""
     folder = run_folder(spark, "forecast_next_day")
-    fit_and_save(spark, root, f"{folder}/model")
-    model = PipelineModel.load(f"{folder}/model")
+    path = model_path(spark, root)
+    if not path_exists(spark, f"{path}/metadata"):
+        fit_and_save(spark, root, path)
+    model = PipelineModel.load(path)
     forecasts = fc.forecast_next_day(curated_observations(spark, root), model, element)
     write_partitioned(forecasts, f"{folder}/forecasts", by=("observation",))
     back = spark.read.parquet(f"{folder}/forecasts")
