@@ -226,3 +226,52 @@ def frost_free_period(obs: DataFrame, threshold: int = FROST_TMIN, split_month:
     end = F.coalesce(F.date_sub("first_autumn_frost", 1), F.make_date("year", F.lit(12), F.lit(31)))
     return seasons.select("station", "state", "year", "last_spring_frost", "first_autumn_frost",
                           (F.datediff(end, start) + 1).alias("frost_free_days"))
+
+
+# Degree-day base of 18 C and the wet-day threshold of 1 mm, in stored tenths.
+DEGREE_DAY_BASE = 180
+WET_DAY_PRCP = 10
+
+
+def _daily_means(obs: DataFrame, element: str) -> DataFrame:
+    """Per station-day, the mean of the element's non-NULL readings."""
+    return (
+        obs.where((F.col("observation") == element) & F.col("value").isNotNull())
+        .groupBy("station", "state", "date").agg(F.avg("value").alias("day_value"))
+    )
+
+
+def degree_days(obs: DataFrame, base: int = DEGREE_DAY_BASE) -> DataFrame:
+    """Monthly heating and cooling degree days per station (degrees C times
+    days) from daily mean temperature against ``base`` (tenths of a degree),
+    with the number of days that reported it.  Sums run in tenths and are
+    scaled once at the end."""
+    days = _daily_means(obs, "TAVG").withColumn("year_month", year_month("date"))
+    tg = F.col("day_value")
+    return (
+        days.groupBy("station", "state", "year_month")
+        .agg(F.sum(F.greatest(F.lit(base) - tg, F.lit(0.0))).alias("_heat"),
+             F.sum(F.greatest(tg - F.lit(base), F.lit(0.0))).alias("_cool"),
+             F.count(F.lit(1)).alias("tavg_days"))
+        .select("station", "state", "year_month",
+                (F.col("_heat") / F.lit(10.0)).alias("heating_degree_days"),
+                (F.col("_cool") / F.lit(10.0)).alias("cooling_degree_days"), "tavg_days")
+    )
+
+
+def wet_day_intensity(obs: DataFrame, wet: int = WET_DAY_PRCP) -> DataFrame:
+    """Per station and year, days with precipitation reported, wet days (at
+    least ``wet`` tenths of mm), their total and the mean precipitation per
+    wet day in mm (NULL without wet days)."""
+    days = _daily_means(obs, "PRCP").withColumn("year", F.date_format("date", "yyyy"))
+    p = F.col("day_value")
+    return (
+        days.groupBy("station", "state", "year")
+        .agg(F.count(F.lit(1)).alias("prcp_days"),
+             F.count(F.when(p >= wet, F.lit(1))).alias("wet_days"),
+             F.sum(F.when(p >= wet, p)).alias("_wet_total"))
+        .select("station", "state", "year", "prcp_days", "wet_days",
+                (F.col("_wet_total") / F.lit(10.0)).alias("wet_total_mm"),
+                (F.try_divide(F.col("_wet_total"), F.col("wet_days").cast("double"))
+                 / F.lit(10.0)).alias("mm_per_wet_day"))
+    )

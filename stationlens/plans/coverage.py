@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.functions.filters import filter_years, quality_passed
 from stationlens.operators.coverage import (
-    extreme_day_counts as extreme_days, frost_free_period as frost_free, growing_season,
-    monthly_totals, series_gaps, snow_seasons, source_agreement,
+    degree_days, extreme_day_counts as extreme_days, frost_free_period as frost_free,
+    growing_season, monthly_totals, series_gaps, snow_seasons, source_agreement,
+    wet_day_intensity as wet_days,
 )
 from stationlens.plans.analytics import _in
 from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
@@ -224,3 +225,36 @@ SELECT station, state, CAST(year(date) AS INTEGER) AS year,
             + 1 AS INTEGER) AS frost_free_days
 FROM curated WHERE observation = 'TMIN' AND value < 0
 GROUP BY station, state, year(date)""")
+
+
+def heating_degree_days(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly heating and cooling degree days per station against an 18 C
+    base, an energy-cost indicator for comparing places to live."""
+    return degree_days(curated_observations(spark, root))
+
+
+HEATING_DEGREE_DAYS_SQL = with_curated("""
+SELECT station, state, strftime(date, '%Y%m') AS year_month,
+       sum(greatest(180 - tg, 0.0)) / 10.0 AS heating_degree_days,
+       sum(greatest(tg - 180, 0.0)) / 10.0 AS cooling_degree_days, count(*) AS tavg_days
+FROM (SELECT station, state, date, avg(value) AS tg FROM curated
+      WHERE observation = 'TAVG' AND value IS NOT NULL GROUP BY station, state, date)
+GROUP BY station, state, strftime(date, '%Y%m')""")
+
+
+def wet_day_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year, wet days (at least 1 mm) and the mean
+    precipitation on them, which separates drizzle climates from storm
+    climates with equal totals."""
+    return wet_days(curated_observations(spark, root))
+
+
+WET_DAY_INTENSITY_SQL = with_curated("""
+SELECT station, state, strftime(date, '%Y') AS year, count(*) AS prcp_days,
+       count(*) FILTER (WHERE p >= 10) AS wet_days,
+       sum(p) FILTER (WHERE p >= 10) / 10.0 AS wet_total_mm,
+       (sum(p) FILTER (WHERE p >= 10) / CAST(count(*) FILTER (WHERE p >= 10) AS DOUBLE)) / 10.0
+         AS mm_per_wet_day
+FROM (SELECT station, state, date, avg(value) AS p FROM curated
+      WHERE observation = 'PRCP' AND value IS NOT NULL GROUP BY station, state, date)
+GROUP BY station, state, strftime(date, '%Y')""")

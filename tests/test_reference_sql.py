@@ -82,6 +82,8 @@ CASES = [
     (C.snow_season_bounds, C.SNOW_SEASON_BOUNDS_SQL),
     (C.growing_season_length, C.GROWING_SEASON_LENGTH_SQL),
     (C.frost_free_period, C.FROST_FREE_PERIOD_SQL),
+    (C.heating_degree_days, C.HEATING_DEGREE_DAYS_SQL),
+    (C.wet_day_intensity, C.WET_DAY_INTENSITY_SQL),
 ]
 
 

@@ -299,3 +299,15 @@ def test_frost_free_period(spark):
     (row,) = coverage.frost_free_period(obs_df(spark, rows)).collect()
     assert (row.last_spring_frost, row.first_autumn_frost) == (D(2019, 5, 20), D(2019, 9, 15))
     assert row.frost_free_days == (D(2019, 9, 15) - D(2019, 5, 20)).days - 1
+
+
+def test_degree_days_and_wet_day_intensity(spark):
+    rows = [("S", D(2019, 1, 1), "TAVG", 80), ("S", D(2019, 1, 2), "TAVG", 200),
+            ("S", D(2019, 1, 2), "TAVG", 220),  # a repeated day averages to 21 C
+            ("S", D(2019, 5, 1), "PRCP", 5), ("S", D(2019, 5, 2), "PRCP", 30),
+            ("S", D(2019, 5, 3), "PRCP", 50)]
+    obs = obs_df(spark, rows)
+    (dd,) = coverage.degree_days(obs).collect()
+    assert (dd.heating_degree_days, dd.cooling_degree_days, dd.tavg_days) == (10.0, 3.0, 2)
+    (wet,) = coverage.wet_day_intensity(obs).collect()
+    assert (wet.prcp_days, wet.wet_days, wet.wet_total_mm, wet.mm_per_wet_day) == (3, 2, 8.0, 4.0)
