@@ -275,3 +275,41 @@ def wet_day_intensity(obs: DataFrame, wet: int = WET_DAY_PRCP) -> DataFrame:
                 (F.try_divide(F.col("_wet_total"), F.col("wet_days").cast("double"))
                  / F.lit(10.0)).alias("mm_per_wet_day"))
     )
+
+
+# Wind chill (the North American index, air temperature in C and wind in
+# km/h): 13.12 + 0.6215 T - 11.37 V^0.16 + 0.3965 T V^0.16, defined for
+# T <= 10 C and V >= 4.8 km/h; below -27 the risk of frostbite starts.
+WIND_CHILL_RISK = -27.0
+
+
+def wind_chill(t_c, v_kmh):
+    """The wind chill index of air temperature (C) and wind speed (km/h)."""
+    v16 = F.pow(v_kmh, F.lit(0.16))
+    return F.lit(13.12) + F.lit(0.6215) * t_c - F.lit(11.37) * v16 + F.lit(0.3965) * t_c * v16
+
+
+def wind_chill_days(obs: DataFrame, risk: float = WIND_CHILL_RISK, first_month: int = 7) -> DataFrame:
+    """Per station and winter (July to June, named by its starting year), the
+    days with both a minimum temperature and a peak gust, and those whose
+    wind chill from the day's lowest minimum and highest gust falls below
+    ``risk``.  Two plain aggregations: per station-day, then per winter."""
+    o = F.col("observation")
+    days = (
+        obs.where(o.isin("TMIN", "WSFG") & F.col("value").isNotNull())
+        .groupBy("station", "state", "date")
+        .agg(F.min(F.when(o == "TMIN", F.col("value"))).alias("tmin"),
+             F.max(F.when(o == "WSFG", F.col("value"))).alias("gust"))
+        .where(F.col("tmin").isNotNull() & F.col("gust").isNotNull())
+    )
+    t_c = F.col("tmin") / F.lit(10.0)
+    v_kmh = F.col("gust") / F.lit(10.0) * F.lit(3.6)
+    defined = (t_c <= 10.0) & (v_kmh >= 4.8)
+    chilly = defined & (wind_chill(t_c, v_kmh) < F.lit(risk))
+    season = F.when(F.month("date") >= first_month, F.year("date")).otherwise(F.year("date") - 1)
+    return (
+        days.withColumn("season", season.cast("int"))
+        .groupBy("station", "state", "season")
+        .agg(F.count(F.lit(1)).alias("measured_days"),
+             F.count(F.when(chilly, F.lit(1))).alias("chill_days"))
+    )

@@ -10,7 +10,7 @@ from stationlens.functions.filters import filter_years, quality_passed
 from stationlens.operators.coverage import (
     degree_days, extreme_day_counts as extreme_days, frost_free_period as frost_free,
     growing_season, monthly_totals, series_gaps, snow_seasons, source_agreement,
-    wet_day_intensity as wet_days,
+    wet_day_intensity as wet_days, wind_chill_days as chill_days,
 )
 from stationlens.plans.analytics import _in
 from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
@@ -258,3 +258,25 @@ SELECT station, state, strftime(date, '%Y') AS year, count(*) AS prcp_days,
 FROM (SELECT station, state, date, avg(value) AS p FROM curated
       WHERE observation = 'PRCP' AND value IS NOT NULL GROUP BY station, state, date)
 GROUP BY station, state, strftime(date, '%Y')""")
+
+
+def wind_chill_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and winter, days whose wind chill from the lowest minimum
+    and the highest gust falls below -27 C (frostbite risk), among the days
+    with both measured."""
+    return chill_days(curated_observations(spark, root))
+
+
+WIND_CHILL_DAYS_SQL = with_curated("""
+SELECT station, state, season, count(*) AS measured_days,
+       count(*) FILTER (WHERE t <= 10 AND v >= 4.8
+                        AND 13.12 + 0.6215 * t - 11.37 * pow(v, 0.16) + 0.3965 * t * pow(v, 0.16) < -27)
+         AS chill_days
+FROM (SELECT station, state,
+             CAST(CASE WHEN month(date) >= 7 THEN year(date) ELSE year(date) - 1 END AS INTEGER) AS season,
+             min(value) FILTER (WHERE observation = 'TMIN') / 10.0 AS t,
+             max(value) FILTER (WHERE observation = 'WSFG') / 10.0 * 3.6 AS v
+      FROM curated WHERE observation IN ('TMIN', 'WSFG') AND value IS NOT NULL
+      GROUP BY station, state, date)
+WHERE t IS NOT NULL AND v IS NOT NULL
+GROUP BY station, state, season""")

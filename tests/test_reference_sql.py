@@ -84,6 +84,7 @@ CASES = [
     (C.frost_free_period, C.FROST_FREE_PERIOD_SQL),
     (C.heating_degree_days, C.HEATING_DEGREE_DAYS_SQL),
     (C.wet_day_intensity, C.WET_DAY_INTENSITY_SQL),
+    (C.wind_chill_days, C.WIND_CHILL_DAYS_SQL),
 ]
 
 

@@ -311,3 +311,11 @@ def test_degree_days_and_wet_day_intensity(spark):
     assert (dd.heating_degree_days, dd.cooling_degree_days, dd.tavg_days) == (10.0, 3.0, 2)
     (wet,) = coverage.wet_day_intensity(obs).collect()
     assert (wet.prcp_days, wet.wet_days, wet.wet_total_mm, wet.mm_per_wet_day) == (3, 2, 8.0, 4.0)
+
+
+def test_wind_chill_days(spark):
+    rows = [("S", D(2019, 1, 5), "TMIN", -200), ("S", D(2019, 1, 5), "WSFG", 83),   # about -32.6
+            ("S", D(2019, 1, 6), "TMIN", -100), ("S", D(2019, 1, 6), "WSFG", 28),   # about -15.3
+            ("S", D(2019, 1, 7), "TMIN", -300)]                                       # no gust
+    (row,) = coverage.wind_chill_days(obs_df(spark, rows)).collect()
+    assert (row.season, row.measured_days, row.chill_days) == (2018, 2, 1)
