@@ -45,6 +45,10 @@ def publish(spark: SparkSession, staging: str, final: str) -> bool:
     writer published first."""
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, final)
+    # Renaming onto an existing folder would move the staging folder inside
+    # it, so a folder already in place means another writer won.
+    if fs.exists(dst):
+        return False
     parent = dst.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)
