@@ -319,3 +319,23 @@ def test_wind_chill_days(spark):
             ("S", D(2019, 1, 7), "TMIN", -300)]                                       # no gust
     (row,) = coverage.wind_chill_days(obs_df(spark, rows)).collect()
     assert (row.season, row.measured_days, row.chill_days) == (2018, 2, 1)
+
+
+def test_top_rows_total_order_and_cut(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 3), ("c", 5), ("d", 1)], "k string, v int")
+    rows = windows.top_rows(df, [F.desc("v")], k=3, tie_break=["k"]).collect()
+    assert [r.k for r in rows] == ["c", "a", "b"]
+
+
+def test_append_next_day_adds_an_empty_forecast_row(spark):
+    obs = obs_df(spark, [("S", D(2020, 2, 28), "TMAX", 4)])
+    rows = sorted(windows.append_next_day(obs).collect(), key=lambda r: r.date)
+    assert [(r.date, r.value) for r in rows] == [(D(2020, 2, 28), 4), (D(2020, 2, 29), None)]
+
+
+def test_require_element_keeps_reporting_stations(spark):
+    from stationlens.operators.joins import require_element
+    obs = obs_df(spark, [("A", D(2019, 1, 1), "SNWD", 0), ("A", D(2019, 1, 1), "TMAX", 1),
+                         ("B", D(2019, 1, 1), "TMAX", 2)])
+    kept = require_element(obs.where(F.col("observation") == "TMAX"), obs, "SNWD")
+    assert [r.station for r in kept.collect()] == ["A"]
