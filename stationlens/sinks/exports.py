@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlens.elements import EXPORTED
 from stationlens.functions.columns import to_decimals
+from stationlens.sinks.writers import write_partitioned
 
 EXPORT_COLUMNS = ("observation", "station", "date", "value", "latitude", "longitude",
                   "elevation", "state", "station_name")
@@ -25,5 +26,5 @@ def export_by_element(obs: DataFrame, root: str, elements=EXPORTED, mode: str =
     single partitioned write; inside each table the element column is implied
     by the folder.  Returns the exported rows."""
     keyed = keyed_by_element(obs, elements)
-    keyed.hint("rebalance", "observation").write.mode(mode).partitionBy("observation").parquet(root)
+    write_partitioned(keyed, root, by=("observation",), mode=mode, sort=("station", "date"))
     return keyed
