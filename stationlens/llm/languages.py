@@ -96,11 +96,14 @@ def learn(labelled: DataFrame) -> dict:
     names = sorted(set(frequent.column("lang").to_pylist()))
     lang = np.searchsorted(names, np.array(frequent.column("lang").to_pylist(), str)) if names else []
     codes = frequent.column("code").to_numpy().astype(np.uint64)
+    # What to say of a text too short for any n-gram: the commonest language.
+    rows = {r["lang"]: r["count"] for r in labelled.where(F.col("lang").isin(names)).groupBy("lang").count().collect()}
+    prior = np.array([rows[n] for n in names], float) / max(1, sum(rows.values()))
     distinct, at = np.unique(codes, return_inverse=True)
     shares = np.zeros((len(distinct), max(1, len(names))))
     shares[at, lang] = frequent.column("share").to_numpy()
     member = shares >= np.maximum(LEAST_PART * shares.max(axis=1, keepdims=True), 1e-12)
-    return {"names": names, **_filter(distinct, member)}
+    return {"names": names, "prior": prior, **_filter(distinct, member)}
 
 
 def _slots(codes: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -145,8 +148,8 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
 
     ``score`` is the share of the winner among all corrected votes.  A text
     that is null, empty or without a letter gets ``und`` and 0, and so does
-    every text when nothing could be learned.  Ties go to the first language
-    by name.  Whole texts are read; of the other columns only ``text`` is used,
+    every text when nothing could be learned.  A text too short for an n-gram
+    gets the commonest language.  Ties go to the first language by name.  Whole texts are read; of the other columns only ``text`` is used,
     and existing columns named like the new ones are replaced.
     """
     model = learn(labelled)
@@ -169,10 +172,11 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
                 else:
                     for cut in _cuts(bounds[low], bounds[high]):
                         count[low] += votes(filters, data, np.array(cut))[0]
+            count += 1e-3 * filters["prior"]
             total = count.sum(axis=1)
             known = np.array(batch.column("__letter").to_pylist(), object).astype(bool)
-            best = count.argmax(axis=1) if len(names) > 1 else np.zeros(len(count), int)
-            known = known & (total > 0)
+            best = count.argmax(axis=1) if len(names) > 1 else np.zeros(len(count), np.int64)
+            known = known & (len(names) > 1)
             score = np.where(known, count.max(axis=1, initial=0) / np.maximum(total, 1e-12), 0.0)
             label = names[np.where(known, best, len(names) - 1)]
             yield pa.RecordBatch.from_arrays(

@@ -1,9 +1,10 @@
 """Toxicity scores from positive and unlabelled text.
 
 Confirmed toxic texts are positive examples; all other text is unlabelled, not
-clean.  A linear classifier on hashed words is trained with the non-negative
-risk estimator: the loss of unlabelled text as negative, less the share that
-the class prior says is positive, and never below zero.
+clean.  A linear classifier on words and their beginnings, which stand for all
+inflected forms, is trained with the non-negative risk estimator: the loss of
+unlabelled text as negative, less the share that the class prior says is
+positive, and never below zero.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from stationlens.llm.words import bytes_of, runs, word_hashes, word_spans
 #: Texts learned from: at most this many of each kind.
 POSITIVE_TEXTS = 4096
 UNLABELLED_TEXTS = 16384
-#: Hashed word features; those that set the two kinds apart best are kept.
-HASH_BITS = 20
+#: Bytes of the beginnings that count as features besides the whole word.
+BEGINNINGS = (4, 6, 8)
+#: Features that set the two kinds apart best are kept; each must stand in so
+#: many positive texts, and in this share of them.
 FEATURES = 256
 LEAST_TEXTS = 4
+LEAST_SHARE = 0.02
 
 #: Letters and digits in lower case, as random codes; other ASCII parts words.
 _CODES = np.zeros(256, np.uint64)
@@ -31,13 +35,15 @@ _CODES[48:58], _CODES[97:123], _CODES[65:91], _CODES[128:] = (
 
 
 def word_features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hashed word of every distinct word of each row."""
+    """Row and feature number of every word and word beginning."""
     starts, ends, first = word_spans(data, bounds, _CODES != 0)
-    word = word_hashes(data, starts, ends, _CODES) >> np.uint64(64 - HASH_BITS)
-    row = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(first))
-    pair = np.unique((row << np.uint64(HASH_BITS)) | word)
-    return ((pair >> np.uint64(HASH_BITS)).astype(np.int64),
-            (pair & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64))
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+    rows, found = [row], [word_hashes(data, starts, ends, _CODES)]
+    for n in BEGINNINGS:
+        long = ends - starts > n
+        rows.append(row[long])
+        found.append(word_hashes(data, starts[long], starts[long] + n, _CODES) + np.uint64(n))
+    return np.concatenate(rows), (np.concatenate(found) >> np.uint64(33)).astype(np.int64)
 
 
 def _features(batches):
@@ -46,14 +52,16 @@ def _features(batches):
         out = []
         for low, high in runs(bounds):
             row, word = word_features(data, bounds[low:high + 1])
-            ends = np.searchsorted(row, np.arange(high - low + 1))
-            out += [word[ends[i]:ends[i + 1]].astype(np.int32).tobytes() for i in range(high - low)]
+            pair = np.unique((row << 31) | word)
+            ends = np.searchsorted(pair >> 31, np.arange(high - low + 1))
+            word = (pair & ((1 << 31) - 1)).astype(np.int32)
+            out += [word[ends[i]:ends[i + 1]].tobytes() for i in range(high - low)]
         yield pa.RecordBatch.from_pydict({"positive": batch.column("positive"), "words": pa.array(out, pa.binary())})
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> dict:
-    """Weights of the hashed words and the intercept.
+        steps: int = 600, rate: float = 0.1, decay: float = 1e-5) -> dict:
+    """Weights of the chosen features and the intercept, from the features of texts.
 
     ``prior`` is the share of positives among unlabelled texts.  With no
     positive text the scores are the prior for every text.
@@ -61,35 +69,26 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     base = float(np.log(max(prior, 1e-4) / (1 - min(prior, 0.9))))
     if not positive or not unlabelled:
         return {"words": np.zeros(0, np.int64), "weights": np.zeros(0), "bias": base}
-    size = 1 << HASH_BITS
-    in_p = np.bincount(np.concatenate(positive), minlength=size)
-    in_u = np.bincount(np.concatenate(unlabelled), minlength=size)
+    words, in_p = np.unique(np.concatenate(positive), return_counts=True)
+    words, in_p = (x[in_p >= max(LEAST_TEXTS, LEAST_SHARE * len(positive))] for x in (words, in_p))
+    everywhere = np.sort(np.concatenate(unlabelled))
+    in_u = np.searchsorted(everywhere, words, "right") - np.searchsorted(everywhere, words)
     p, u = in_p / len(positive), (in_u + 0.5) / len(unlabelled)
-    # Standard deviations by which a word is commoner in positive text.
-    gain = np.where(in_p >= LEAST_TEXTS, (p - u) / np.sqrt(u / len(positive) + u / len(unlabelled)), 0)
-    words = np.sort(np.argsort(-gain, kind="stable")[:FEATURES])
-    words = words[gain[words] > 4]
-
-    def matrix(rows):
-        x = np.zeros((len(rows), len(words) + 1), np.float32)
-        x[:, -1] = 1
-        for i, row in enumerate(rows):
-            x[i, :-1] = np.isin(words, row)
-        return x
-
-    xp, xu = matrix(positive), matrix(unlabelled)
-    w = np.zeros(xp.shape[1])
+    # Standard deviations by which a feature is commoner in positive text.
+    gain = (p - u) / np.sqrt(u / len(positive) + u / len(unlabelled))
+    chosen = np.argsort(-gain, kind="stable")[:FEATURES]
+    words = np.sort(words[chosen[gain[chosen] > 4]]).astype(np.int64)
+
+    (xp, share_p), (xu, share_u) = _patterns(positive, words), _patterns(unlabelled, words)
+    w = np.zeros(xp.shape[1], np.float32)
     w[-1] = base
     mean, square = np.zeros_like(w), np.zeros_like(w)
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
     for step in range(1, steps + 1):
-        sp, su = sigmoid(xp @ w), sigmoid(xu @ w)
+        sp, su = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (xp, xu))
         # Sigmoid loss: a text's loss as negative is its score, as positive 1 - score.
-        slope_p, slope_u = sp * (1 - sp), su * (1 - su)
-        negative = su.mean() - prior * sp.mean()
-        as_negative = xu.T @ slope_u / len(xu) - prior * (xp.T @ slope_p) / len(xp)
-        as_positive = -prior * (xp.T @ slope_p) / len(xp)
-        gradient = as_positive + as_negative if negative >= 0 else -as_negative
+        slope_p, slope_u = prior * (xp.T @ (share_p * sp * (1 - sp))), xu.T @ (share_u * su * (1 - su))
+        as_negative = slope_u - slope_p
+        gradient = as_negative - slope_p if share_u @ su >= prior * (share_p @ sp) else -as_negative
         gradient[:-1] += decay * w[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
@@ -97,12 +96,28 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return {"words": words, "weights": w[:-1], "bias": float(w[-1])}
 
 
+def _patterns(texts: list[np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct rows of known features, a 1 for the intercept last, and the
+    share of the texts with each.  Most texts have no known feature."""
+    x = np.zeros((len(texts), len(words)), bool)
+    if len(words):
+        found = np.concatenate(texts).astype(np.int64)
+        at = np.searchsorted(words, found)
+        at[at == len(words)] = 0
+        hit = words[at] == found
+        x[np.repeat(np.arange(len(texts)), [len(t) for t in texts])[hit], at[hit]] = True
+    rows, n = np.unique(np.packbits(x, axis=1), axis=0, return_counts=True)
+    x = np.unpackbits(rows, axis=1, count=len(words)) if len(words) else np.zeros((1, 0))
+    n = n if len(words) else np.array([len(texts)])
+    return np.column_stack([x, np.ones(len(x))]).astype(np.float32), (n / len(texts)).astype(np.float32)
+
+
 def learn(texts: DataFrame, labels: DataFrame) -> dict:
     """Trains on ``texts`` (``doc_id, text``) and ``labels`` (``doc_id,
     toxic``), which hold only what may be learned from.
 
     At most ``POSITIVE_TEXTS`` and ``UNLABELLED_TEXTS`` texts are used, chosen
-    by a hash of ``doc_id``; the driver holds their distinct hashed words.  The
+    by a hash of ``doc_id``; the driver holds their distinct features.  The
     class prior is the share of toxic texts among all labelled ones.
     """
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -133,14 +148,22 @@ def score(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     schema = docs.select(*kept).withColumn("score", F.lit(0.0)).schema
 
     def predict(batches):
-        table = np.zeros(1 << HASH_BITS)
-        table[shared.value["words"]] = shared.value["weights"]
+        words, weights = shared.value["words"], shared.value["weights"]
+        # Most features aren't known; their low bits tell so for nearly all.
+        known = np.zeros(1 << 16, bool)
+        known[words & 0xFFFF] = True
         for batch in batches:
             data, bounds = bytes_of(batch.column("__bytes"))
             total = np.full(batch.num_rows, shared.value["bias"])
             for low, high in runs(bounds):
                 row, word = word_features(data, bounds[low:high + 1])
-                total[low:high] += np.bincount(row, table[word], minlength=high - low)
+                near = known[word & 0xFFFF]
+                row, word = row[near], word[near]
+                at = np.searchsorted(words, word)
+                at[at == len(words)] = 0
+                hit = words[at] == word if len(words) else np.zeros(0, bool)
+                pair = np.unique(row[hit] * FEATURES + at[hit])
+                total[low:high] += np.bincount(pair // FEATURES, weights[pair % FEATURES], minlength=high - low)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))],
                 [*kept, "score"])
