@@ -13,15 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.llm.storage import stored
+from stationlens.llm.storage import small, stored
 
 #: Words of a template window, and how many of them must not be placeholders.
 WINDOW = 5
 LEAST_WORDS = 3
 #: Share of an item's windows that a document holds if the item leaked.
 LEAST_SHARE = 0.8
-#: Up to so many rows (some 50 MB) a table is sent to all executors.
-BROADCAST_ROWS = 1_000_000
 
 NUMBER = r"[0-9][0-9.,:/]*(?<![.,:/])"
 UNITS = ("percent|%|km|cm|mm|m|mi|miles?|ft|feet|inch(?:es)?|kg|mg|g|lbs?|oz|l|ml|km/h|mph|s|sec|seconds?|min|"
@@ -54,11 +52,6 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
     return words.select(key, F.posexplode(window).alias("at", "window"))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Marks a stored table for broadcast if it is small; else rows are shuffled."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents hold: a row for each document and item.
 
@@ -80,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     total = asked.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
 
     # Most windows match nothing, so only few rows leave this join.
-    hits = stored(_windows(docs, "doc_id").join(_small(asked), "window")
+    hits = stored(_windows(docs, "doc_id").join(small(asked), "window")
                   .select("doc_id", "item_id", "at", "item_at").distinct(), "leak-hits")
     likely = stored(hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n"))
                     .join(F.broadcast(total), "item_id").where(F.col("n") >= LEAST_SHARE * F.col("total"))
@@ -88,7 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     # The words behind the placeholders, from the texts of these documents.
     chosen = stored(likely.select("doc_id").distinct(), "leak-documents")
-    doc_words = docs.join(_small(chosen), "doc_id").select("doc_id", words_of(F.col("text")).alias("doc_words"))
+    doc_words = docs.join(small(chosen), "doc_id").select("doc_id", words_of(F.col("text")).alias("doc_words"))
     item_words = items.select("item_id", words_of(F.col("text")).alias("item_words"),
                               F.split(template(F.col("text")), " ").alias("marks"))
     slot = F.explode(F.sequence(F.lit(1), F.lit(WINDOW)))
@@ -115,4 +108,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     leaked = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaked-documents")
-    return docs.join(_small(leaked), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(leaked), "doc_id", "left_anti").select(docs.columns)

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlens.llm.storage import stored
+from stationlens.llm.storage import small, stored
+from stationlens.llm.words import bytes_of, runs, word_spans
 
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
@@ -27,14 +28,21 @@ SOURCE_BLOCKS = 4096
 #: The plan holds one row for each source on the driver.
 MOST_SOURCES = 100_000
 
-WORD_GAP = r"[\x20\x09-\x0D]+"
 
+def with_sizes(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``size``, the number of words of each text; 0 for null."""
+    kept = [c for c in docs.columns if c != "size"]
 
-def count_words(text: Column) -> Column:
-    """Runs of characters other than ASCII white space; 0 for null."""
-    trimmed = F.regexp_replace(text, rf"\A{WORD_GAP}|{WORD_GAP}\z", "")
-    return F.when(F.coalesce(F.length(trimmed), F.lit(0)) == 0, 0).otherwise(
-        F.size(F.split(trimmed, WORD_GAP))).cast("long")
+    def count(batches):
+        for batch in batches:
+            data, bounds = bytes_of(batch.column(text))
+            size = np.zeros(batch.num_rows, np.int64)
+            for low, high in runs(bounds):
+                size[low:high] = np.diff(word_spans(data, bounds[low:high + 1])[2])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(size)], [*kept, "size"])
+
+    source = docs.select(*kept)
+    return source.mapInArrow(count, source.withColumn("size", F.lit(0).cast("long")).schema)
 
 
 def targets(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_COPIES) -> np.ndarray:
@@ -115,10 +123,11 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     # Null sources need a key that joins: no name is the plain letter n.
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("n"))
     order = F.xxhash64("doc_id", F.lit(seed))
-    sized = docs.select(*kept, count_words(F.col("text")).alias("size"), key.alias("__key"), order.alias("__order"))
-    small = stored(sized.select(F.col("__key").alias("key"), "size", F.col("__order").alias("order"),
+    sized = with_sizes(docs.select(*kept)).withColumns({"__key": key, "__order": order})
+    sizes = stored(with_sizes(docs.select("doc_id", "source", "text")).withColumns(
+        {"__key": key, "__order": order}).select(F.col("__key").alias("key"), "size", F.col("__order").alias("order"),
                                 F.xxhash64("doc_id").alias("doc")), "mix-sizes")
-    totals = small.groupBy("key").agg(F.sum("size").alias("words"), F.count("*").alias("n")).toArrow().to_pylist()
+    totals = sizes.groupBy("key").agg(F.sum("size").alias("words"), F.count("*").alias("n")).toArrow().to_pylist()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"{len(totals)} sources; a mix takes at most {MOST_SOURCES}")
     totals.sort(key=lambda r: (r["key"] == "n", r["key"]))
@@ -134,7 +143,7 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     block = F.pmod(F.col("order"), F.col("blocks"))
     place = F.xxhash64("key", "block", F.lit(seed))
     ahead = (Window.partitionBy("key").orderBy("place", "block").rowsBetween(Window.unboundedPreceding, 0))
-    blocks = (small.join(F.broadcast(sources), "key").withColumn("block", block)
+    blocks = (sizes.join(F.broadcast(sources), "key").withColumn("block", block)
               .groupBy("key", "block", "copies", "rest").agg(F.sum("size").alias("words"))
               .withColumn("place", place).withColumn("end", F.sum("words").over(ahead))
               .withColumn("room", F.col("rest") - (F.col("end") - F.col("words"))))
@@ -162,7 +171,7 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     assigned = (drawn.groupBy("key", "block", "extra").agg(F.sort_array(F.collect_list(
         F.struct("copy", "shard"))).getField("shard").alias("all")))
 
-    partial = (small.join(F.broadcast(sources.select("key", "blocks")), "key").withColumn("block", block)
+    partial = (sizes.join(F.broadcast(sources.select("key", "blocks")), "key").withColumn("block", block)
                .join(blocks.where("extra = 'part'").select("key", "block", "room"), ["key", "block"])
                .select("key", "doc", "order", "size", "room")
                .groupBy("key").applyInArrow(_fill, "doc long, chosen boolean").distinct())
@@ -170,13 +179,15 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     draws = F.when((F.col("__extra") == "part") & F.col("__chosen").isNull(),
                    F.slice(whole, 1, F.greatest(F.size(whole) - 1, F.lit(0)))).otherwise(whole)
     # Names with two underscores can't clash with the caller's columns.
+    # The blocks are few against the documents, whose texts then stay in place.
     placed = assigned.select(F.col("key").alias("__key"), F.col("block").alias("__block"),
                              F.col("extra").alias("__extra"), F.col("all").alias("__all"))
     return (sized.join(F.broadcast(sources.select(F.col("key").alias("__key"), "source_size", "target",
                                                   F.col("blocks").alias("__blocks"))), "__key")
             .withColumns({"__block": F.pmod(F.col("__order"), F.col("__blocks")), "__doc": F.xxhash64("doc_id")})
-            .join(placed, ["__key", "__block"], "left")
-            .join(partial.select(F.col("doc").alias("__doc"), F.col("chosen").alias("__chosen")), "__doc", "left")
+            .join(small(stored(placed, "mix-places")), ["__key", "__block"], "left")
+            .join(small(stored(partial.select(F.col("doc").alias("__doc"), F.col("chosen").alias("__chosen")),
+                               "mix-parts")), "__doc", "left")
             .withColumn("draws", draws)
             .select(*kept, "size", "source_size", "target", "draws",
                     (F.col("size") * F.size("draws")).alias("taken")))

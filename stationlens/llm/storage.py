@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import stationlens
 from stationlens.session import run_folder
@@ -18,7 +20,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     home = str(Path(stationlens.__file__).parent.parent)
     paths = spark.sparkContext.environment.get("PYTHONPATH", "")
-    if home not in paths.split(":"):
+    # Workers with another environment are new processes, so it only changes
+    # where it must.
+    if home not in [*paths.split(":"), *os.environ.get("PYTHONPATH", "").split(":")]:
         spark.sparkContext.environment["PYTHONPATH"] = f"{home}:{paths}".rstrip(":")
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -31,3 +35,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Up to so many rows of a few short columns (some 50 MB) go to all executors.
+BROADCAST_ROWS = 1_000_000
+
+
+def small(df: DataFrame) -> DataFrame:
+    """Marks a stored table for broadcast if its rows are few.  A larger one
+    stays as it is, and a join with it shuffles both sides."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
