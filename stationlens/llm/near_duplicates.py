@@ -325,14 +325,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = [inside]
     if not members.where("parts > 1").isEmpty():
         joined = components(inside).select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-        large = (members.where("parts > 1 and doc_id != group").join(joined, "doc_id", "left")
-                 .withColumn("label", F.coalesce("label", "doc_id")))
-        left = (large.where("label != group").withColumnRenamed("part", "own")
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("part != own"))
-        right = large.join(left.select("group", "part", "own").distinct(), ["group", "part"])
+        columns = ["doc_id", "text", "label", "group", "part", "own"]
+        large = stored(members.where("parts > 1 and doc_id != group").join(joined, "doc_id", "left")
+                       .withColumn("label", F.coalesce("label", "doc_id")), "near-large")
+        # What isn't joined with the group's first document goes to all other
+        # parts; the rest of the group doesn't move again.
+        left = stored(large.where("label != group").withColumnRenamed("part", "own")
+                      .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                      .where("part != own").select(columns), "near-left")
+        right = stored(large.join(left.select("group", "part", "own").distinct(), ["group", "part"])
+                       .select(columns), "near-right")
         keys = ["group", "part", "own"]
-        columns = ["doc_id", "text", "label", *keys]
-        links.append(left.select(columns).groupBy(keys).cogroup(right.select(columns).groupBy(keys))
+        links.append(left.groupBy(keys).cogroup(right.groupBy(keys))
                      .applyInArrow(_across(width, percent), "a long, b long"))
     linked = links[0] if len(links) == 1 else components(links[0].unionByName(links[1])).select(
         F.col("node").alias("a"), F.col("component").alias("b"))
