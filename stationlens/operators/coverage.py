@@ -176,7 +176,8 @@ def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
     The season starts on the first day of the first span of ``span`` days
     above ``threshold`` and ends before the first span below it that starts
     in ``end_month`` or later and after the start; without such a span it
-    runs to the year's end.  No warm span gives 0.  Windows are partitioned
+    runs to the year's end, and is NULL if the records stop before December.
+    No warm span gives 0.  Windows are partitioned
     by station and year, so none holds more than 366 days.
     """
     days = (
@@ -193,7 +194,8 @@ def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
         .agg(F.min("date").alias("start"), F.count(F.lit(1)).alias("length"))
         .where(F.col("length") >= span)
     )
-    years = days.groupBy("station", "state", "year").agg(F.count(F.lit(1)).alias("tavg_days"))
+    years = days.groupBy("station", "state", "year").agg(
+        F.count(F.lit(1)).alias("tavg_days"), F.max("date").alias("last_day"))
     with_warm = years.join(warm, ["station", "year"], "left")
     ends = (
         cold_runs.join(warm, ["station", "year"])
@@ -205,7 +207,9 @@ def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
     return (
         with_warm.join(ends, ["station", "year"], "left")
         .select("station", "state", "year", "warm_start", "cold_start",
-                F.coalesce(length, F.lit(0)).alias("growing_season_days"), "tavg_days")
+                F.when(F.col("warm_start").isNull(), 0)
+                .when(F.col("cold_start").isNotNull() | (F.month("last_day") == 12), length)
+                .alias("growing_season_days"), "tavg_days")
     )
 
 
@@ -214,18 +218,25 @@ def frost_free_period(obs: DataFrame, threshold: int = FROST_TMIN, split_month:
     and the first autumn day (from ``split_month``) with a minimum below
     ``threshold``, and the frost-free days between them.  Only years with a
     frost appear.  A year without a spring frost counts from 1 January, one
-    without an autumn frost runs to 31 December.  One plain aggregation."""
-    frosts = obs.where((F.col("observation") == "TMIN") & (F.col("value") < threshold))
-    spring = F.month("date") < split_month
+    without an autumn frost runs to 31 December.  The length is NULL if no
+    minimum was reported in one of the halves; ``spring_days`` and
+    ``autumn_days`` count the days with one.  One plain aggregation."""
+    minima = obs.where((F.col("observation") == "TMIN") & F.col("value").isNotNull())
+    days = minima.groupBy("station", "state", "date").agg(F.min("value").alias("value"))
+    spring, frost = F.month("date") < split_month, F.col("value") < threshold
     seasons = (
-        frosts.groupBy("station", "state", F.year("date").alias("year"))
-        .agg(F.max(F.when(spring, F.col("date"))).alias("last_spring_frost"),
-             F.min(F.when(~spring, F.col("date"))).alias("first_autumn_frost"))
+        days.groupBy("station", "state", F.year("date").alias("year"))
+        .agg(F.max(F.when(spring & frost, F.col("date"))).alias("last_spring_frost"),
+             F.min(F.when(~spring & frost, F.col("date"))).alias("first_autumn_frost"),
+             F.count(F.when(spring, 1)).alias("spring_days"), F.count(F.when(~spring, 1)).alias("autumn_days"))
+        .where(F.coalesce("last_spring_frost", "first_autumn_frost").isNotNull())
     )
     start = F.coalesce(F.date_add("last_spring_frost", 1), F.make_date("year", F.lit(1), F.lit(1)))
     end = F.coalesce(F.date_sub("first_autumn_frost", 1), F.make_date("year", F.lit(12), F.lit(31)))
     return seasons.select("station", "state", "year", "last_spring_frost", "first_autumn_frost",
-                          (F.datediff(end, start) + 1).alias("frost_free_days"))
+                          F.when((F.col("spring_days") > 0) & (F.col("autumn_days") > 0),
+                                 F.datediff(end, start) + 1).alias("frost_free_days"),
+                          "spring_days", "autumn_days")
 
 
 # Degree-day base of 18 C and the wet-day threshold of 1 mm, in stored tenths.

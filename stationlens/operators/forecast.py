@@ -72,16 +72,21 @@ def build_pipeline(seed: int = 42, max_iter: int = 20, max_depth: int = 5,
     return Pipeline(stages=[assembler, gbt])
 
 
+def _with_elevation(pairs: DataFrame) -> DataFrame:
+    """A station of unknown elevation counts as one at sea level."""
+    return pairs.withColumn("elevation", F.coalesce("elevation", F.lit(0.0)))
+
+
 def train_forecaster(train: DataFrame, seed: int = 42) -> PipelineModel:
     """Fits the pipeline on training pairs (label ``value``); pairs missing a
     feature or the label are left out of the fit."""
-    complete = train.dropna(subset=[*FEATURES, "value"])
+    complete = _with_elevation(train).dropna(subset=[*FEATURES, "value"])
     return build_pipeline(seed).fit(complete.withColumn("value", F.col("value").cast("double")))
 
 
 def evaluate_forecaster(model: PipelineModel, validation: DataFrame) -> DataFrame:
     """``r2`` and ``rmse`` of predictions on held-out pairs, in one pass."""
-    scored = model.transform(validation.withColumn("value", F.col("value").cast("double")))
+    scored = model.transform(_with_elevation(validation).withColumn("value", F.col("value").cast("double")))
     err = F.col("value") - F.col("prediction")
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
@@ -105,12 +110,13 @@ def next_day_rows(obs: DataFrame, element: str = "TMAX") -> DataFrame:
     ``element``, with the features a forecast needs.
 
     The latest reading per station is found with ``max_by`` over a struct, a
-    partial-combining aggregate; when the latest day repeats, any one of its
-    values serves as yesterday's value.
+    partial-combining aggregate; when the latest day repeats, its highest
+    value serves as yesterday's value.
     """
     rows = obs.where((F.col("observation") == element) & F.col("value").isNotNull())
     latest = rows.groupBy("station").agg(
-        F.max_by(F.struct("value", "latitude", "longitude", "elevation"), "date").alias("_r"),
+        F.max_by(F.struct("value", "latitude", "longitude", "elevation"),
+                 F.struct("date", "value")).alias("_r"),
         F.max("date").alias("_date"),
     )
     return latest.select(
@@ -127,5 +133,5 @@ def next_day_rows(obs: DataFrame, element: str = "TMAX") -> DataFrame:
 
 def forecast_next_day(obs: DataFrame, model: PipelineModel, element: str = "TMAX") -> DataFrame:
     """One prediction per station for the day after its latest reading."""
-    scored = model.transform(next_day_rows(obs, element))
+    scored = model.transform(_with_elevation(next_day_rows(obs, element)))
     return scored.select("station", "observation", "date", F.col("prediction").cast("double"))

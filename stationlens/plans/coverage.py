@@ -200,9 +200,11 @@ ends AS (
   JOIN warm w ON c.station = w.station AND c.year = w.year
   WHERE c.length >= 6 AND c.start > w.warm_start GROUP BY c.station, c.year
 ),
-years AS (SELECT station, state, year, count(*) AS tavg_days FROM days GROUP BY station, state, year)
+years AS (SELECT station, state, year, count(*) AS tavg_days, max(date) AS last_day FROM days GROUP BY station, state, year)
 SELECT y.station, y.state, y.year, w.warm_start, e.cold_start,
-       CAST(coalesce(coalesce(e.cold_start, make_date(y.year + 1, 1, 1)) - w.warm_start, 0) AS INTEGER)
+       CAST(CASE WHEN w.warm_start IS NULL THEN 0
+                 WHEN e.cold_start IS NOT NULL OR month(y.last_day) = 12
+                 THEN coalesce(e.cold_start, make_date(y.year + 1, 1, 1)) - w.warm_start END AS INTEGER)
          AS growing_season_days,
        y.tavg_days
 FROM years y LEFT JOIN warm w ON y.station = w.station AND y.year = w.year
@@ -217,14 +219,22 @@ def frost_free_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 FROST_FREE_PERIOD_SQL = with_curated("""
-SELECT station, state, CAST(year(date) AS INTEGER) AS year,
-       max(date) FILTER (WHERE month(date) < 7) AS last_spring_frost,
-       min(date) FILTER (WHERE month(date) >= 7) AS first_autumn_frost,
-       CAST(coalesce(min(date) FILTER (WHERE month(date) >= 7) - 1, make_date(CAST(year(date) AS INTEGER), 12, 31))
-            - coalesce(max(date) FILTER (WHERE month(date) < 7) + 1, make_date(CAST(year(date) AS INTEGER), 1, 1))
-            + 1 AS INTEGER) AS frost_free_days
-FROM curated WHERE observation = 'TMIN' AND value < 0
-GROUP BY station, state, year(date)""")
+, minima AS (
+  SELECT station, state, date, CAST(year(date) AS INTEGER) AS year, min(value) AS low
+  FROM curated WHERE observation = 'TMIN' AND value IS NOT NULL GROUP BY station, state, date
+),
+halves AS (
+  SELECT station, state, year, max(date) FILTER (WHERE month(date) < 7 AND low < 0) AS spring,
+         min(date) FILTER (WHERE month(date) >= 7 AND low < 0) AS autumn,
+         count(*) FILTER (WHERE month(date) < 7) AS spring_days,
+         count(*) FILTER (WHERE month(date) >= 7) AS autumn_days
+  FROM minima GROUP BY station, state, year
+)
+SELECT station, state, year, spring AS last_spring_frost, autumn AS first_autumn_frost,
+       CASE WHEN spring_days > 0 AND autumn_days > 0 THEN
+         CAST(coalesce(autumn - 1, make_date(year, 12, 31)) - coalesce(spring + 1, make_date(year, 1, 1)) + 1
+              AS INTEGER) END AS frost_free_days, spring_days, autumn_days
+FROM halves WHERE spring IS NOT NULL OR autumn IS NOT NULL""")
 
 
 def heating_degree_days(spark: SparkSession, root: str) -> DataFrame:

@@ -3,11 +3,12 @@ version of the raw inputs and shared by every analytic query.
 
 This is the archive's batch architecture: curation runs once, writing
 Parquet partitioned by element, and the analyses read that table (pruning
-to the elements they need) instead of re-parsing raw text.  A store folder is
-named by a digest of its inputs' paths, sizes and modification times, so a
-new delivery gets a new folder and a stale one is never read.  Folders are
-written under a temporary name, renamed into place and only then marked
-complete, so a reader sees a complete store or none.
+to the elements they need) instead of re-parsing raw text.  A store is named
+by a digest of the path, size and modification time of every input file, so a
+new delivery gets a new store and a stale one is never read.  Each build
+writes a folder of its own and then commits it with one small pointer file.
+A build that stops before that leaves nothing that others would read, and the
+next query builds anew.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlens.schemas import CURATED
-from stationlens.session import checkpoint_root, path_exists
+from stationlens.session import checkpoint_root
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -26,59 +28,71 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of files and not a single file."""
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def input_digest(spark: SparkSession, paths, extra: str = "") -> str:
-    """Digest of input tables from file-system metadata: per path its total
-    bytes, file count and modification time.  A constant number of metadata
-    calls per path, however many files a table holds."""
+    """Digest of the path, size and modification time of every file of the
+    input tables.  Folders are listed by Spark; their own times don't count,
+    since some object stores have none."""
     parts = [extra]
     for path in paths:
         fs, p = _fs(spark, path)
-        summary = fs.getContentSummary(p)
         status = fs.getFileStatus(p)
-        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|"
-                     f"{status.getModificationTime()}")
+        if status.isDirectory():
+            files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+                     .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+            parts.append(f"{path}|{tuple(files.agg(F.count('*'), F.sum('h'), F.max('h')).first())}")
+        else:
+            parts.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:32]
 
 
-def publish(spark: SparkSession, staging: str, final: str) -> bool:
-    """Renames a finished staging folder into place; False when another
-    writer published first."""
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, final)
-    # Renaming onto an existing folder would move the staging folder inside
-    # it, so a folder already in place means another writer won.
-    if fs.exists(dst):
-        return False
-    parent = dst.getParent()
-    if not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(src, dst))
+def _committed(spark: SparkSession, folder: str) -> str | None:
+    """The build that the pointer file of a store names."""
+    fs, pointer = _fs(spark, f"{folder}/CURRENT")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        name = bytes(stream.readNBytes(64)).decode()
+    finally:
+        stream.close()
+    return f"{folder}/{name}" if name else None
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    fs, marker = _fs(spark, f"{folder}/_COMPLETE")
-    fs.create(marker, True).close()
+def _commit(spark: SparkSession, folder: str, name: str) -> None:
+    """Points the store to a finished build, in one rename."""
+    fs, draft = _fs(spark, f"{folder}/{name}.pointer")
+    stream = fs.create(draft, True)
+    stream.write(bytearray(name.encode()))
+    stream.close()
+    _, pointer = _fs(spark, f"{folder}/CURRENT")
+    if fs.exists(pointer) or not fs.rename(draft, pointer):
+        fs.delete(draft, False)
 
 
 def curated_store(spark: SparkSession, inputs, build, tag: str) -> tuple[str, str]:
     """Paths of the store's ``observations`` and ``stations`` for the input
     table paths ``inputs``, building them with ``build(stations_path, observations_path)``
-    when absent.
-
-    The completion marker is written after the rename, so on stores where a
-    folder rename is a copy the marker still means "complete".  A writer that
-    loses a publishing race keeps reading its own complete staging copy.
+    when absent.  Of two builds at once, the first to commit is kept and the
+    other removes its own copy.
     """
-    digest = input_digest(spark, inputs, tag)
-    folder = f"{checkpoint_root(spark)}/stationlens/store/{digest}"
-    if not path_exists(spark, f"{folder}/_COMPLETE"):
-        staging = f"{folder}.staging-{uuid.uuid4().hex}"
-        build(f"{staging}/stations", f"{staging}/observations")
-        if publish(spark, staging, folder):
-            mark_complete(spark, folder)
-        else:
-            folder = staging
-    return f"{folder}/observations", f"{folder}/stations"
+    folder = f"{checkpoint_root(spark)}/stationlens/store/{input_digest(spark, inputs, tag)}"
+    current = _committed(spark, folder)
+    if current is None:
+        name = uuid.uuid4().hex
+        own = f"{folder}/{name}"
+        build(f"{own}/stations", f"{own}/observations")
+        _commit(spark, folder, name)
+        current = _committed(spark, folder) or own
+        if current != own:
+            fs, path = _fs(spark, own)
+            fs.delete(path, True)
+    return f"{current}/observations", f"{current}/stations"
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:

@@ -74,12 +74,23 @@ def write_csv(df: DataFrame, path: str, by=(), single_file: bool = False,
     return path
 
 
+# Stands for a quoted empty field while it is read; no text holds it.
+_EMPTY = "\u0001"
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Reads CSV written by :func:`write_csv` back with a schema; partition
-    columns are recovered from the folder names as text and cast."""
+    columns are recovered from the folder names as text and cast.  A quoted
+    empty field is empty text, a bare one is NULL."""
     data_fields = [f for f in schema.fields]
-    df = spark.read.option("header", header).option("basePath", path).csv(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in data_fields])
+    df = (spark.read.option("header", header).option("basePath", path)
+          .option("emptyValue", _EMPTY).csv(path))
+
+    def typed(f):
+        text = F.col(f.name)
+        return F.when(text.cast("string") == _EMPTY, "").otherwise(text).cast(f.dataType).alias(f.name)
+
+    return df.select(*[typed(f) for f in data_fields])
 
 
 def resplit_csv(raw: DataFrame, path: str, max_records: int = 1_000_000,

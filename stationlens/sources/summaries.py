@@ -18,15 +18,20 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def read_daily_summaries(spark: SparkSession, paths) -> DataFrame:
-    """Reads summary CSV files with their headers, all columns as text.
+    """Reads summary CSV files with their headers, all columns as text and
+    named in lower case.
 
-    Files with differing headers (stations report different elements) are
-    read apart and unioned by name, missing columns as NULL.
+    Stations report different elements, so headers differ.  The files of one
+    header make one scan; the scans are joined by name, missing columns as NULL.
     """
     if isinstance(paths, str):
         paths = [paths]
-    frames = [spark.read.option("header", True).option("inferSchema", False).csv(p)
-              for p in paths]
+    headers = (spark.read.text(paths).withColumn("file", F.input_file_name()).where(F.upper("value").rlike(r'^[\x{FEFF}]?"?STATION"?,'))
+               .groupBy(F.lower("value").alias("header"))
+               .agg(F.sort_array(F.collect_set("file")).alias("files"))
+               .orderBy("header").collect())
+    frames = [scan.toDF(*(c.lower() for c in scan.columns)) for h in headers
+              for scan in [spark.read.option("header", True).option("inferSchema", False).csv(h["files"])]]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 

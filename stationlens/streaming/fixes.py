@@ -65,17 +65,35 @@ def current_table(spark: SparkSession, base: str, log: str) -> DataFrame:
     """The stored table as of the last merged batch: the base with each
     logged key replaced by its latest delivery."""
     stored = read_curated(spark, base)
-    if not path_exists(spark, log):  # no batch merged yet
+    winners = latest_logged(spark, log)
+    if winners is None:
         return stored
-    logged = spark.read.parquet(log).drop("batch_id")
-    winners = latest_fixes(logged).drop("delivered_at")
     return upsert_keyed(stored, winners.select(*CURATED_COLUMNS), KEY)
 
 
-def compact(spark: SparkSession, base: str, log: str, out: str) -> str:
+def latest_logged(spark: SparkSession, log: str) -> DataFrame | None:
+    """Each corrected key's latest delivery among the finished batches, or
+    None before the first; a batch that is still being written doesn't count."""
+    if not path_exists(spark, log):
+        return None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = [s.getPath().toString() for s in fs.listStatus(folder) if s.isDirectory()]
+    finished = [b for b in batches if path_exists(spark, f"{b}/_SUCCESS")]
+    return latest_fixes(spark.read.parquet(*finished)) if finished else None
+
+
+def compact(spark: SparkSession, base: str, log: str, out: str, new_log: str) -> str:
     """Writes the current table as a new base at ``out`` (partitioned by
-    observation); the old base and log stay untouched."""
+    observation); the old base and log stay untouched.
+
+    ``new_log`` starts with the latest delivery of each corrected key, so an
+    older correction that arrives later still loses against it.
+    """
     write_partitioned(current_table(spark, base, log), out, by=("observation",))
+    winners = latest_logged(spark, log)
+    if winners is not None:
+        winners.write.mode("overwrite").parquet(f"{new_log}/batch_id=compacted")
     return out
 
 

@@ -65,7 +65,7 @@ def test_compaction_equals_the_current_table(spark, small_root, tmp_path):
     lines = load(spark, small_root, "station_lines")
     batch = select_readings(load(spark, small_root, "reading_fixes"), keep=("delivered_at",))
     merge_fix_batch(batch, 0, parse_stations_fixed(lines)[0], lines, log)
-    compact(spark, base, log, out)
+    compact(spark, base, log, out, f"{log}-next")
     expected = I.apply_fixes(derive_curated(spark, small_root), I.accepted_fixes(spark, small_root))
     assert as_bag(current_table(spark, out, str(tmp_path / "no-log")).collect()) == \
         as_bag(expected.collect())

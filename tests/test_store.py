@@ -26,7 +26,7 @@ def test_new_delivery_gets_a_new_store(spark, small_root, tmp_path):
     root = tmp_path / "archive"
     root.mkdir()
     for name in ("readings", "station_lines"):
-        shutil.copy(f"{small_root}/{name}.parquet", root / f"{name}.parquet")
+        shutil.copyfile(f"{small_root}/{name}.parquet", root / f"{name}.parquet")
     before = A.count_by_element(spark, str(root)).collect()
     table = pq.read_table(root / "readings.parquet")
     # One more made-up reading for a station of the file, on a new day.
