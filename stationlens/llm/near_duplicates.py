@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.llm.graph import components
-from stationlens.llm.storage import stored
+from stationlens.llm.storage import small, stored
 from stationlens.llm.words import (FOLDED_CODES, bytes_of, mix, runs, window_hashes, window_starts, word_hashes,
                                    word_spans)
 
@@ -317,7 +317,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.col("node").alias("doc_id"), F.col("component").alias("group"), "parts", F.explode(
             F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("parts") - 1))
             .otherwise(F.array(F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")))).alias("part"))
-    members = stored(texts.join(placed, "doc_id"), "near-members")
+    # Only the texts of these documents move.
+    members = stored(texts.join(small(stored(placed, "near-places")), "doc_id"), "near-members")
     place = F.pmod(F.xxhash64("group", "part"), F.lit(partitions * 4))
     inside = stored(members.select("doc_id", "text", "group", "part", place.alias("place"))
                     .groupBy("place").applyInArrow(_confirm(width, percent), "a long, b long"), "near-links")
