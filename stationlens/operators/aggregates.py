@@ -197,9 +197,10 @@ def snow_depth_ranking(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct station, name and snow depth from raw readings (no quality or
     date test), deepest first."""
     snow = raw.where((F.col("observation") == "SNWD") & F.col("value").isNotNull()).select("station", "value")
+    # Repeats go first: a station has few distinct depths however many days.
     return (
-        snow.join(stations.select("station", "station_name"), "station")
-        .select("station", "station_name", "value").distinct()
+        snow.distinct().join(stations.select("station", "station_name").distinct(), "station")
+        .select("station", "station_name", "value")
         .orderBy(F.desc("value"), "station")
     )
 

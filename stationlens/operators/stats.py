@@ -39,15 +39,15 @@ def thunder_days(obs: DataFrame, marker: str = "WT03", measures=("WSFG", "PRCP",
     the day has a marker row and 0 otherwise, and the day's mean of each
     measure.  Only days with a row of some measure count."""
     reporters = obs.where(F.col("observation") == marker).select("station").distinct()
-    rows = obs.join(reporters, "station", "left_semi").where(
-        F.col("observation").isin([marker, *measures]))
     o = F.col("observation")
-    days = rows.groupBy(*DAY_KEYS, "state").agg(
+    # Readings are grouped by station and day before they meet the reporting
+    # stations, so a station's many readings never gather in one task.
+    days = obs.where(o.isin([marker, *measures])).groupBy(*DAY_KEYS, "state").agg(
         F.max(F.when(o == marker, F.lit(1)).otherwise(F.lit(0))).alias("thunder"),
         F.count(F.when(o.isin(list(measures)), F.lit(1))).alias("_measured"),
         *[F.avg(F.when(o == m, F.col("value"))).alias(m.lower()) for m in measures],
     )
-    return days.where(F.col("_measured") > 0).drop("_measured")
+    return days.where(F.col("_measured") > 0).drop("_measured").join(reporters, "station", "left_semi")
 
 
 def element_trend(obs: DataFrame, elements=TREND_ELEMENTS, by=("state",)) -> DataFrame:

@@ -28,6 +28,11 @@ def _in(values) -> str:
 
 # ---------------------------------------------------------------- counts
 
+def _since(spark: SparkSession, root: str, day: str) -> DataFrame:
+    """Curated observations from the stored decade of a day or month on."""
+    return curated_observations(spark, root, stored_years=(int(day[:4]), 9999))
+
+
 def count_by_element(spark: SparkSession, root: str) -> DataFrame:
     """Curated readings per element."""
     return agg.count_by_element(curated_observations(spark, root))
@@ -64,7 +69,7 @@ ORDER BY number_of_observations DESC, station, observation""")
 
 def daily_element_counts_2010(spark: SparkSession, root: str, year: int = 2010) -> DataFrame:
     """Benchmark query: curated rows per element and day of one year."""
-    return agg.daily_element_counts(curated_observations(spark, root), year)
+    return agg.daily_element_counts(curated_observations(spark, root, stored_years=(year, year)), year)
 
 
 DAILY_ELEMENT_COUNTS_2010_SQL = with_curated("""
@@ -159,7 +164,7 @@ GROUP BY observation, state ORDER BY observation, avg_value DESC""")
 
 def state_gust_stats_since_2000(spark: SparkSession, root: str, day: str = "2000-01-01") -> DataFrame:
     """Peak-gust statistics per state after a day, with the earliest date."""
-    return agg.state_stats_since(curated_observations(spark, root), "WSFG", day)
+    return agg.state_stats_since(_since(spark, root, day), "WSFG", day)
 
 
 STATE_GUST_STATS_SINCE_2000_SQL = with_curated("""
@@ -296,7 +301,7 @@ FROM combos GROUP BY state, strftime(date, '%Y%m')"""
 def state_monthly_rain_profile(spark: SparkSession, root: str, first_month: str = "201502") -> DataFrame:
     """Per province and month from February 2015: mean precipitation (tenths
     of mm) and temperatures (degrees C) over days with all four elements."""
-    return align.monthly_profile(curated_observations(spark, root), "PRCP", ["state"],
+    return align.monthly_profile(_since(spark, root, first_month), "PRCP", ["state"],
                                  first_month=first_month).select(
         "state", "year_month", "prcp", "tmax", "tmin", "tavg")
 
@@ -343,7 +348,7 @@ FROM combos"""
 def daily_wind_temperature_since_2015(spark: SparkSession, root: str, after: str = "2015-01-01") -> DataFrame:
     """Aligned daily gust and temperatures in degrees after a day, with the
     station's location."""
-    obs = filter_after(curated_observations(spark, root), after)
+    obs = filter_after(_since(spark, root, after), after)
     aligned = align.align_elements(obs, ["WSFG", *TEMPS],
                                    attributes=("latitude", "longitude", "elevation", "state"))
     return agg.daily_wind_temperature(aligned, truncate=False)
@@ -358,7 +363,7 @@ FROM combos WHERE date > DATE '2015-01-01'"""
 def snow_wind_rain(spark: SparkSession, root: str, after: str = "2015-01-01") -> DataFrame:
     """Distinct monthly snow-depth, gust, rain and temperature readings on
     days with snow on the ground and rain, after a day."""
-    obs = filter_after(curated_observations(spark, root), after)
+    obs = filter_after(_since(spark, root, after), after)
     aligned = align.align_elements(obs, ["SNWD", "WSFG", "PRCP", "TAVG"],
                                    attributes=("state", "elevation"))
     return agg.snow_wind_rain(aligned)
@@ -400,7 +405,7 @@ WHERE w.observation = 'WSFG'""")
 def rain_station_monthly(spark: SparkSession, root: str, first_month: str = "201502") -> DataFrame:
     """Monthly mean per station and element for rain, hail, freezing rain and
     temperatures from February 2015."""
-    return agg.station_monthly_means(curated_observations(spark, root), E.RAIN_MONTHLY,
+    return agg.station_monthly_means(_since(spark, root, first_month), E.RAIN_MONTHLY,
                                      first_month)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.operators.curate import curate
@@ -43,14 +44,17 @@ def _write_store(spark: SparkSession, root: str):
         write_dimension(parse_stations_fixed(lines)[0], stations_path)
         written = spark.read.parquet(stations_path)
         obs = curate(load(spark, root, "readings"), written, bound=written)
-        write_partitioned(obs, observations_path, by=("observation",), sort=("station", "date"))
+        decade = (F.year("date") - F.year("date") % 10).alias("decade")
+        write_partitioned(obs.select("*", decade), observations_path, by=("observation", "decade"),
+                          sort=("station", "date"))
     return build
 
 
 def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY,
                          elements=CURATED, first_year: int | None = 1900,
                          last_year: int | None = 2099, quality: str | None = "passed",
-                         keep=(), readings: str = "readings") -> DataFrame:
+                         keep=(), readings: str = "readings",
+                         stored_years: tuple[int, int] | None = None) -> DataFrame:
     """The curated observations of an archive folder: Canadian quality-passed
     readings of the curated elements dated 1900-2099, with station
     attributes, one row per distinct row.
@@ -59,6 +63,9 @@ def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_
     store (written once per input version, partitioned by element); set
     ``stationlens.store.enabled`` to ``false`` to derive them on every call.
     Other parameters always derive.
+
+    ``stored_years`` (first, last) leaves out the stored decades without any
+    of these years.  It saves reading; callers still filter by date.
     """
     standard = (country == DEFAULT_COUNTRY and tuple(elements or ()) == tuple(CURATED)
                 and first_year == 1900 and last_year == 2099 and quality == "passed"
@@ -68,22 +75,22 @@ def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_
         return derive_curated(spark, root, country, elements, first_year, last_year, quality,
                               keep, readings)
     obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                      "curated-v3")
-    return store.read_observations(spark, obs_path)
+                                      "curated-v4")
+    return store.read_observations(spark, obs_path, stored_years)
 
 
 def store_folder(spark: SparkSession, root: str) -> str:
     """The curated store folder of an archive (built if absent); artifacts
     derived from the same inputs, such as trained models, live beside it."""
     obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                      "curated-v3")
+                                      "curated-v4")
     return obs_path.rsplit("/", 1)[0]
 
 
 def curated_stations(spark: SparkSession, root: str) -> DataFrame:
     """The parsed station table of the curated store."""
     _, st_path = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                     "curated-v3")
+                                     "curated-v4")
     return spark.read.parquet(st_path)
 
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlens import elements as E
+from stationlens.functions.filters import filter_months
+from stationlens.operators import aggregates as agg
 from stationlens.operators import align, dashboards, marts, stats
 from stationlens.plans import analytics
 from stationlens.plans.ingest import PARSE_INVENTORY_SQL
@@ -80,8 +82,10 @@ FROM (SELECT state, {_ranking_select()} FROM profile GROUP BY state)"""
 def snow_screen(spark: SparkSession, root: str) -> DataFrame:
     """Snow depth beside temperature per location for January-February 2015
     in the ten provinces, ignoring places without snow data."""
-    return dashboards.snow_screen(analytics.snow_station_monthly(spark, root),
-                                  ("201501", "201502"), E.TEN_PROVINCES, 400)
+    first, last = "201501", "201502"
+    obs = filter_months(curated_observations(spark, root, stored_years=(2015, 2015)), first, last)
+    return dashboards.snow_screen(agg.station_monthly_means(obs, E.SNOW_MONTHLY), (first, last),
+                                  E.TEN_PROVINCES, 400)
 
 
 _SNOW_MONTHLY_CTE = analytics.SNOW_STATION_MONTHLY_SQL.replace(
@@ -102,10 +106,10 @@ GROUP BY station
 HAVING count(*) FILTER (WHERE observation = 'SNWD' AND avg_value < 400) > 0"""
 
 
-def snow_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+def snow_tradeoff(spark: SparkSession, root: str, states=E.TRADEOFF_PROVINCES) -> DataFrame:
     """Monthly mean snow depth, gust, precipitation and temperature per
-    province for six provinces."""
-    return dashboards.snow_tradeoff(analytics.snow_wind_rain(spark, root), E.TRADEOFF_PROVINCES)
+    province, for six provinces or those given."""
+    return dashboards.snow_tradeoff(analytics.snow_wind_rain(spark, root), states)
 
 
 SNOW_TRADEOFF_SQL = f"""
@@ -251,3 +255,72 @@ SELECT CAST(floor(latitude / 1.0) AS INTEGER) AS lat_band, strftime(date, '%Y%m'
 FROM curated WHERE observation IN {analytics._in(E.MART_ELEMENTS)}
 GROUP BY 1, 2""")
 
+
+def longitude_band_mart(spark: SparkSession, root: str, width: float = 5.0) -> DataFrame:
+    """One row per five-degree longitude band and month."""
+    return marts.band_mart(curated_observations(spark, root), "longitude", width,
+                           E.MART_ELEMENTS, "lon_band")
+
+
+LONGITUDE_BAND_MART_SQL = analytics.with_curated(f"""
+SELECT CAST(floor(longitude / 5.0) AS INTEGER) AS lon_band, strftime(date, '%Y%m') AS year_month,
+       {_mart_select()}
+FROM curated WHERE observation IN {analytics._in(E.MART_ELEMENTS)}
+GROUP BY 1, 2""")
+
+
+def elevation_band_mart(spark: SparkSession, root: str, width: float = 100.0) -> DataFrame:
+    """One row per band of 100 metres of elevation and month.  Stations of
+    unknown elevation (no value, or -999.9 in the station file) are left out."""
+    known = curated_observations(spark, root).where("elevation > -999")
+    return marts.band_mart(known, "elevation", width, E.MART_ELEMENTS, "elevation_band")
+
+
+ELEVATION_BAND_MART_SQL = analytics.with_curated(f"""
+SELECT CAST(floor(elevation / 100.0) AS INTEGER) AS elevation_band, strftime(date, '%Y%m') AS year_month,
+       {_mart_select()}
+FROM curated WHERE observation IN {analytics._in(E.MART_ELEMENTS)} AND elevation > -999
+GROUP BY 1, 2""")
+
+
+def wind_location_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, minimum, maximum and median of the monthly peak gusts per
+    station, with its place: the points of a wind map."""
+    gusts = curated_observations(spark, root).where("observation = 'WSFG'")
+    return dashboards.location_stats(agg.station_monthly_means(gusts, ("WSFG",)))
+
+
+WIND_LOCATION_STATS_SQL = analytics.with_curated("""
+SELECT station, latitude, longitude, state, observation, avg(avg_value) AS mean_value,
+       min(avg_value) AS min_value, max(avg_value) AS max_value,
+       quantile_cont(avg_value, 0.5) AS median_value
+FROM (SELECT station, latitude, longitude, state, observation, avg(value) AS avg_value FROM curated
+      WHERE observation = 'WSFG'
+      GROUP BY station, latitude, longitude, elevation, station_name, state, observation, strftime(date, '%Y%m'))
+WHERE avg_value IS NOT NULL GROUP BY ALL""")
+
+
+def settlement_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Provinces ranked by how fit their climate is for settling: warmth,
+    little snow, weak gusts and little precipitation, in this order of weight."""
+    return dashboards.settlement_ranking(curated_observations(spark, root))
+
+
+SETTLEMENT_RANKING_SQL = analytics.with_curated("""
+, means AS (
+  SELECT state, avg(value) FILTER (WHERE observation = 'TAVG') AS tavg,
+         avg(value) FILTER (WHERE observation = 'SNWD') AS snwd,
+         avg(value) FILTER (WHERE observation = 'WSFG') AS wsfg,
+         avg(value) FILTER (WHERE observation = 'PRCP') AS prcp
+  FROM curated WHERE state IS NOT NULL GROUP BY state
+),
+scored AS (
+  SELECT *, 0.4 * (tavg - min(tavg) OVER ()) / nullif(max(tavg) OVER () - min(tavg) OVER (), 0)
+          + 0.25 * (max(snwd) OVER () - snwd) / nullif(max(snwd) OVER () - min(snwd) OVER (), 0)
+          + 0.2 * (max(wsfg) OVER () - wsfg) / nullif(max(wsfg) OVER () - min(wsfg) OVER (), 0)
+          + 0.15 * (max(prcp) OVER () - prcp) / nullif(max(prcp) OVER () - min(prcp) OVER (), 0) AS score
+  FROM means
+)
+SELECT state, CAST(rank() OVER (ORDER BY round(score, 9) DESC NULLS LAST) AS INTEGER) AS settlement_rank, score,
+       tavg, snwd, wsfg, prcp
+FROM scored WHERE coalesce(tavg, snwd, wsfg, prcp) IS NOT NULL""")

@@ -18,8 +18,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from stationlens.schemas import CURATED
+from stationlens.schemas import CURATED, with_field
 from stationlens.session import checkpoint_root
 
 def _fs(spark: SparkSession, path: str):
@@ -95,5 +96,9 @@ def curated_store(spark: SparkSession, inputs, build, tag: str) -> tuple[str, st
     return f"{current}/observations", f"{current}/stations"
 
 
-def read_observations(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CURATED).parquet(path).select(*CURATED.fieldNames())
+def read_observations(spark: SparkSession, path: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """The stored observations; with ``years`` only the decades that hold them."""
+    rows = spark.read.schema(with_field(CURATED, "decade", IntegerType())).parquet(path)
+    if years:
+        rows = rows.where(F.col("decade").between(years[0] - years[0] % 10, years[1]))
+    return rows.select(*CURATED.fieldNames())

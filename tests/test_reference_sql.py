@@ -52,6 +52,10 @@ CASES = [
     (D.station_month_mart, D.STATION_MONTH_MART_SQL),
     (D.state_month_mart, D.STATE_MONTH_MART_SQL),
     (D.latitude_band_mart, D.LATITUDE_BAND_MART_SQL),
+    (D.longitude_band_mart, D.LONGITUDE_BAND_MART_SQL),
+    (D.elevation_band_mart, D.ELEVATION_BAND_MART_SQL),
+    (D.wind_location_stats, D.WIND_LOCATION_STATS_SQL),
+    (D.settlement_ranking, D.SETTLEMENT_RANKING_SQL),
     (I.typed_readings, I.TYPED_READINGS_SQL),
     (I.parse_stations_fixed, I.PARSE_STATIONS_FIXED_SQL),
     (I.parse_stations_delimited, I.PARSE_STATIONS_DELIMITED_SQL),

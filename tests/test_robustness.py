@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationlens.operators.coverage import frost_free_period, growing_season
 from stationlens.operators.forecast import next_day_rows
-from stationlens.plans import ingest, store, streams
+from stationlens.plans import analytics, dashboards, ingest, store, streams
 from stationlens.plans.archive import curated_observations, derive_curated
 from stationlens.schemas import CURATED_COLUMNS
 from stationlens.sinks.writers import read_csv_typed, write_csv, write_partitioned
@@ -128,3 +128,25 @@ def test_summaries_with_upper_case_headers(spark, tmp_path):
     found = sorted((r.station, r.observation, r.value) for r in summaries_long(wide).collect())
     assert found == [(f"CA{k}", "SNOW" if k % 2 else "PRCP", k) for k in range(4)]
     assert wide._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_date_filters_skip_stored_decades(spark, small_root):
+    assert "decade" in _plan(analytics.daily_element_counts_2010(spark, small_root)).split("PartitionFilters")[1][:400]
+    screen = _plan(dashboards.snow_screen(spark, small_root))
+    assert "2015-01-01" in screen.split("PushedFilters")[1]
+
+
+def test_sorted_queries_keep_their_order(spark, medium_root):
+    orders = {
+        analytics.station_record_counts: ("-number_of_observations", "station", "observation"),
+        analytics.daily_element_counts_2010: ("date", "observation"),
+        analytics.snow_depth_ranking: ("-value", "station"),
+    }
+    for query, keys in orders.items():
+        rows = query(spark, medium_root).collect()
+        key = lambda r: [-r[k[1:]] if k[0] == "-" else r[k] for k in keys]
+        assert len(rows) > 10 and [key(r) for r in rows] == sorted(map(key, rows)), query
