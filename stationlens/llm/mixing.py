@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlens.llm.storage import small, stored
-from stationlens.llm.words import bytes_of, runs, word_spans
 
+WORD = r"[^\x20\x09-\x0D]+"
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: No source is taken more often than this.
@@ -29,20 +29,9 @@ SOURCE_BLOCKS = 4096
 MOST_SOURCES = 100_000
 
 
-def with_sizes(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``size``, the number of words of each text; 0 for null."""
-    kept = [c for c in docs.columns if c != "size"]
-
-    def count(batches):
-        for batch in batches:
-            data, bounds = bytes_of(batch.column(text))
-            size = np.zeros(batch.num_rows, np.int64)
-            for low, high in runs(bounds):
-                size[low:high] = np.diff(word_spans(data, bounds[low:high + 1])[2])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(size)], [*kept, "size"])
-
-    source = docs.select(*kept)
-    return source.mapInArrow(count, source.withColumn("size", F.lit(0).cast("long")).schema)
+def word_count(text: Column) -> Column:
+    """The number of words of a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def targets(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_COPIES) -> np.ndarray:
@@ -123,10 +112,10 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     # Null sources need a key that joins: no name is the plain letter n.
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("n"))
     order = F.xxhash64("doc_id", F.lit(seed))
-    sized = with_sizes(docs.select(*kept)).withColumns({"__key": key, "__order": order})
-    sizes = stored(with_sizes(docs.select("doc_id", "source", "text")).withColumns(
-        {"__key": key, "__order": order}).select(F.col("__key").alias("key"), "size", F.col("__order").alias("order"),
-                                F.xxhash64("doc_id").alias("doc")), "mix-sizes")
+    size = word_count(F.col("text")).alias("size")
+    sized = docs.select(*kept, size, key.alias("__key"), order.alias("__order"))
+    sizes = stored(docs.select(key.alias("key"), size, order.alias("order"), F.xxhash64("doc_id").alias("doc")),
+                   "mix-sizes")
     totals = sizes.groupBy("key").agg(F.sum("size").alias("words"), F.count("*").alias("n")).toArrow().to_pylist()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"{len(totals)} sources; a mix takes at most {MOST_SOURCES}")

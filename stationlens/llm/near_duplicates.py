@@ -35,8 +35,9 @@ LONGS = SKETCH_BITS // 64
 BRING_TOGETHER = 0.3
 SETTLED = 0.83
 
-#: Documents of a group that are compared in one place.
+#: Documents of a group that are compared in one place, and their shingles.
 GROUP_DOCUMENTS = 2000
+GROUP_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -312,7 +313,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # Large groups are cut into parts; each part also gets the group's first
     # document, which connects what is like it in all parts.
-    sizes = together.groupBy("component").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).cast("int").alias("parts"))
+    parts = F.greatest(F.count("*") / GROUP_DOCUMENTS, F.sum("n_shingles") / GROUP_SHINGLES)
+    sizes = (together.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+             .groupBy("component").agg(F.ceil(parts).cast("int").alias("parts")))
     placed = together.join(sizes, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("group"), "parts", F.explode(
             F.when(F.col("node") == F.col("component"), F.sequence(F.lit(0), F.col("parts") - 1))

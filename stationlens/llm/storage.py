@@ -27,13 +27,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+#: Rows that go to a Python worker at once.  Few, since texts can be long and
+#: both sides hold a batch in memory.
+BATCH_ROWS = 1000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read
     back.  Later steps start from the files, so an executor that is lost costs
     its own tasks and not the steps before them."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    given = spark.conf.get(_BATCH)
+    spark.conf.set(_BATCH, str(min(int(given), BATCH_ROWS)) if int(given) > 0 else BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH, given)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -40,9 +40,11 @@ def _expected(texts, width):
     return [(i, len(sets[i]), up[i], up[i] == i) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize(("width", "group"), [(2, 2000), (2, 15), (5, 2000)])
-def test_near_duplicates_equal_all_pairs(spark, monkeypatch, width, group):
+@pytest.mark.parametrize(("width", "group", "shingles"),
+                         [(2, 2000, 2_000_000), (2, 15, 2_000_000), (2, 2000, 900), (5, 2000, 2_000_000)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, width, group, shingles):
     monkeypatch.setattr(near_duplicates, "GROUP_DOCUMENTS", group)
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", shingles)
     texts = _texts()
     found = near_duplicates.near_duplicates(documents(spark, texts), width=width)
     assert sorted(map(tuple, found.collect())) == _expected(texts, width)
