@@ -228,19 +228,16 @@ def element_coverage(per_station: DataFrame, wanted=WIND_SCREEN) -> DataFrame:
     )
 
 
-def deduplicate(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Drops exact repeats (all columns, NULL equal to NULL).  Returns the
-    deduplicated rows and a one-row report ``table_name, rows_before,
-    rows_after`` computed in one aggregation pass."""
-    deduped = df.dropDuplicates()
-    # Count every distinct row's copies once, then sum: one pass, no collect.
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    report = copies.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_before"),
-        F.count(F.lit(1)).alias("rows_after"),
-    )
-    return deduped, report
+def deduplicate(df: DataFrame, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Writes ``df`` without exact repeats (all columns, NULL equal to NULL)
+    to ``path``.  Returns the written rows and a one-row report ``table_name,
+    rows_before, rows_after``, which counts rows and compares none."""
+    df.dropDuplicates().write.parquet(path)
+    deduped = df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = df.select(F.lit("before").alias("at")).unionByName(deduped.select(F.lit("after").alias("at")))
+    return deduped, rows.agg(F.lit(name).alias("table_name"),
+                             F.count_if(F.col("at") == "before").alias("rows_before"),
+                             F.count_if(F.col("at") == "after").alias("rows_after"))
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, StringType
+from pyspark.sql.types import StringType
 
 from stationlens import elements as E
 from stationlens.functions.columns import blank_to_null, compact_date
@@ -33,7 +33,6 @@ from stationlens.sinks.writers import (
 from stationlens.sources.codes import read_countries, read_states
 from stationlens.sources.dly import dly_rejects, read_dly_long, read_dly_wide
 from stationlens.sources.inventory import read_inventory
-from stationlens.sources.layout import spread
 from stationlens.sources.readings import FLAGS as FLAG_COLUMNS
 from stationlens.sources.stations import parse_stations_delimited as parse_delimited
 from stationlens.sources.stations import parse_stations_fixed as parse_fixed
@@ -130,21 +129,15 @@ def typed_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings with parsed dates and NULL for blank flags; rows with an
     unreadable date go to a quarantine table exactly as delivered.
 
-    One pass over the raw table: each row is written once, partitioned by
-    whether its date parsed, and both sides are read back from storage.
+    Only the few unreadable rows are written; typed rows come straight from
+    the raw table.
     """
-    folder = run_folder(spark, "typed_readings")
-    raw = spread(load(spark, root, "readings"))
-    (raw.withColumn("parsed_date", compact_date("date"))
-        .withColumn("date_ok", F.col("parsed_date").isNotNull())
-        .write.partitionBy("date_ok").parquet(f"{folder}/split"))
-    schema = with_field(with_field(RAW_READINGS, "parsed_date", DateType()), "date_ok", BooleanType())
-    stored = spark.read.schema(schema).parquet(f"{folder}/split")
-    quarantine = stored.where(~F.col("date_ok")).select(*RAW_READINGS.fieldNames())
-    quarantine.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    typed = stored.where(F.col("date_ok")).withColumn("date", F.col("parsed_date"))
-    return typed.select(*[blank_to_null(c).alias(c) if c in FLAG_COLUMNS else F.col(c)
-                          for c in RAW_READINGS.fieldNames()])
+    raw = load(spark, root, "readings")
+    parsed = compact_date("date")
+    raw.where(parsed.isNull()).write.parquet(f"{run_folder(spark, 'typed_readings')}/quarantine")
+    return raw.where(parsed.isNotNull()).select(
+        *[parsed.alias(c) if c == "date" else blank_to_null(c).alias(c) if c in FLAG_COLUMNS else F.col(c)
+          for c in RAW_READINGS.fieldNames()])
 
 
 def _blank_null(c: str) -> str:
@@ -268,10 +261,11 @@ SELECT station, date, element, value, mflag, qflag, sflag FROM dly_days WHERE da
 
 def ingest_dly(spark: SparkSession, root: str) -> DataFrame:
     """Month records to daily readings of all countries with flags and
-    station attributes; malformed lines are counted into a rejects table."""
+    station attributes; malformed lines go to a rejects table with their
+    counts."""
     lines = load(spark, root, "dly_lines")
     out = run_folder(spark, "ingest_dly")
-    dly_rejects(lines).write.mode("overwrite").parquet(f"{out}/rejects")
+    dly_rejects(lines).groupBy("line").count().write.parquet(f"{out}/rejects")
     days = read_dly_long(lines).withColumnRenamed("element", "observation")
     station_lines = load(spark, root, "station_lines")
     stations = parse_fixed(station_lines)[0]
@@ -410,9 +404,7 @@ def deduplicate_report(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "deduplicate_report")
     reports = []
     for name in ("readings", "station_lines"):
-        deduped, report = agg.deduplicate(load(spark, root, name), name)
-        deduped.write.mode("overwrite").parquet(f"{out}/{name}")
-        reports.append(report)
+        reports.append(agg.deduplicate(load(spark, root, name), f"{out}/{name}", name)[1])
     return reports[0].unionByName(reports[1])
 
 
