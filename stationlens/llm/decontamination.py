@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = stored(_windows(docs, "doc_id").join(small(asked), "window")
                   .select("doc_id", "item_id", "at", "item_at").distinct(), "leak-hits")
     likely = stored(hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n"))
-                    .join(F.broadcast(total), "item_id").where(F.col("n") >= LEAST_SHARE * F.col("total"))
+                    .join(small(total), "item_id").where(F.col("n") >= LEAST_SHARE * F.col("total"))
                     .select("doc_id", "item_id", "total"), "leak-candidates")
 
     # The words behind the placeholders, from the texts of these documents.

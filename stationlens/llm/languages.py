@@ -149,8 +149,9 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
     ``score`` is the share of the winner among all corrected votes.  A text
     that is null, empty or without a letter gets ``und`` and 0, and so does
     every text when nothing could be learned.  A text too short for an n-gram
-    gets the commonest language.  Ties go to the first language by name.  Whole texts are read; of the other columns only ``text`` is used,
-    and existing columns named like the new ones are replaced.
+    gets the commonest language.  Ties go to the first language by name.  Whole
+    texts are read; of the other columns only ``text`` is used, and existing
+    columns named like the new ones are replaced.
     """
     model = learn(labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
