@@ -157,17 +157,6 @@ GROWING_SPAN = 6
 GROWING_END_MONTH = 7
 
 
-def _first_span_start(days: DataFrame, span: int, name: str) -> DataFrame:
-    """First start of a run of at least ``span`` consecutive days per
-    station-year (gaps and islands: consecutive days share date - rank)."""
-    w = Window.partitionBy("station", "year").orderBy("date")
-    islands = days.withColumn("island", F.date_sub("date", F.row_number().over(w)))
-    runs = islands.groupBy("station", "year", "island").agg(
-        F.min("date").alias("start"), F.count(F.lit(1)).alias("length"))
-    return runs.where(F.col("length") >= span).groupBy("station", "year").agg(
-        F.min("start").alias(name))
-
-
 def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
                    span: int = GROWING_SPAN, end_month: int = GROWING_END_MONTH) -> DataFrame:
     """Growing-season length per station and year from daily mean
@@ -177,40 +166,37 @@ def growing_season(obs: DataFrame, threshold: int = GROWING_THRESHOLD,
     above ``threshold`` and ends before the first span below it that starts
     in ``end_month`` or later and after the start; without such a span it
     runs to the year's end, and is NULL if the records stop before December.
-    No warm span gives 0.  Windows are partitioned
-    by station and year, so none holds more than 366 days.
+    No warm span gives 0.
+
+    The year's days are numbered among the warm, the cold and the other ones,
+    so that consecutive days of a kind share date - number.  A window holds
+    one station's year, and its runs and the result reuse its partitioning.
     """
+    tg, year = F.col("tg"), ["station", "state", "year"]
+    kind = (F.when(tg > threshold, "warm")
+            .when((tg < threshold) & (F.month("date") >= end_month), "cold").otherwise("other"))
     days = (
         obs.where((F.col("observation") == "TAVG") & F.col("value").isNotNull())
         .groupBy("station", "state", "date").agg(F.avg("value").alias("tg"))
-        .withColumn("year", F.year("date"))
+        .select("station", "state", F.year("date").alias("year"), "date", kind.alias("kind"))
     )
-    warm = _first_span_start(days.where(F.col("tg") > threshold), span, "warm_start")
-    cold_days = days.where((F.col("tg") < threshold) & (F.month("date") >= end_month))
-    w = Window.partitionBy("station", "year").orderBy("date")
-    cold_runs = (
-        cold_days.withColumn("island", F.date_sub("date", F.row_number().over(w)))
-        .groupBy("station", "year", "island")
-        .agg(F.min("date").alias("start"), F.count(F.lit(1)).alias("length"))
-        .where(F.col("length") >= span)
-    )
-    years = days.groupBy("station", "state", "year").agg(
-        F.count(F.lit(1)).alias("tavg_days"), F.max("date").alias("last_day"))
-    with_warm = years.join(warm, ["station", "year"], "left")
-    ends = (
-        cold_runs.join(warm, ["station", "year"])
-        .where(F.col("start") > F.col("warm_start"))
-        .groupBy("station", "year").agg(F.min("start").alias("cold_start"))
+    number = F.row_number().over(Window.partitionBy(*year).orderBy("kind", "date"))
+    runs = (
+        days.withColumn("island", F.date_sub("date", number)).groupBy(*year, "kind", "island")
+        .agg(F.min("date").alias("start"), F.max("date").alias("end"), F.count(F.lit(1)).alias("length"))
     )
+    start_of = lambda k: F.when((F.col("kind") == k) & (F.col("length") >= span), F.col("start"))
+    years = runs.groupBy(*year).agg(
+        F.min(start_of("warm")).alias("warm_start"), F.collect_list(start_of("cold")).alias("cold_starts"),
+        F.sum("length").alias("tavg_days"), F.max("end").alias("last_day"),
+    ).withColumn("cold_start", F.array_min(F.filter("cold_starts", lambda d: d > F.col("warm_start"))))
     year_end = F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))
     length = F.datediff(F.coalesce("cold_start", year_end), "warm_start")
-    return (
-        with_warm.join(ends, ["station", "year"], "left")
-        .select("station", "state", "year", "warm_start", "cold_start",
-                F.when(F.col("warm_start").isNull(), 0)
-                .when(F.col("cold_start").isNotNull() | (F.month("last_day") == 12), length)
-                .alias("growing_season_days"), "tavg_days")
-    )
+    return years.select(
+        *year, "warm_start", "cold_start",
+        F.when(F.col("warm_start").isNull(), 0)
+        .when(F.col("cold_start").isNotNull() | (F.month("last_day") == 12), length)
+        .alias("growing_season_days"), "tavg_days")
 
 
 def frost_free_period(obs: DataFrame, threshold: int = FROST_TMIN, split_month: int = 7) -> DataFrame:

@@ -59,10 +59,9 @@ def run_curation(spark: SparkSession, readings: DataFrame, station_lines: DataFr
 
     Parses the station file (rejected lines are written apart and counted),
     curates the readings and writes ``stations/`` as one small Parquet file
-    and ``observations/`` partitioned by observation.  One ``mode`` governs
-    both outputs, so a rerun with ``overwrite`` replaces both.  The returned
-    ``duplicate_keys`` reports station-day-element keys held by more than one
-    row.
+    and ``observations/`` partitioned by observation.  ``duplicate_keys/``
+    reports station-day-element keys held by more than one row.  One ``mode``
+    governs all outputs, so a rerun with ``overwrite`` replaces them.
     """
     stations, rejects = parse_fixed(station_lines)
     stations_path, obs_path, rejects_path = f"{out}/stations", f"{out}/observations", f"{out}/rejects"
@@ -75,8 +74,9 @@ def run_curation(spark: SparkSession, readings: DataFrame, station_lines: DataFr
     obs = curate(readings, written_stations, country, elements, first_year, last_year,
                  bound=written_stations)
     write_partitioned(obs, obs_path, by=("observation",), mode=mode, sort=("station", "date"))
-    dups = agg.duplicate_keys(read_curated(spark, obs_path))
-    return Curation(obs_path, stations_path, rejects_path, rejected, dups)
+    duplicates_path = f"{out}/duplicate_keys"
+    agg.duplicate_keys(read_curated(spark, obs_path)).write.mode(mode).parquet(duplicates_path)
+    return Curation(obs_path, stations_path, rejects_path, rejected, spark.read.parquet(duplicates_path))
 
 
 def build_curated(spark: SparkSession, root: str) -> DataFrame:
