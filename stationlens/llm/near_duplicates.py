@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.llm.graph import components
-from stationlens.llm.storage import small, stored
+from stationlens.llm.storage import join_spread, small, stored
 from stationlens.llm.words import (FOLDED_CODES, bytes_of, mix, runs, window_hashes, window_starts, word_hashes,
                                    word_spans)
 
@@ -156,17 +156,21 @@ class _Sets:
 
 def _rest_of_bands(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Pairs to bring together among documents of a band that its least
-    document doesn't settle; no more of them than are needed to connect all."""
+    document doesn't settle; no more of them than are needed to connect all.
+
+    One of each pair is ``far`` from the least document.  Two that aren't far
+    are brought together with it already."""
     ids = table.column("doc_id").to_numpy()
-    band = table.column("band").to_numpy()
+    band, part = (table.column(c).to_numpy() for c in ("band", "part"))
+    far = table.column("far").to_numpy()
     sketch = np.column_stack([table.column(s).to_numpy() for s in _SKETCH]).view(np.uint64)
-    order = np.lexsort((ids, band))
-    ids, band, sketch = ids[order], band[order], sketch[order]
+    order = np.lexsort((ids, ~far, part, band))
+    ids, band, part, far, sketch = ids[order], band[order], part[order], far[order], sketch[order]
     distinct, number = np.unique(ids, return_inverse=True)
     joined, a, b = _Sets(len(distinct)), [], []
-    cuts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+    cuts = np.flatnonzero(np.append(True, (band[1:] != band[:-1]) | (part[1:] != part[:-1])))
     for low, high in zip(cuts, np.append(cuts[1:], len(band)), strict=True):
-        for i in range(low, high - 1):
+        for i in range(low, low + int(far[low:high].sum())):
             bits = np.bitwise_count(sketch[i + 1:high] ^ sketch[i]).sum(axis=1, dtype=np.int64)
             for j in np.flatnonzero(estimate(bits) >= BRING_TOGETHER) + i + 1:
                 if joined.join(int(number[i]), int(number[j])):
@@ -295,18 +299,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     distinct = signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
 
     bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    least = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(bands.join(least.drop("n"), "band").where("doc_id != least"), "near-bands")
+    least = stored(bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+                   .where("n > 1"), "near-least")
+    shared = stored(join_spread(bands, least.drop("n"), "band", least.select("band", "n"))
+                    .where("doc_id != least"), "near-bands")
     sketches = distinct.select("doc_id", *_SKETCH)
     pairs = stored(
-        shared.select("doc_id", "least").distinct().join(sketches, "doc_id")
-        .join(sketches.select(F.col("doc_id").alias("least"), *(F.col(s).alias("o" + s) for s in _SKETCH)), "least")
+        join_spread(shared.select("doc_id", "least").distinct().join(sketches, "doc_id"),
+                    sketches.select(F.col("doc_id").alias("least"), *(F.col(s).alias("o" + s) for s in _SKETCH)),
+                    "least", shared.groupBy("least").agg(F.count("*").alias("n")))
         .select("doc_id", "least", estimate(_bits("", "o")).alias("alike")), "near-pairs")
-    unsettled = (shared.join(pairs.where(F.col("alike") < SETTLED).select("doc_id", "least"), ["doc_id", "least"])
-                 .select("doc_id", "band"))
-    several = unsettled.groupBy("band").count().where("count > 1").select("band")
-    rest = (unsettled.join(several, "band", "left_semi").join(sketches, "doc_id")
-            .withColumn("place", F.pmod(F.xxhash64("band"), F.lit(partitions * 4)))
+    far = (F.col("alike") < BRING_TOGETHER).alias("far")
+    unsettled = (shared.join(pairs.where(F.col("alike") < SETTLED).select("doc_id", "least", far), ["doc_id", "least"])
+                 .select("doc_id", "band", "far"))
+    several = stored(unsettled.groupBy("band").agg(F.count("*").alias("n"), F.max("far").alias("any"))
+                     .where("any and n > 1").select("band", "n"), "near-unsettled")
+    # A large band is cut into parts, and its far documents go to each.
+    parts = F.ceil(F.col("n") / GROUP_DOCUMENTS).cast("int")
+    part = F.explode(F.when(F.col("far"), F.sequence(F.lit(0), parts - 1))
+                     .otherwise(F.array(F.pmod(F.xxhash64("doc_id"), parts).cast("int")))).alias("part")
+    rest = (join_spread(unsettled, several, "band", several).select("doc_id", "band", "far", part)
+            .join(sketches, "doc_id")
+            .withColumn("place", F.pmod(F.xxhash64("band", "part"), F.lit(partitions * 4)))
             .groupBy("place").applyInArrow(_rest_of_bands, "a long, b long"))
     together = components(pairs.where(F.col("alike") >= BRING_TOGETHER)
                           .select(F.col("doc_id").alias("a"), F.col("least").alias("b")).unionByName(rest))

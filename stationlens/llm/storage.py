@@ -56,3 +56,25 @@ def small(df: DataFrame) -> DataFrame:
     """Marks a stored table for broadcast if its rows are few.  A larger one
     stays as it is, and a join with it shuffles both sides."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+#: A join is spread so that no task gets much more than this part of the rows.
+JOIN_PARTS = 1000
+
+
+def join_spread(many: DataFrame, one: DataFrame, key: str, rows: DataFrame, by: str = "doc_id") -> DataFrame:
+    """Joins ``many`` with the single row of each ``key`` in ``one``, and
+    doesn't gather the rows of a frequent key in one task.
+
+    ``rows`` has ``key, n``: about how many rows of ``many`` each key has.
+    Frequent keys are dealt over several parts by a hash of ``by``; their row
+    of ``one`` goes to each part.  There are fewer than ``JOIN_PARTS`` such
+    keys, since each has more than that part of all rows.
+    """
+    share = max(1.0, (rows.agg(F.sum("n")).first()[0] or 0) / JOIN_PARTS)
+    frequent = F.broadcast(rows.where(F.col("n") > share)
+                           .select(key, F.ceil(F.col("n") / share).cast("int").alias("__parts")))
+    parts = F.coalesce("__parts", F.lit(1))
+    dealt = many.join(frequent, key, "left").withColumn("__part", F.pmod(F.xxhash64(by), parts).cast("int"))
+    given = one.join(frequent, key, "left").withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.drop("__parts").join(given.drop("__parts"), [key, "__part"]).drop("__part")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from stationlens.llm import graph, near_duplicates, substrings
+from stationlens.llm.storage import join_spread
 from tests.llm.helpers import ODD_TEXTS, VOCABULARY, documents, made_up, words
 
 
@@ -50,6 +51,17 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, width, group, shing
     assert sorted(map(tuple, found.collect())) == _expected(texts, width)
 
 
+def test_spread_join_equals_plain_join(spark):
+    # One key holds two thirds of all rows; one key has no partner.
+    many = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, id % 50, 7) as k")
+    one = spark.range(49).selectExpr("id as k", "id * 2 as twice")
+    rows = many.groupBy("k").count().withColumnRenamed("count", "n")
+    found, plain = join_spread(many, one, "k", rows), many.join(one, "k")
+    assert found.columns == plain.columns
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, plain.collect()))
+    assert join_spread(many.where("false"), one, "k", rows.where("false")).count() == 0
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     rows = [(None, "a b c"), (None, "a b c"), (3, "a b c"), (3, "a b c"), (4, "a b c")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
