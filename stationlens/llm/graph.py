@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.llm.storage import stored
+from stationlens.llm.storage import join_spread, stored
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the node's least neighbour."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"), F.count("*").alias("n"))
+    return (join_spread(both.where("b > a"), least.select("a", "least"), "a", least.select("a", "n"), by="b")
+            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
