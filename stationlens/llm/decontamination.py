@@ -2,8 +2,8 @@
 
 Texts become templates: numbers, units and names turn into typed placeholders.
 Windows of template words are hash-joined with those of the benchmark.  Where
-they match, the words behind the placeholders are compared: a question with
-new values replaces each old value by the same new one wherever it occurs.
+they match, the words behind the placeholders tell exact copies from questions
+with new values.
 
 Only DataFrame functions are used.
 """
@@ -77,31 +77,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                   .select("doc_id", "item_id", "at", "item_at").distinct(), "leak-hits")
     likely = stored(hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n"))
                     .join(small(total), "item_id").where(F.col("n") >= LEAST_SHARE * F.col("total"))
-                    .select("doc_id", "item_id", "total"), "leak-candidates")
+                    .select("doc_id", "item_id", "n", "total"), "leak-candidates")
 
     # The words behind the placeholders, from the texts of these documents.
     chosen = stored(likely.select("doc_id").distinct(), "leak-documents")
     doc_words = docs.join(small(chosen), "doc_id").select("doc_id", words_of(F.col("text")).alias("doc_words"))
     item_words = items.select("item_id", words_of(F.col("text")).alias("item_words"),
                               F.split(template(F.col("text")), " ").alias("marks"))
-    slot = F.explode(F.sequence(F.lit(1), F.lit(WINDOW)))
     bare = lambda word: F.regexp_replace(word, r"[.,;:!?)\"']+$", "")
-    slots = (hits.join(likely, ["doc_id", "item_id"]).join(item_words, "item_id").join(doc_words, "doc_id")
-             .withColumn("k", slot)
-             .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", "total",
-                     F.get("marks", F.col("item_at") + F.col("k") - 1).rlike("[#~@]").alias("filled"),
-                     bare(F.get("item_words", F.col("item_at") + F.col("k") - 1)).alias("old"),
-                     bare(F.get("doc_words", F.col("at") + F.col("k") - 1)).alias("new")))
-    place = ["doc_id", "item_id", "shift"]
-    # Each old value has one new value, within a passage that lies alike in both.
-    values = (slots.where("filled").groupBy(*place, "old").agg(F.countDistinct("new").alias("n"),
-                                                               F.max(F.col("old") != F.col("new")).alias("changed"))
-              .groupBy(place).agg(F.max("n").alias("most"), F.max("changed").alias("changed")))
-    return (slots.select(*place, "item_at", "total").distinct().join(values, place, "left")
-            .where(F.coalesce("most", F.lit(1)) == 1)
-            .groupBy("doc_id", "item_id", "total")
-            .agg(F.countDistinct("item_at").alias("n"), (~F.max(F.coalesce("changed", F.lit(False)))).alias("exact"))
-            .where(F.col("n") >= LEAST_SHARE * F.col("total"))
+    same = F.forall(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: (
+        ~F.coalesce(F.get("marks", F.col("item_at") + k).rlike("[#~@]"), F.lit(False))
+        | bare(F.get("item_words", F.col("item_at") + k)).eqNullSafe(bare(F.get("doc_words", F.col("at") + k)))))
+    # Values only tell whether a copy is exact.  Equal values of a question can
+    # become different ones, so they needn't change alike.
+    return (hits.join(likely, ["doc_id", "item_id"]).join(item_words, "item_id").join(doc_words, "doc_id")
+            .groupBy("doc_id", "item_id", "item_at", "n", "total").agg(F.max(same).alias("same"))
+            .groupBy("doc_id", "item_id", "n", "total").agg(F.min("same").alias("exact"))
             .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("share"), "exact"))
 
 

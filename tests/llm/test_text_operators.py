@@ -84,17 +84,17 @@ def test_leaks_with_other_values(spark):
     item = ("A farmer named Old Tomas sells 12 apples for 3 euros each and then 12 pears for 5 euros each "
             "at the market; how much money does the farmer take home?")
     changed = item.replace("12", "40").replace("Tomas", "Henrik").replace("for 3", "for 9")
-    wrong = item.replace("12 apples", "40 apples")  # one value becomes two
-    texts = ["Before it. " + item + " After it.", "x " + changed, wrong, item[:60], made_up(1, 80), *ODD_TEXTS,
+    one = item.replace("12 apples", "40 apples")  # one value becomes two
+    texts = ["Before it. " + item + " After it.", "x " + changed, one, item[:60], made_up(1, 80), *ODD_TEXTS,
              "1 2 3 4 5 6 7 8 9 10"]
     benchmark = spark.createDataFrame([(1, item), (2, made_up(2, 30)), (3, "1 2 3 4 5 6"), (4, None), (5, ""), (None, item)],
                                       "item_id long, text string").withColumn("doc_id", F.lit("other"))
     docs = documents(spark, texts)
     found = sorted((r.doc_id, r.item_id, r.exact) for r in decontamination.find_leaks(docs, benchmark).collect())
-    assert found == [(0, 1, True), (1, 1, False)]
+    assert found == [(0, 1, True), (1, 1, False), (2, 1, False)]
     kept = decontamination.without_leaks(docs.unionByName(docs.select(F.lit(None).cast("long").alias("doc_id"), "text")),
                                          benchmark)
-    assert kept.count() == 2 * len(texts) - 2
+    assert kept.count() == 2 * len(texts) - 3
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
