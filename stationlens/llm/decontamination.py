@@ -27,6 +27,11 @@ UNITS = ("percent|%|km|cm|mm|m|mi|miles?|ft|feet|inch(?:es)?|kg|mg|g|lbs?|oz|l|m
 #: A capitalised word after a small letter, so not one that begins a sentence.
 NAME = r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'-]*"
 GAP = r"[\s]+"
+#: Punctuation at a word's start and end, but not the sign or point of a number.
+MARKS = r"[\p{P}`&&[^#@%]]"
+#: Letters and spaces are passed over first, since most characters are such.
+ENDS = (rf"(?![\p{{L}} ])(?:(?<= |^)(?![-.][\p{{N}}#]){MARKS}+?(?=[^\p{{P}} ]|[#@%]|[-.][\p{{N}}#])"
+        rf"|(?<=[^\p{{P}} ]|[#@%]){MARKS}+(?= |$))")
 
 
 def words_of(text: Column) -> Column:
@@ -41,15 +46,65 @@ def template(text: Column) -> Column:
     text = F.regexp_replace(text, NUMBER, "#")
     text = F.regexp_replace(text, rf"#( ?)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "#$1~")
     text = F.regexp_replace(text, NAME, "@")
-    return F.lower(F.regexp_replace(text, r"(?<=[\p{L}#~@])[.,;:!?)\"']+(?= |$)", ""))
+    return plain(text)
 
 
-def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key, at, window``: the hash of each window and its first word's place."""
-    words = texts.select(key, F.split(template(F.col("text")), " ").alias("words")).where(F.size("words") >= WINDOW)
-    window = F.transform(F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)),
-                         lambda at: F.xxhash64(F.slice("words", at, WINDOW)))
-    return words.select(key, F.posexplode(window).alias("at", "window"))
+def plain(text: Column) -> Column:
+    """The text in small letters, without punctuation at the ends of words."""
+    return F.lower(F.regexp_replace(text, ENDS, ""))
+
+
+def _split(texts: DataFrame, key: str) -> DataFrame:
+    """``key, marks, words``: the words of the template and of the text."""
+    return texts.select(key, F.split(template(F.col("text")), " ").alias("marks"), words_of(F.col("text")).alias("words"))
+
+
+def _places(words: Column | str, width: Column) -> Column:
+    """Where windows of ``width`` words begin, from 1."""
+    last = F.size(words) - width + 1
+    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``item_id, item_at, width, window`` of the benchmark: template windows
+    (width 0), or for items without any that tells enough, windows of the words
+    themselves, as long as the item if that is short."""
+    def telling(words, width, pattern):
+        return F.filter(_places(words, width), lambda at: F.size(
+            F.filter(F.slice(words, at, width), lambda w: w.rlike(pattern))) >= LEAST_WORDS)
+
+    width = F.least(F.lit(WINDOW), F.size("words"))
+    found = (_split(items, "item_id").withColumn("words", F.transform("words", plain))
+             .withColumn("places", telling("marks", F.lit(WINDOW), "[^#~@]"))
+             .withColumn("width", F.when(F.size("places") > 0, 0).otherwise(width))
+             .withColumn("places", F.when(F.col("width") == 0, F.col("places"))
+                         .otherwise(telling("words", width, r"\p{L}"))))
+    return (found.select("*", F.explode("places").alias("at"))
+            .select("item_id", (F.col("at") - 1).alias("item_at"), "width",
+                    F.when(F.col("width") == 0, F.xxhash64(F.slice("marks", F.col("at"), WINDOW)))
+                    .otherwise(F.xxhash64(F.slice("words", F.col("at"), F.col("width")))).alias("window")).distinct())
+
+
+def _doc_windows(docs: DataFrame, widths: list[int]) -> DataFrame:
+    """``doc_id, at, window``: the template windows of documents, and those of
+    ``widths`` words themselves.
+
+    What stands before a question can make its first word look like a name or
+    a unit, so a window that begins with one also counts with the word itself.
+    """
+    def windows(places, window):
+        return F.transform(places, lambda at: F.struct((at - 1).alias("at"), window(at).alias("window")))
+
+    places = _places("marks", F.lit(WINDOW))
+    first = F.filter(places, lambda at: F.get("marks", at - 1).isin("@", "~"))
+    found = [windows(places, lambda at: F.xxhash64(F.slice("marks", at, WINDOW))),
+             windows(first, lambda at: F.xxhash64(F.concat(F.array(plain(F.get("words", at - 1))),
+                                                           F.slice("marks", at + 1, WINDOW - 1))))]
+    split = _split(docs, "doc_id")
+    if widths:
+        split = split.withColumn("plain", F.transform("words", plain))
+    found += [windows(_places("plain", F.lit(n)), lambda at, n=n: F.xxhash64(F.slice("plain", at, n))) for n in widths]
+    return split.select("doc_id", F.explode(F.concat(*found)).alias("w")).select("doc_id", "w.at", "w.window")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -60,20 +115,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item's windows) and ``exact`` (false if numbers, units or names differ).
 
     Items with fewer than ``WINDOW`` words, or with hardly any words besides
-    placeholders, can't be told from chance and aren't reported.  Null and
-    empty texts match nothing, and so do rows with a null id.  Rows that share
-    an id count as one document.
+    placeholders, are only found with their own values.  Those with fewer than
+    ``LEAST_WORDS`` words that have a letter can't be told from chance and
+    aren't reported.  Null and empty texts match nothing, and so do rows with a
+    null id.  Rows that share an id count as one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    parts = items.select("item_id", F.split(template(F.col("text")), " ").alias("words"))
-    literal = F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~w.rlike("^[#~@]+$"))
-    asked = stored(_windows(items, "item_id").join(parts, "item_id").where(F.size(literal) >= LEAST_WORDS)
-                   .select("item_id", F.col("at").alias("item_at"), "window").distinct(), "leak-windows")
+    asked = stored(_item_windows(items), "leak-windows")
+    widths = sorted(r.width for r in asked.where("width > 0").select("width").distinct().collect())
     total = asked.groupBy("item_id").agg(F.countDistinct("item_at").alias("total"))
 
     # Most windows match nothing, so only few rows leave this join.
-    hits = stored(_windows(docs, "doc_id").join(small(asked), "window")
+    hits = stored(_doc_windows(docs, widths).join(small(asked), "window")
                   .select("doc_id", "item_id", "at", "item_at").distinct(), "leak-hits")
     likely = stored(hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n"))
                     .join(small(total), "item_id").where(F.col("n") >= LEAST_SHARE * F.col("total"))
@@ -82,12 +136,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # The words behind the placeholders, from the texts of these documents.
     chosen = stored(likely.select("doc_id").distinct(), "leak-documents")
     doc_words = docs.join(small(chosen), "doc_id").select("doc_id", words_of(F.col("text")).alias("doc_words"))
-    item_words = items.select("item_id", words_of(F.col("text")).alias("item_words"),
-                              F.split(template(F.col("text")), " ").alias("marks"))
-    bare = lambda word: F.regexp_replace(word, r"[.,;:!?)\"']+$", "")
+    item_words = _split(items, "item_id").withColumnRenamed("words", "item_words")
     same = F.forall(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: (
         ~F.coalesce(F.get("marks", F.col("item_at") + k).rlike("[#~@]"), F.lit(False))
-        | bare(F.get("item_words", F.col("item_at") + k)).eqNullSafe(bare(F.get("doc_words", F.col("at") + k)))))
+        | plain(F.get("item_words", F.col("item_at") + k)).eqNullSafe(plain(F.get("doc_words", F.col("at") + k)))))
     # Values only tell whether a copy is exact.  Equal values of a question can
     # become different ones, so they needn't change alike.
     return (hits.join(likely, ["doc_id", "item_id"]).join(item_words, "item_id").join(doc_words, "doc_id")

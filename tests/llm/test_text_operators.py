@@ -98,6 +98,19 @@ def test_leaks_with_other_values(spark):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_leaks_of_short_questions(spark):
+    items = ["What is the capital of France?", "Who wrote Hamlet?", "Is Tomas Henrik Olsen Danish?", "(Name) the largest ocean",
+             "Days of rain in Oslo", "Why?"]
+    # Invented documents that quote the questions.
+    texts = ['It asks: "What is the capital of France?"', "they asked What is the capital of France, and left",
+             "that Paris is the capital of France", "A quiz: 'Who wrote Hamlet?'", "Who wrote Faust?",
+             "then [Is Tomas Henrik Olsen Danish?]", "Is Anna Maria Berg Danish?", "please *name the largest ocean*.",
+             "What is the capital of Spain?", "Why? There were 5 days of rain in Oslo."]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.exact) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect())
+    assert found == [(0, 0, True), (1, 0, True), (3, 1, True), (5, 2, True), (7, 3, True), (8, 0, False), (9, 4, True)]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{x:"</p>"}}</style></head><body>
 <nav><ul><li><a href="/a">{menu}</a><li><a href="/b">more</a></ul></nav><script>var t="</p><p>no";</script>
 <div class="ad">{ad}</div><!-- <p>not this</p> --><article><h1>{title}</h1><p>{one} &amp; <b>bold</b><br>x
