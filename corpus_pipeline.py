@@ -15,10 +15,13 @@ from stationlens.llm.storage import read_table, stored
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language and fills in languages not given."""
+    """Drops documents without a letter and fills in languages not given.
+
+    They stay null if no document has one to learn from.
+    """
     found = languages.identify(docs, docs.select("doc_id", "text", "lang"))
-    return (found.where(F.col("lang_pred") != languages.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns))
+    known = F.when(F.col("lang_pred") != languages.UNDETERMINED, F.col("lang_pred"))
+    return found.where(languages.has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

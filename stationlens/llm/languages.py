@@ -156,7 +156,7 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
     model = learn(labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    source = docs.select(*kept, _has_letter(F.col(text)).alias("__letter"),
+    source = docs.select(*kept, has_letter(F.col(text)).alias("__letter"),
                          F.col(text).cast("binary").alias("__bytes"))
     schema = docs.select(*kept).withColumns({"lang_pred": F.lit("").cast("string"),
                                              "score": F.lit(0.0)}).schema
@@ -187,5 +187,6 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
     return source.mapInArrow(predict, schema)
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter; false for null."""
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

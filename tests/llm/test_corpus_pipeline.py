@@ -24,3 +24,10 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert kept[names[2]] == kept[names[3]] >= kept[names[4]]
     assert docs.where("text like '%@%'").count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 20
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(0, "some words", None), (1, "123", None), (2, None, None), (3, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, None), (3, None)]
