@@ -1,7 +1,8 @@
 """Mixing sources to target weights with a splitting tree.
 
 Documents lie in blocks within their source, by a hash.  A source's target is
-met by taking its blocks a whole number of times and part of them once more.
+met by taking its blocks a whole number of times and part of them once more;
+single documents of the other blocks fill what is left.
 A tree over the output shards then splits these block quotas in two at each
 node, drawn from the multivariate hypergeometric distribution, so that every
 shard gets an exact, random share of every source.  Each shard draws its own
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from stationlens.llm.storage import small, stored
 
@@ -73,22 +75,55 @@ def split(quotas: np.ndarray, shards: int, seed: int = 0) -> np.ndarray:
     return out
 
 
-def _fill(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """The documents of a source's last, partly taken block: in random order,
-    each that still fits, and one more if that comes nearer."""
+def _fill(table: pa.Table) -> pa.Table:
+    """The documents of a partly taken block: in random order, each that still fits."""
     sizes = table.column("size").to_numpy()
     order = np.lexsort((table.column("doc").to_numpy(), table.column("order").to_numpy()))
-    room, taken, passed = table.column("room")[0].as_py(), np.zeros(len(sizes), bool), -1
+    room, taken = table.column("room")[0].as_py(), np.zeros(len(sizes), bool)
     for i in order:
         if sizes[i] <= room:
             taken[i] = True
             room -= sizes[i]
-        elif passed < 0 or sizes[i] < sizes[passed]:
-            passed = i
-    if passed >= 0 and sizes[passed] - room < room:
-        taken[passed] = True
-    return pa.table({"doc": table.column("doc").filter(pa.array(taken)),
-                     "chosen": pa.array(np.ones(int(taken.sum()), bool))})
+    return table.select(["key", "block", "doc", "size"]).filter(pa.array(taken))
+
+
+def _fill_up(rest: DataFrame, left: dict[str, float], ahead: WindowSpec) -> DataFrame:
+    """``key, block, doc, size``: documents of ``rest`` that fill the words
+    ``left`` of each source.
+
+    Each pass takes the documents that fit, block by block, and the next one
+    goes on with the room that is left, until nothing fits.  One more document
+    is taken if that comes nearer.
+    """
+    spark, names = rest.sparkSession, ["key", "block", "doc", "size"]
+    found = spark.createDataFrame([], rest.select(names).schema)
+    open_ = {k: v for k, v in left.items() if v > 0}
+    last = dict(open_)
+
+    def beside(rooms):
+        room = F.broadcast(spark.createDataFrame(list(rooms.items()), "key string, left double"))
+        return rest.join(room, "key")
+
+    while open_ := {k: v for k, v in open_.items() if v >= 1}:
+        fitting = beside(open_).where("size > 0 and size <= left")
+        sums = (fitting.groupBy("key", "block", "place", "left").agg(F.sum("size").alias("words"))
+                .withColumn("end", F.sum("words").over(ahead))
+                .withColumn("room", F.col("left") - (F.col("end") - F.col("words"))).where("room > 0")
+                .select("key", "block", "room", (F.col("end") <= F.col("left")).alias("whole")))
+        entered = fitting.join(small(stored(sums, "mix-rooms")), ["key", "block"])
+        taken = stored(entered.where("whole").select(names).unionByName(
+            entered.where("not whole").select(*names, "order", "room").groupBy("key")
+            .applyInArrow(_fill, found.schema)), "mix-parts")
+        used = {r["key"]: r["n"] for r in taken.groupBy("key").agg(F.sum("size").alias("n")).toArrow().to_pylist()}
+        open_ = {k: open_[k] - n for k, n in used.items()}
+        last |= open_
+        found = found.unionByName(taken)
+        rest = rest.join(small(taken.select("key", "doc")), ["key", "doc"], "left_anti")
+    if last := {k: v for k, v in last.items() if v > 0}:
+        nearer = beside(last).where("size > left and size < 2 * left")
+        one = nearer.groupBy("key").agg(F.min_by(F.struct(*names[1:]), F.struct("size", "order", "doc")).alias("one"))
+        found = found.unionByName(one.select("key", "one.*"))
+    return stored(found, "mix-parts")
 
 
 def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
@@ -135,10 +170,19 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     blocks = (sizes.join(F.broadcast(sources), "key").withColumn("block", block)
               .groupBy("key", "block", "copies", "rest").agg(F.sum("size").alias("words"))
               .withColumn("place", place).withColumn("end", F.sum("words").over(ahead))
-              .withColumn("room", F.col("rest") - (F.col("end") - F.col("words"))))
-    extra = F.when(F.col("end") <= F.col("rest"), "whole").when(F.col("room") > 0, "part")
+              .withColumn("whole", F.col("end") <= F.col("rest")))
+    blocks = stored(blocks, "mix-blocks")
+    full = {r["key"]: r["n"] for r in blocks.where("whole").groupBy("key").agg(F.sum("words").alias("n"))
+            .toArrow().to_pylist()}
+    # Rows that share an id are taken together.
+    rest = stored(sizes.join(F.broadcast(sources.select("key", "blocks")), "key").withColumn("block", block)
+                  .join(small(blocks.where("not whole").select("key", "block", "place")), ["key", "block"])
+                  .groupBy("key", "block", "place", "doc", "order").agg(F.sum("size").alias("size")), "mix-rest")
+    partial = _fill_up(rest, {r[0]: r[5] - full.get(r[0], 0) for r in rows}, ahead)
+    blocks = blocks.join(small(partial.select("key", "block", F.lit(True).alias("part")).distinct()), ["key", "block"], "left")
+    extra = F.when(F.col("whole"), "whole").when(F.col("part"), "part")
     blocks = stored(blocks.withColumn("extra", extra).withColumn(
-        "n", F.col("copies") + F.col("extra").isNotNull().cast("int")), "mix-blocks")
+        "n", F.col("copies") + F.col("extra").isNotNull().cast("int")), "mix-quotas")
 
     quotas = {r["key"]: r["n"] for r in blocks.groupBy("key").agg(F.sum("n").alias("n")).toArrow().to_pylist()}
     parts = split(np.array([quotas[r[0]] for r in rows], np.int64), shards, seed) if rows else np.zeros((0, 0))
@@ -160,10 +204,6 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
     assigned = (drawn.groupBy("key", "block", "extra").agg(F.sort_array(F.collect_list(
         F.struct("copy", "shard"))).getField("shard").alias("all")))
 
-    partial = (sizes.join(F.broadcast(sources.select("key", "blocks")), "key").withColumn("block", block)
-               .join(blocks.where("extra = 'part'").select("key", "block", "room"), ["key", "block"])
-               .select("key", "doc", "order", "size", "room")
-               .groupBy("key").applyInArrow(_fill, "doc long, chosen boolean").distinct())
     whole = F.coalesce("__all", F.array().cast("array<int>"))
     draws = F.when((F.col("__extra") == "part") & F.col("__chosen").isNull(),
                    F.slice(whole, 1, F.greatest(F.size(whole) - 1, F.lit(0)))).otherwise(whole)
@@ -175,8 +215,8 @@ def plan_mix(docs: DataFrame, shards: int | None = None, seed: int = 0,
                                                   F.col("blocks").alias("__blocks"))), "__key")
             .withColumns({"__block": F.pmod(F.col("__order"), F.col("__blocks")), "__doc": F.xxhash64("doc_id")})
             .join(small(stored(placed, "mix-places")), ["__key", "__block"], "left")
-            .join(small(stored(partial.select(F.col("doc").alias("__doc"), F.col("chosen").alias("__chosen")),
-                               "mix-parts")), "__doc", "left")
+            .join(small(partial.select(F.col("key").alias("__key"), F.col("doc").alias("__doc"),
+                                       F.lit(True).alias("__chosen"))), ["__key", "__doc"], "left")
             .withColumn("draws", draws)
             .select(*kept, "size", "source_size", "target", "draws",
                     (F.col("size") * F.size("draws")).alias("taken")))

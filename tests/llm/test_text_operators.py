@@ -178,6 +178,15 @@ def test_mix_meets_its_targets(spark):
     assert mixed.groupBy("doc_id").count().where("count > 6").count() == 0
 
 
+def test_mix_fills_the_room_beside_a_very_long_document(spark):
+    rows = [(k, "w " * 100, "a") for k in range(1000)] + [(k, "w " * 100_000, "a") for k in range(1000, 1003)]
+    docs = spark.createDataFrame([*rows, (2000, "w " * 400_000, "b")], "doc_id long, text string, source string")
+    for seed in range(2):
+        taken = {r.source: (r.taken, r.target) for r in mixing.plan_mix(docs, shards=3, seed=seed, weights=(1, 7))
+                 .groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+        assert abs(taken["a"][0] - taken["a"][1]) <= 50, taken
+
+
 def test_splitting_tree_keeps_every_quota():
     quotas = np.array([100, 3, 0, 57, 1])
     parts = mixing.split(quotas, 7, seed=2)
