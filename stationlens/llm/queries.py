@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlens.llm import (decontamination, languages, mixing, near_duplicates, page_text, personal_data, substrings,
-                             topk, toxicity)
+from stationlens.llm import (decontamination, languages, mixing, near_duplicates, page_text, personal_data, set_join,
+                             substrings, topk, toxicity)
 from stationlens.llm.storage import read_table
 
 
@@ -74,3 +74,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return page_text.extract(pages, page_text.learn(pages)).drop("html")
+
+
+def alike_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, exactly."""
+    return set_join.jaccard_groups(read_table(spark, root, "documents"), width=4, percent=85)
