@@ -127,34 +127,3 @@ def state_element_counts(obs: DataFrame) -> DataFrame:
     """Records per state and element, states ranked within each element."""
     counts = obs.groupBy("state", "observation").agg(F.count(F.lit(1)).alias("count"))
     return counts.withColumn("state_rank", _rank_desc("count", ["observation"]))
-
-
-#: What the settlement ranking weighs: the element's weight, and whether more
-#: of it is better (1) or worse (-1).
-SETTLEMENT_WEIGHTS = {"TAVG": (0.4, 1), "SNWD": (0.25, -1), "WSFG": (0.2, -1), "PRCP": (0.15, -1)}
-
-
-def settlement_ranking(obs: DataFrame, weights=None) -> DataFrame:
-    """States ranked by a weighted score of their mean readings.
-
-    Each mean is scaled to 0 for the worst state and 1 for the best, then
-    weighted.  A state that lacks one of the means has no score and comes
-    last; so do all if a mean is the same everywhere.  The window holds one
-    row for each state.
-    """
-    weights = weights or SETTLEMENT_WEIGHTS
-    value = lambda e: F.avg(F.when(F.col("observation") == e, F.col("value")))
-    names = [e.lower() for e in weights]
-    means = (obs.where(F.col("observation").isin(list(weights)) & F.col("state").isNotNull())
-             .groupBy("state").agg(*[value(e).alias(e.lower()) for e in weights])
-             .where(F.coalesce(*names).isNotNull()))
-    every = Window.partitionBy(F.lit(0))
-    score = F.lit(0.0)
-    for name, (weight, sign) in zip(names, weights.values(), strict=True):
-        low, high = F.min(name).over(every), F.max(name).over(every)
-        good = F.col(name) - low if sign > 0 else high - F.col(name)
-        score = score + F.lit(weight) * F.try_divide(good, high - low)
-    # Rounding keeps ties that only the order of summing would break.
-    best_first = Window.orderBy(F.round("score", 9).desc_nulls_last())
-    return (means.withColumn("score", score).withColumn("settlement_rank", F.rank().over(best_first))
-            .select("state", "settlement_rank", "score", *names))

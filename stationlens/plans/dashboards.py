@@ -298,29 +298,3 @@ FROM (SELECT station, latitude, longitude, state, observation, avg(value) AS avg
       WHERE observation = 'WSFG'
       GROUP BY station, latitude, longitude, elevation, station_name, state, observation, strftime(date, '%Y%m'))
 WHERE avg_value IS NOT NULL GROUP BY ALL""")
-
-
-def settlement_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Provinces ranked by how fit their climate is for settling: warmth,
-    little snow, weak gusts and little precipitation, in this order of weight."""
-    return dashboards.settlement_ranking(curated_observations(spark, root))
-
-
-SETTLEMENT_RANKING_SQL = analytics.with_curated("""
-, means AS (
-  SELECT state, avg(value) FILTER (WHERE observation = 'TAVG') AS tavg,
-         avg(value) FILTER (WHERE observation = 'SNWD') AS snwd,
-         avg(value) FILTER (WHERE observation = 'WSFG') AS wsfg,
-         avg(value) FILTER (WHERE observation = 'PRCP') AS prcp
-  FROM curated WHERE state IS NOT NULL GROUP BY state
-),
-scored AS (
-  SELECT *, 0.4 * (tavg - min(tavg) OVER ()) / nullif(max(tavg) OVER () - min(tavg) OVER (), 0)
-          + 0.25 * (max(snwd) OVER () - snwd) / nullif(max(snwd) OVER () - min(snwd) OVER (), 0)
-          + 0.2 * (max(wsfg) OVER () - wsfg) / nullif(max(wsfg) OVER () - min(wsfg) OVER (), 0)
-          + 0.15 * (max(prcp) OVER () - prcp) / nullif(max(prcp) OVER () - min(prcp) OVER (), 0) AS score
-  FROM means
-)
-SELECT state, CAST(rank() OVER (ORDER BY round(score, 9) DESC NULLS LAST) AS INTEGER) AS settlement_rank, score,
-       tavg, snwd, wsfg, prcp
-FROM scored WHERE coalesce(tavg, snwd, wsfg, prcp) IS NOT NULL""")

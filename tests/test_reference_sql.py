@@ -4,10 +4,13 @@ small and the odd archives, as a multiset of rows with the same columns."""
 import pytest
 
 from stationlens.plans import analytics as A
+from stationlens.plans import climate as CL
 from stationlens.plans import coverage as C
 from stationlens.plans import dashboards as D
+from stationlens.plans import deliveries as DL
 from stationlens.plans import forecasting as FC
 from stationlens.plans import ingest as I
+from stationlens.plans import settlement as ST
 from stationlens.plans import streams as S
 from tests.conftest import as_bag, duck
 
@@ -55,7 +58,12 @@ CASES = [
     (D.longitude_band_mart, D.LONGITUDE_BAND_MART_SQL),
     (D.elevation_band_mart, D.ELEVATION_BAND_MART_SQL),
     (D.wind_location_stats, D.WIND_LOCATION_STATS_SQL),
-    (D.settlement_ranking, D.SETTLEMENT_RANKING_SQL),
+    (ST.settlement_ranking, ST.SETTLEMENT_RANKING_SQL),
+    (ST.settlement_sites, ST.SETTLEMENT_SITES_SQL),
+    (CL.suspect_readings, CL.SUSPECT_READINGS_SQL),
+    (CL.climate_departures, CL.CLIMATE_DEPARTURES_SQL),
+    (CL.storm_episodes, CL.STORM_EPISODES_SQL),
+    (DL.merge_deliveries, DL.MERGE_DELIVERIES_SQL),
     (I.typed_readings, I.TYPED_READINGS_SQL),
     (I.parse_stations_fixed, I.PARSE_STATIONS_FIXED_SQL),
     (I.parse_stations_delimited, I.PARSE_STATIONS_DELIMITED_SQL),
