@@ -166,6 +166,18 @@ def _undecided(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return join_spread(lists, several.select("list"), "list", several, by="node")
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, group`` after more links; most of these lie within a group."""
+    for side in ("a", "b"):
+        links = (links.join(groups.withColumnRenamed("node", side), side, "left")
+                 .withColumn("group_" + side, F.coalesce("group", side)).drop("group"))
+    across = stored(links.where("group_a != group_b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "join-links")
+    if across.isEmpty():
+        return groups
+    own = groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
+    return stored(components(own.unionByName(across)).withColumnRenamed("component", "group"), "join-groups")
+
+
 def _connected(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, group`` of all sets that are linked with another one; links are
     only looked for between sets that lists bring together."""
@@ -185,10 +197,8 @@ def _connected(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         differences = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
         compared = stored(_compared(members.select("a", "b").distinct(), sets, percent).withColumn(
             "differences", F.when(_similarity() >= 1 - 3 * (1 - t) - _SLACK, differences)).drop("set_a", "set_b"), "join-compared")
-        groups = stored(components(
-            groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
-            .unionByName(_compared(pairs, sets, percent).where("linked").select("a", "b"))
-            .unionByName(compared.where("linked").select("a", "b"))).withColumnRenamed("component", "group"), "join-groups")
+        groups = _merged(groups, _compared(pairs, sets, percent).where("linked").select("a", "b")
+                         .unionByName(compared.where("linked").select("a", "b")))
         if compared.isEmpty():
             return groups
         # Sets far from the central one stay in their list for the next one.
