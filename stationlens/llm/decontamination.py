@@ -20,6 +20,9 @@ WINDOW = 5
 LEAST_WORDS = 3
 #: Share of an item's windows that a document holds if the item leaked.
 LEAST_SHARE = 0.8
+#: Words by which matched windows may be displaced, besides an eighth of the
+#: item's length.
+LEAST_ROOM = 2
 
 NUMBER = r"[0-9][0-9.,:/]*(?<![.,:/])"
 UNITS = ("percent|%|km|cm|mm|m|mi|miles?|ft|feet|inch(?:es)?|kg|mg|g|lbs?|oz|l|ml|km/h|mph|s|sec|seconds?|min|"
@@ -113,6 +116,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``;
     other columns don't matter.  Returns ``doc_id, item_id, share`` (of the
     item's windows) and ``exact`` (false if numbers, units or names differ).
+    The windows must stand in the document as they do in the item; the same
+    phrases scattered over a text are no leak.
 
     Items with fewer than ``WINDOW`` words, or with hardly any words besides
     placeholders, are only found with their own values.  Those with fewer than
@@ -129,9 +134,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Most windows match nothing, so only few rows leave this join.
     hits = stored(_doc_windows(docs, widths).join(small(asked), "window")
                   .select("doc_id", "item_id", "at", "item_at").distinct(), "leak-hits")
-    likely = stored(hits.groupBy("doc_id", "item_id").agg(F.countDistinct("item_at").alias("n"))
-                    .join(small(total), "item_id").where(F.col("n") >= LEAST_SHARE * F.col("total"))
-                    .select("doc_id", "item_id", "n", "total"), "leak-candidates")
+    # Only windows count together that lie as far apart as in the item, but for
+    # a few words put in or left out.  So each joins two neighbouring lanes.
+    room = F.floor(F.col("total") / 8) + LEAST_ROOM
+    lane = F.floor((F.col("at") - F.col("item_at")) / room)
+    likely = stored(hits.join(small(total), "item_id").withColumn("lane", F.explode(F.array(lane, lane + 1)))
+                    .groupBy("doc_id", "item_id", "total", "lane").agg(F.countDistinct("item_at").alias("n"))
+                    .where(F.col("n") >= LEAST_SHARE * F.col("total"))
+                    .groupBy("doc_id", "item_id", "total").agg(F.max(F.struct("n", "lane")).alias("best"))
+                    .select("doc_id", "item_id", "total", "best.n", "best.lane"), "leak-candidates")
 
     # The words behind the placeholders, from the texts of these documents.
     chosen = stored(likely.select("doc_id").distinct(), "leak-documents")
@@ -142,7 +153,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         | plain(F.get("item_words", F.col("item_at") + k)).eqNullSafe(plain(F.get("doc_words", F.col("at") + k)))))
     # Values only tell whether a copy is exact.  Equal values of a question can
     # become different ones, so they needn't change alike.
-    return (hits.join(likely, ["doc_id", "item_id"]).join(item_words, "item_id").join(doc_words, "doc_id")
+    return (hits.join(likely, ["doc_id", "item_id"]).where((F.col("lane") - lane).isin(0, 1)).join(item_words, "item_id").join(doc_words, "doc_id")
             .groupBy("doc_id", "item_id", "item_at", "n", "total").agg(F.max(same).alias("same"))
             .groupBy("doc_id", "item_id", "n", "total").agg(F.min("same").alias("exact"))
             .select("doc_id", "item_id", (F.col("n") / F.col("total")).alias("share"), "exact"))

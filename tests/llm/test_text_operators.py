@@ -111,6 +111,20 @@ def test_leaks_of_short_questions(spark):
     assert found == [(0, 0, True), (1, 0, True), (3, 1, True), (5, 2, True), (7, 3, True), (8, 0, False), (9, 4, True)]
 
 
+def test_scattered_phrases_are_no_leak(spark):
+    item = made_up(5, 30).split()
+    pieces = [" ".join(item[k:k + 5]) for k in range(26)]
+    random.Random(2).shuffle(pieces)
+    scattered = " ".join(piece + " " + made_up(700 + k, 9) for k, piece in enumerate(pieces))
+    inserted = " ".join([*item[:12], "really", *item[12:]])
+    # Invented texts that share phrases with the questions.
+    texts = [scattered, "Nobody knows what is the capital of it. Someone said Austin is the capital of Texas.",
+             made_up(6, 400) + " " + " ".join(item) + " " + made_up(7, 400), inserted]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, "What is the capital of France?")], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.exact) for r in decontamination.find_leaks(documents(spark, texts), benchmark).collect())
+    assert found == [(2, 0, True), (3, 0, True)]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{x:"</p>"}}</style></head><body>
 <nav><ul><li><a href="/a">{menu}</a><li><a href="/b">more</a></ul></nav><script>var t="</p><p>no";</script>
 <div class="ad">{ad}</div><!-- <p>not this</p> --><article><h1>{title}</h1><p>{one} &amp; <b>bold</b><br>x
