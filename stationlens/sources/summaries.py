@@ -23,13 +23,18 @@ def read_daily_summaries(spark: SparkSession, paths) -> DataFrame:
 
     Stations report different elements, so headers differ.  The files of one
     header make one scan; the scans are joined by name, missing columns as NULL.
+    Files without a header line can't be read; if none has one, that is an error.
     """
     if isinstance(paths, str):
         paths = [paths]
-    headers = (spark.read.text(paths).withColumn("file", F.input_file_name()).where(F.upper("value").rlike(r'^[\x{FEFF}]?"?STATION"?,'))
+    # Spark names files as URLs do, where only a plus sign stands for itself.
+    file = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    headers = (spark.read.text(paths).withColumn("file", file).where(F.upper("value").rlike(r'^[\x{FEFF}]?"?STATION"?,'))
                .groupBy(F.lower("value").alias("header"))
                .agg(F.sort_array(F.collect_set("file")).alias("files"))
                .orderBy("header").collect())
+    if not headers:
+        raise ValueError("no summary file has a header line that begins with STATION")
     frames = [scan.toDF(*(c.lower() for c in scan.columns)) for h in headers
               for scan in [spark.read.option("header", True).option("inferSchema", False).csv(h["files"])]]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -41,17 +41,15 @@ def read_partitions(spark: SparkSession, path: str, **values) -> DataFrame:
 
 def register_tables(spark: SparkSession, observations_path: str, stations_path: str,
                     observations: str = "observations", stations: str = "stations") -> DataFrame:
-    """Exposes the curated tables to SQL by name.
+    """Exposes the curated tables to SQL by name, for this session.
 
-    Both are registered as catalog tables over their Parquet folders; the
-    partitioned one has its partitions recovered so that SQL sees all of
-    them.  Returns one row per table with the row count SQL reports.
+    Both become temporary views over their Parquet folders, partitions
+    included.  So no table of the catalog is dropped or changed; one of the
+    same name is hidden until the session ends or drops the view.  Returns one
+    row per view with the row count SQL reports.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {observations}")
-    spark.sql(f"DROP TABLE IF EXISTS {stations}")
-    spark.catalog.createTable(observations, path=observations_path, source="parquet")
-    spark.catalog.recoverPartitions(observations)
-    spark.catalog.createTable(stations, path=stations_path, source="parquet")
+    spark.read.parquet(observations_path).createOrReplaceTempView(observations)
+    spark.read.parquet(stations_path).createOrReplaceTempView(stations)
     return spark.sql(
         f"SELECT '{observations}' AS table_name, COUNT(*) AS row_count FROM {observations} "
         f"UNION ALL SELECT '{stations}' AS table_name, COUNT(*) AS row_count FROM {stations}"

@@ -6,6 +6,7 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from stationlens.operators.coverage import frost_free_period, growing_season
@@ -15,6 +16,7 @@ from stationlens.plans.archive import curated_observations, derive_curated
 from stationlens.schemas import CURATED_COLUMNS
 from stationlens.sinks.writers import read_csv_typed, write_csv, write_partitioned
 from stationlens.sources.summaries import read_daily_summaries, summaries_long
+from stationlens.sources.tables import register_tables
 from stationlens.streaming.fixes import compact, current_table
 from tests.conftest import as_bag
 
@@ -150,3 +152,27 @@ def test_sorted_queries_keep_their_order(spark, medium_root):
         rows = query(spark, medium_root).collect()
         key = lambda r: [-r[k[1:]] if k[0] == "-" else r[k] for k in keys]
         assert len(rows) > 10 and [key(r) for r in rows] == sorted(map(key, rows)), query
+
+
+def test_summary_files_in_folders_with_odd_names(spark, tmp_path):
+    folder = tmp_path / "daily + more 100%"
+    folder.mkdir()
+    (folder / "a b.csv").write_text("STATION,DATE,PRCP\nX,2020-01-01,5\n")
+    assert [tuple(r) for r in read_daily_summaries(spark, str(folder)).collect()] == [("X", "2020-01-01", "5")]
+    (tmp_path / "bare.csv").write_text("X,2020-01-01,5\n")
+    with pytest.raises(ValueError, match="header"):
+        read_daily_summaries(spark, str(tmp_path / "bare.csv"))
+
+
+def test_registration_leaves_tables_of_the_same_name(spark, tmp_path):
+    spark.sql(f"CREATE TABLE stations USING parquet LOCATION '{tmp_path}/own' AS SELECT 1 AS mine")
+    try:
+        for name in ("o", "s"):
+            spark.range(3).write.parquet(str(tmp_path / name))
+        counts = register_tables(spark, str(tmp_path / "o"), str(tmp_path / "s")).collect()
+        assert sorted(map(tuple, counts)) == [("observations", 3), ("stations", 3)]
+        spark.catalog.dropTempView("stations")
+        assert spark.table("stations").columns == ["mine"]
+    finally:
+        spark.catalog.dropTempView("observations")
+        spark.sql("DROP TABLE spark_catalog.default.stations")
