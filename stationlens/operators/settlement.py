@@ -58,25 +58,19 @@ def settlement_ranking(obs: DataFrame, weights: Mapping[str, float] = WEIGHTS) -
             .select("state", "settlement_rank", "score", *weights).orderBy(F.col("settlement_rank").asc_nulls_last(), "state"))
 
 
-def unbeaten_points(points: np.ndarray) -> np.ndarray:
-    """The distinct points (rows) that no other one beats: is at least as high
-    in all columns and higher in one."""
-    points = np.unique(points, axis=0)[::-1]
-    # What beats a point comes before it in this order, also if sums are rounded.
-    points = points[np.argsort(-points.sum(axis=1), kind="stable")]
-    kept = np.empty_like(points)
-    n = 0
-    for p in points:
-        if not (kept[:n] >= p).all(axis=1).any():
-            kept[n] = p
-            n += 1
-    return kept[:n]
-
-
 def _unbeaten(columns: list[str]):
+    """Keeps the distinct points that no other one beats: is at least as high in
+    all ``columns`` and higher in one.  Workers need nothing else of this package."""
     def work(table: pa.Table) -> pa.Table:
-        best = unbeaten_points(np.column_stack([table.column(c).to_numpy() for c in columns]))
-        return pa.table({c: np.ascontiguousarray(best[:, i]) for i, c in enumerate(columns)})
+        points = np.unique(np.column_stack([table.column(c).to_numpy() for c in columns]), axis=0)[::-1]
+        # What beats a point comes before it in this order, also if sums are rounded.
+        points = points[np.argsort(-points.sum(axis=1), kind="stable")]
+        kept, n = np.empty_like(points), 0
+        for p in points:
+            if not (kept[:n] >= p).all(axis=1).any():
+                kept[n] = p
+                n += 1
+        return pa.table({c: np.ascontiguousarray(kept[:n, i]) for i, c in enumerate(columns)})
 
     return work
 
