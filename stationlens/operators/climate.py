@@ -29,6 +29,13 @@ GUST_LIMIT = 250
 
 UNKNOWN_ELEVATION = -999.9
 
+#: What shelters must bear: snow depth, gusts and daily precipitation.
+LOADS = ("SNWD", "WSFG", "PRCP")
+
+#: Standard deviations from the mean to the level that a Gumbel distribution
+#: exceeds once in 50 years.
+ONCE_IN_50_YEARS = 2.592276
+
 
 def counted_medians(counts: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
     """``keys, median, total`` of values that occur ``weight`` times each; the
@@ -185,3 +192,16 @@ def storm_episodes(obs: DataFrame, gust_limit: int = GUST_LIMIT) -> DataFrame:
                  F.max("precipitation").alias("max_precipitation"))
             .select("state", "first_day", "last_day", (F.date_diff("last_day", "first_day") + 1).alias("days"), "stations",
                     "peak_gust", "max_snowfall", "max_precipitation", F.coalesce(F.col("max_snowfall") > 0, F.lit(False)).alias("blizzard")))
+
+
+def design_loads(obs: DataFrame, elements=LOADS, deviations: float = ONCE_IN_50_YEARS, least: int = LEAST_YEARS) -> DataFrame:
+    """The load to expect once in 50 years at each station, from its highest
+    value of each year; stations with fewer than ``least`` years are left out."""
+    place = ["station_name", "state", "latitude", "longitude"]
+    annual = (obs.where(F.col("observation").isin(list(elements)) & F.col("value").isNotNull())
+              .groupBy("station", "observation", F.year("date").alias("year"))
+              .agg(F.max("value").alias("top"), *[F.min(c).alias(c) for c in place]))
+    return (annual.groupBy("station", "observation")
+            .agg(*[F.min(c).alias(c) for c in place], F.count("*").cast("int").alias("years"), F.max("top").alias("highest"),
+                 (F.avg("top") + deviations * F.stddev_samp("top")).alias("design_value"))
+            .where(F.col("years") >= least).select("station", *place, "observation", "years", "highest", "design_value"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlens.operators import climate
+from stationlens.operators import breaks, climate, neighbours
 from stationlens.plans.analytics import with_curated
 from stationlens.plans.archive import curated_observations
 from stationlens.session import run_folder
@@ -92,3 +94,61 @@ SELECT r.state, min(r.date) AS first_day, max(r.date) AS last_day, CAST(max(r.da
 FROM runs r JOIN hit h ON h.state = r.state AND h.date = r.date
 JOIN curated c ON c.state = h.state AND c.station = h.station AND c.date = h.date
 GROUP BY r.state, r.run""")
+
+
+def shelter_design_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The snow depth, gust and daily precipitation that a shelter at each
+    station must stand once in 50 years."""
+    return climate.design_loads(curated_observations(spark, root))
+
+
+SHELTER_DESIGN_LOADS_SQL = with_curated("""
+, annual AS (
+  SELECT station, observation, year(date) AS y, max(value) AS top, min(station_name) AS station_name, min(state) AS state,
+         min(latitude) AS latitude, min(longitude) AS longitude
+  FROM curated WHERE value IS NOT NULL AND observation IN ('SNWD', 'WSFG', 'PRCP') GROUP BY ALL
+)
+SELECT station, min(station_name) AS station_name, min(state) AS state, min(latitude) AS latitude, min(longitude) AS longitude,
+       observation, CAST(count(*) AS INTEGER) AS years, max(top) AS highest, avg(top) + 2.592276 * stddev_samp(top) AS design_value
+FROM annual GROUP BY station, observation HAVING count(*) >= 10""")
+
+
+def neighbour_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates of missing monthly means from the three nearest stations, so
+    that a map has no holes where a station lacks snow or wind."""
+    out = run_folder(spark, "neighbour_estimates")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{out}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return neighbours.neighbour_estimates(curated_observations(spark, root), store)
+
+
+NEIGHBOUR_ESTIMATES_SQL = with_curated("""
+, places AS (SELECT station, min(latitude) AS la, min(longitude) AS lo FROM curated GROUP BY station),
+present AS (SELECT DISTINCT station, strftime(date, '%Y%m') AS m FROM curated WHERE observation IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNWD', 'WSFG')),
+known AS (
+  SELECT station, strftime(date, '%Y%m') AS m, observation AS o, avg(value) AS v FROM curated
+  WHERE value IS NOT NULL AND observation IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNWD', 'WSFG') GROUP BY ALL
+),
+distances AS (
+  SELECT a.station, b.station AS other, 2 * 6371 * asin(least(1, sqrt(sin(radians(b.la - a.la) / 2) ** 2
+           + cos(radians(a.la)) * cos(radians(b.la)) * sin(radians(b.lo - a.lo) / 2) ** 2))) AS km
+  FROM places a JOIN places b ON a.station <> b.station
+),
+near AS (
+  SELECT p.station, p.m, k.o, k.v, d.km FROM present p JOIN distances d USING (station) JOIN known k ON k.station = d.other AND k.m = p.m
+  QUALIFY row_number() OVER (PARTITION BY p.station, p.m, k.o ORDER BY d.km, d.other) <= 3
+),
+estimates AS (SELECT station, m, o, avg(v) AS estimate, CAST(count(*) AS INTEGER) AS n, min(km) AS km FROM near GROUP BY ALL),
+errors AS (SELECT o, avg(abs(estimate - v)) AS e FROM estimates JOIN known USING (station, m, o) GROUP BY o)
+SELECT station, m AS year_month, o AS observation, estimate, n AS neighbours, km AS nearest_km, e AS typical_error
+FROM estimates LEFT JOIN errors USING (o) ANTI JOIN known USING (station, m, o)""")
+
+
+def series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of each station's series between jumps that its province
+    doesn't share, as after a move; trends only hold within one."""
+    return breaks.series_breaks(curated_observations(spark, root))

@@ -1,4 +1,4 @@
-"""Merging all deliveries of an archive into one."""
+"""Merging all deliveries of an archive into one, and bringing marts up to date."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.functions.columns import compact_date
-from stationlens.operators import deliveries
-from stationlens.plans.archive import load
-from stationlens.plans.ingest import DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL
+from stationlens.operators import deliveries, marts
+from stationlens.plans.archive import STATIONS_SQL, curated_observations, curated_sql, load
+from stationlens.plans.ingest import (APPLY_READING_FIXES_SQL, DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL, accepted_fixes, apply_fixes,
+                                      latest_fixes)
 from stationlens.session import run_folder
 from stationlens.sinks.writers import write_partitioned
 from stationlens.sources.dly import read_dly_long
@@ -89,3 +90,41 @@ SELECT station, date, observation, min(value) FILTER (WHERE trust = least) AS va
        count(DISTINCT value) = 1 AS agrees
 FROM best GROUP BY station, date, observation
 HAVING count(DISTINCT value) FILTER (WHERE trust = least) = 1"""
+
+
+def run_refresh(spark: SparkSession, stored_path: str, obs: DataFrame, fixes: DataFrame, out: str) -> str:
+    """Applies a delivery of ``fixes`` to the marts at ``stored_path`` and
+    writes them to ``out`` for the next one; returns ``out``.
+
+    ``obs`` are the observations that the delivery corrects.
+    """
+    stored = spark.read.parquet(stored_path).drop("touched")
+    marts.refresh_marts(stored, apply_fixes(obs, fixes), latest_fixes(fixes)).write.parquet(out)
+    return out
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """The station, province and latitude marts after a delivery of
+    corrections; only the months that it touches are computed again."""
+    out = run_folder(spark, "refresh_marts")
+    obs = curated_observations(spark, root)
+    marts.combined_marts(obs).write.parquet(f"{out}/stored")
+    return spark.read.parquet(run_refresh(spark, f"{out}/stored", obs, accepted_fixes(spark, root), f"{out}/refreshed"))
+
+
+_MAIN = "observation IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNWD', 'WSFG')"
+_AREAS = """(SELECT 'station' AS mart, station AS area, * FROM {0} UNION ALL SELECT 'state', state, * FROM {0}
+   UNION ALL SELECT 'latitude', CAST(CAST(floor(latitude) AS INTEGER) AS VARCHAR), * FROM {0})"""
+
+REFRESH_MARTS_SQL = f"""WITH changed AS ({APPLY_READING_FIXES_SQL}),
+delivered AS (WITH {STATIONS_SQL}, {curated_sql(name="fixes", source="reading_fixes")} SELECT * FROM fixes),
+touched AS (SELECT DISTINCT mart, area, strftime(date, '%Y%m') AS year_month FROM {_AREAS.format("delivered")} WHERE {_MAIN}),
+marts AS (
+  SELECT mart, area, strftime(date, '%Y%m') AS year_month, avg(value) FILTER (WHERE observation = 'TMAX') AS tmax,
+         avg(value) FILTER (WHERE observation = 'TMIN') AS tmin, avg(value) FILTER (WHERE observation = 'TAVG') AS tavg,
+         avg(value) FILTER (WHERE observation = 'PRCP') AS prcp, avg(value) FILTER (WHERE observation = 'SNWD') AS snwd,
+         avg(value) FILTER (WHERE observation = 'WSFG') AS wsfg
+  FROM {_AREAS.format("changed")} WHERE {_MAIN} GROUP BY ALL
+)
+SELECT m.*, t.mart IS NOT NULL AS touched FROM marts m LEFT JOIN touched t
+ON t.mart = m.mart AND t.area IS NOT DISTINCT FROM m.area AND t.year_month = m.year_month"""

@@ -63,7 +63,10 @@ CASES = [
     (CL.suspect_readings, CL.SUSPECT_READINGS_SQL),
     (CL.climate_departures, CL.CLIMATE_DEPARTURES_SQL),
     (CL.storm_episodes, CL.STORM_EPISODES_SQL),
+    (CL.shelter_design_loads, CL.SHELTER_DESIGN_LOADS_SQL),
+    (CL.neighbour_estimates, CL.NEIGHBOUR_ESTIMATES_SQL),
     (DL.merge_deliveries, DL.MERGE_DELIVERIES_SQL),
+    (DL.refresh_marts, DL.REFRESH_MARTS_SQL),
     (I.typed_readings, I.TYPED_READINGS_SQL),
     (I.parse_stations_fixed, I.PARSE_STATIONS_FIXED_SQL),
     (I.parse_stations_delimited, I.PARSE_STATIONS_DELIMITED_SQL),
