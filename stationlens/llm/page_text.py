@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 #: Pages learned from, and the most blocks of each that training reads.
 TRAINING_PAGES = 256
 TRAINING_BLOCKS = 64
+#: Blocks that the network reads at once, unless a single page has more.
+BLOCKS_AT_ONCE = 4096
 
 #: What element names, classes, ids and roles say, by kind of content.
 KINDS = {
@@ -42,6 +44,7 @@ KINDS = {
 }
 _KIND_OF = {name: k for k, names in enumerate(KINDS.values()) for name in names}
 _OUTSIDE = np.arange(1, len(KINDS))
+_ADVERT = list(KINDS).index("advert")
 
 #: Elements without an end tag, those inside a block, and those never shown.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -78,13 +81,19 @@ def _kinds(tag: str, attributes: str) -> frozenset[int]:
 
 def blocks(page: str | None) -> list[tuple[str, str, frozenset[int], float]]:
     """The page's visible blocks in order: text, element, kinds named on its
-    path, and the share of its characters inside links."""
+    path, and the share of its characters inside links.
+
+    Hidden text and adverts within a block, such as those in a ``span``, are
+    left out."""
     out: list = []
     if not page:
         return out
     stack: list[tuple[str, frozenset[int], bool]] = []
     text: list[str] = []
     linked, link = 0, False
+    # The element within a block that is left out, how often it is open, and
+    # the length of the path around it.
+    left_out, depth, around = "", 0, 0
 
     def flush():
         nonlocal linked
@@ -100,7 +109,7 @@ def blocks(page: str | None) -> list[tuple[str, str, frozenset[int], float]]:
     while at < end:
         m = _TOKEN.search(page, at)
         stop = m.start() if m else end
-        if stop > at and not (stack and stack[-1][2]):
+        if stop > at and not left_out and not (stack and stack[-1][2]):
             text.append(page[at:stop])
             linked += (stop - at) * link
         if not m:
@@ -110,7 +119,14 @@ def blocks(page: str | None) -> list[tuple[str, str, frozenset[int], float]]:
             continue
         closing, tag, attributes = m[1], m[2].lower(), m[3]
         if tag in INLINE:
-            if tag == "a":
+            if left_out:
+                if tag == left_out:
+                    depth += -1 if closing else 1
+                    left_out = left_out if depth else ""
+            elif not closing and attributes and tag not in VOID and (
+                    _HIDDEN_MARK.search(attributes) or _ADVERT in _kinds(tag, attributes)):
+                left_out, depth, around = tag, 1, len(stack)
+            elif tag == "a":
                 link = not closing
             elif tag == "br":
                 text.append(" ")
@@ -125,6 +141,8 @@ def blocks(page: str | None) -> list[tuple[str, str, frozenset[int], float]]:
                 if stack[k][0] == tag:
                     del stack[k:]
                     break
+            if len(stack) < around:  # an element that wasn't closed ends with its block
+                left_out = ""
             continue
         if tag in _ENDS:  # its content isn't markup, and isn't shown
             close = _ENDS[tag].search(page, at)
@@ -134,12 +152,24 @@ def blocks(page: str | None) -> list[tuple[str, str, frozenset[int], float]]:
             stack.clear()
         elif stack and (stack[-1][0] in _CLOSES.get(tag, ()) or stack[-1][0] == "p" and tag not in _IN_PARAGRAPH):
             stack.pop()
+        if len(stack) < around:
+            left_out = ""
         hidden = bool(stack and stack[-1][2]) or tag in HIDDEN or bool(attributes and _HIDDEN_MARK.search(attributes))
         stack.append((tag, _kinds(tag, attributes), hidden))
     flush()
     return out
 
 
+def word_vector(text: str) -> np.ndarray:
+    """The share of a block's words that each of some hashes has."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    starts = np.append(0, np.flatnonzero(letters == 32) + 1)
+    sizes = np.diff(np.append(starts, len(letters) + 1)) - 1
+    sums = np.add.reduceat(letters, starts)
+    sums[:-1] -= 32
+    return np.bincount((sums * 31 + sizes) % WORD_FEATURES, minlength=WORD_FEATURES) / len(starts)
+
+
 def features(found: list) -> np.ndarray:
     """A vector for each block: kinds on its path, element, size and words."""
     x = np.zeros((len(found), _WIDTH), np.float32)
@@ -147,11 +177,9 @@ def features(found: list) -> np.ndarray:
     for row, (text, tag, kinds, linked) in zip(x, found, strict=True):
         row[list(kinds)] = 1
         row[shape + (_SHAPES.index(tag) if tag in _SHAPES else len(_SHAPES))] = 1
-        words = text[:4000].split()  # for the hashed vector alone
         rest = shape + len(_SHAPES) + 1
         row[rest:rest + 4] = (np.log1p(len(text)) / 8, linked, text[-1] in ".!?…\"'”»)", "©" in text or "|" in text)
-        for word in words[:24]:
-            row[rest + 4 + (sum(map(ord, word)) * 31 + len(word)) % WORD_FEATURES] += 1 / len(words[:24])
+        row[rest + 4:] = word_vector(text)
     return x
 
 
@@ -280,29 +308,37 @@ def vary(x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> tuple[np.
 
 def learn(pages: DataFrame) -> BlockLabeller:
     """A labeller trained on at most ``TRAINING_PAGES`` pages (``page_id,
-    html``), chosen by a hash of ``page_id``."""
+    html``), chosen by a hash of ``page_id``; of pages that share an id, one is
+    used.  If no element of these says what it holds, the labeller keeps all
+    blocks."""
     chosen = (pages.where(F.col("html").isNotNull()).select("page_id").distinct()
               .orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES))
 
     def prepare(batches):
         for batch in batches:
-            out = []
-            for value in batch.column("html"):
+            ids, out = [], []
+            for page, value in zip(batch.column("page_id"), batch.column("html"), strict=True):
                 found = blocks(value.as_py())
                 if found:
                     # Both ends of a long page, where its surroundings are.
+                    ids.append(page.as_py())
                     half = TRAINING_BLOCKS // 2
                     found = found if len(found) <= TRAINING_BLOCKS else found[:half] + found[-half:]
                     out.append(np.column_stack([features(found), known_labels(found)]).astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_pydict({"x": pa.array(out, pa.binary())})
+            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("page_id").type), pa.array(out, pa.binary())],
+                                             ["page_id", "x"])
 
-    rows = (pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("html")
-            .mapInArrow(prepare, "x binary").toArrow().column("x").to_pylist())
+    rows = (pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("page_id", "html")
+            .mapInArrow(prepare, f"page_id {pages.schema['page_id'].dataType.simpleString()}, x binary")
+            .groupBy("page_id").agg(F.min("x").alias("x")).toArrow().column("x").to_pylist())
     examples = [np.frombuffer(r, np.float32).reshape(-1, _WIDTH + 1) for r in sorted(rows)]
     model = BlockLabeller()
     examples = [(e[:, :-1].astype(float), e[:, -1].astype(float)) for e in examples]
     if any((~np.isnan(y)).any() for _, y in examples):
         model.fit(examples)
+    else:
+        model.weights[-1][:] = 0
+        model.weights[-1][-1] = 1
     return model
 
 
@@ -316,7 +352,8 @@ def extract(pages: DataFrame, model: BlockLabeller, rows: int = 64) -> DataFrame
 
     The whole html is read.  A page that is null, empty or without visible
     text gets an empty text.  Character references are decoded, and white
-    space within a block becomes one space.  Existing columns named ``text``
+    space within a block becomes one space.  Repeated rows get the same text,
+    and an empty table gives an empty result.  Existing columns named ``text``
     and ``n_chars`` are replaced.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
@@ -331,8 +368,9 @@ def extract(pages: DataFrame, model: BlockLabeller, rows: int = 64) -> DataFrame
                 found = [blocks(v.as_py()) for v in batch.column("html")]
                 texts = [""] * len(found)
                 order = sorted((i for i, f in enumerate(found) if f), key=lambda i: len(found[i]))
-                for k in range(0, len(order), 16):
-                    part = order[k:k + 16]
+                while order:
+                    n = min(16, max(1, BLOCKS_AT_ONCE // len(found[order[-1]])))
+                    part, order = order[-n:], order[:-n]
                     score, _ = labeller.scores(*pad([features(found[i]) for i in part]))
                     for column, i in enumerate(part):
                         texts[i] = main_text(found[i], score[:len(found[i]), column])

@@ -54,9 +54,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words a mix by source weights takes of each document."""
+    """How many words a mix by source weights takes of each document, and the
+    shards (``draws``) that its copies go to."""
     return mixing.plan_mix(read_table(spark, root, "documents").select("doc_id", "source", "text")).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", "draws")
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -21,11 +21,10 @@ POSITIVE_TEXTS = 4096
 UNLABELLED_TEXTS = 16384
 #: Bytes of the beginnings that count as features besides the whole word.
 BEGINNINGS = (4, 6, 8)
-#: Features that set the two kinds apart best are kept; each must stand in so
-#: many positive texts, and in this share of them.
-FEATURES = 256
+#: A feature counts if it stands in so many positive texts, and is commoner in
+#: them by so many standard deviations.
 LEAST_TEXTS = 4
-LEAST_SHARE = 0.02
+LEAST_GAIN = 5.0
 
 #: Letters and digits in lower case, as random codes; other ASCII parts words.
 _CODES = np.zeros(256, np.uint64)
@@ -56,11 +55,12 @@ def _features(batches):
             ends = np.searchsorted(pair >> 31, np.arange(high - low + 1))
             word = (pair & ((1 << 31) - 1)).astype(np.int32)
             out += [word[ends[i]:ends[i + 1]].tobytes() for i in range(high - low)]
-        yield pa.RecordBatch.from_pydict({"positive": batch.column("positive"), "words": pa.array(out, pa.binary())})
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("positive"), pa.array(out, pa.binary())],
+                                         ["doc_id", "positive", "words"])
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        steps: int = 600, rate: float = 0.1, decay: float = 1e-5) -> dict:
+        steps: int = 600, rate: float = 0.03, decay: float = 1e-5) -> dict:
     """Weights of the chosen features and the intercept, from the features of texts.
 
     ``prior`` is the share of positives among unlabelled texts.  With no
@@ -70,25 +70,30 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     if not positive or not unlabelled:
         return {"words": np.zeros(0, np.int64), "weights": np.zeros(0), "bias": base}
     words, in_p = np.unique(np.concatenate(positive), return_counts=True)
-    words, in_p = (x[in_p >= max(LEAST_TEXTS, LEAST_SHARE * len(positive))] for x in (words, in_p))
+    words, in_p = (x[in_p >= LEAST_TEXTS] for x in (words, in_p))
     everywhere = np.sort(np.concatenate(unlabelled))
     in_u = np.searchsorted(everywhere, words, "right") - np.searchsorted(everywhere, words)
     p, u = in_p / len(positive), (in_u + 0.5) / len(unlabelled)
     # Standard deviations by which a feature is commoner in positive text.
     gain = (p - u) / np.sqrt(u / len(positive) + u / len(unlabelled))
-    chosen = np.argsort(-gain, kind="stable")[:FEATURES]
-    words = np.sort(words[chosen[gain[chosen] > 4]]).astype(np.int64)
+    words = words[gain > LEAST_GAIN].astype(np.int64)
 
-    (xp, share_p), (xu, share_u) = _patterns(positive, words), _patterns(unlabelled, words)
-    w = np.zeros(xp.shape[1], np.float32)
+    (row_p, at_p), (row_u, at_u) = _known(positive, words), _known(unlabelled, words)
+    w = np.zeros(len(words) + 1)
     w[-1] = base
     mean, square = np.zeros_like(w), np.zeros_like(w)
+
+    def scored(row, at, texts):
+        """Scores, and how the mean score of the texts changes with each weight."""
+        s = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[at], minlength=texts) + w[-1], -30, 30)))
+        slope = s * (1 - s) / texts
+        return s.mean(), np.append(np.bincount(at, slope[row], minlength=len(words)), slope.sum())
+
     for step in range(1, steps + 1):
-        sp, su = (1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) for x in (xp, xu))
         # Sigmoid loss: a text's loss as negative is its score, as positive 1 - score.
-        slope_p, slope_u = prior * (xp.T @ (share_p * sp * (1 - sp))), xu.T @ (share_u * su * (1 - su))
-        as_negative = slope_u - slope_p
-        gradient = as_negative - slope_p if share_u @ su >= prior * (share_p @ sp) else -as_negative
+        (sp, slope_p), (su, slope_u) = scored(row_p, at_p, len(positive)), scored(row_u, at_u, len(unlabelled))
+        as_negative = slope_u - prior * slope_p
+        gradient = as_negative - prior * slope_p if su >= prior * sp else -as_negative
         gradient[:-1] += decay * w[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient ** 2
@@ -96,20 +101,12 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     return {"words": words, "weights": w[:-1], "bias": float(w[-1])}
 
 
-def _patterns(texts: list[np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct rows of known features, a 1 for the intercept last, and the
-    share of the texts with each.  Most texts have no known feature."""
-    x = np.zeros((len(texts), len(words)), bool)
-    if len(words):
-        found = np.concatenate(texts).astype(np.int64)
-        at = np.searchsorted(words, found)
-        at[at == len(words)] = 0
-        hit = words[at] == found
-        x[np.repeat(np.arange(len(texts)), [len(t) for t in texts])[hit], at[hit]] = True
-    rows, n = np.unique(np.packbits(x, axis=1), axis=0, return_counts=True)
-    x = np.unpackbits(rows, axis=1, count=len(words)) if len(words) else np.zeros((1, 0))
-    n = n if len(words) else np.array([len(texts)])
-    return np.column_stack([x, np.ones(len(x))]).astype(np.float32), (n / len(texts)).astype(np.float32)
+def _known(texts: list[np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and place in ``words`` of every feature that is among these."""
+    found = np.concatenate(texts).astype(np.int64)
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    hit = np.isin(found, words)
+    return row[hit], np.searchsorted(words, found[hit])
 
 
 def learn(texts: DataFrame, labels: DataFrame) -> dict:
@@ -117,8 +114,10 @@ def learn(texts: DataFrame, labels: DataFrame) -> dict:
     toxic``), which hold only what may be learned from.
 
     At most ``POSITIVE_TEXTS`` and ``UNLABELLED_TEXTS`` texts are used, chosen
-    by a hash of ``doc_id``; the driver holds their distinct features.  The
-    class prior is the share of toxic texts among all labelled ones.
+    by a hash of ``doc_id``; the driver holds their distinct features.  Of rows
+    that share an id, one is learned from.  The class prior is the share of
+    toxic texts among all labelled ones.  Without texts or labels every score
+    is the prior.
     """
     marked = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     toxic, total = marked.agg(F.sum((F.col("toxic") == 1).cast("long")), F.count("*")).first()
@@ -129,8 +128,9 @@ def learn(texts: DataFrame, labels: DataFrame) -> dict:
     unlabelled = (texts.select("doc_id").where("doc_id is not null").distinct().orderBy(order, "doc_id")
                   .limit(UNLABELLED_TEXTS).withColumn("positive", F.lit(False)))
     rows = (texts.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-            .join(F.broadcast(positive.unionByName(unlabelled)), "doc_id").select("positive", "text")
-            .mapInArrow(_features, "positive boolean, words binary").toArrow())
+            .join(F.broadcast(positive.unionByName(unlabelled)), "doc_id").select("doc_id", "positive", "text")
+            .mapInArrow(_features, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, positive boolean, words binary")
+            .groupBy("doc_id", "positive").agg(F.min("words").alias("words")).orderBy("doc_id", "positive").toArrow())
     words = [np.frombuffer(x, np.int32) for x in rows.column("words").to_pylist()]
     is_positive = rows.column("positive").to_pylist()
     return fit([w for w, p in zip(words, is_positive, strict=True) if p],
@@ -141,7 +141,8 @@ def score(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
     """Adds ``score`` (0 to 1, higher: likelier toxic) to ``docs``.
 
     Whole texts are read.  A null or empty text gets the score of a text
-    without known words.  An existing column ``score`` is replaced.
+    without known words.  Repeated rows score alike, an empty table gives an
+    empty result, and an existing column ``score`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c != "score"]
@@ -162,8 +163,9 @@ def score(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
                 at = np.searchsorted(words, word)
                 at[at == len(words)] = 0
                 hit = words[at] == word if len(words) else np.zeros(0, bool)
-                pair = np.unique(row[hit] * FEATURES + at[hit])
-                total[low:high] += np.bincount(pair // FEATURES, weights[pair % FEATURES], minlength=high - low)
+                if hit.any():
+                    pair = np.unique(row[hit] * len(words) + at[hit])
+                    total[low:high] += np.bincount(pair // len(words), weights[pair % len(words)], minlength=high - low)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in kept), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))],
                 [*kept, "score"])

@@ -51,6 +51,18 @@ def test_toxicity_of_unseen_texts(spark):
     assert {r.score < 0.5 for r in toxicity.score(docs, none).collect()} == {True}
 
 
+def test_rare_toxic_words_and_repeated_ids(spark):
+    # Made-up words stand for toxic ones: each of 300 stands in 20 texts of 1,200.
+    rows = [(k, made_up(k, 30) + ("".join(f" zq{(5 * k + j) % 300:03d}" for j in range(5)) if k < 1200 else "")) for k in range(6000)]
+    docs = spark.createDataFrame(rows + rows[:1] * 2000, "doc_id long, text string")
+    model = toxicity.learn(docs, docs.where("doc_id < 1200").select("doc_id", F.lit(1).alias("toxic")))
+    assert len(model["words"]) >= 300
+    once = toxicity.learn(spark.createDataFrame(rows, docs.schema), docs.where("doc_id < 1200").select("doc_id", F.lit(1).alias("toxic")))
+    assert np.array_equal(model["words"], once["words"]) and np.allclose(model["weights"], once["weights"])
+    empty = docs.where("false")
+    assert toxicity.score(empty, toxicity.learn(empty, empty.select("doc_id", F.lit(1).alias("toxic")))).count() == 0
+
+
 BASE = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
         ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
         ("card", r"[0-9]([\x20-]?[0-9])+", lambda t: 13 <= len(re.sub("[ -]", "", t)) <= 19
@@ -149,6 +161,28 @@ def test_main_text_of_pages(spark):
     assert page_text.extract(odd, model).where("text is null or n_chars != length(text)").count() == 0
 
 
+def test_parts_left_out_within_a_block():
+    for part in ('<span class="ad">buy <span>this</span> now</span>', '<b style="display:none">x</b>', '<a class="sponsored" href="x">y</a>'):
+        assert [b[0] for b in page_text.blocks(f"<p>One {part} two</p><p>three</p>")] == ["One two", "three"]
+    for page in ('<p>One <span class="ad">buy</p><p>three</p>', '<p>One <span class="ad">buy<p>three'):
+        assert [b[0] for b in page_text.blocks(page)] == ["One", "three"]
+
+
+def test_word_vector_counts_every_word():
+    text = made_up(1, 900) + " é 𝒳 " + "x" * 5000
+    expected = np.zeros(page_text.WORD_FEATURES)
+    for word in text.split(" "):
+        expected[(sum(map(ord, word)) * 31 + len(word)) % page_text.WORD_FEATURES] += 1 / len(text.split(" "))
+    np.testing.assert_allclose(page_text.word_vector(text), expected)
+
+
+def test_pages_without_telling_names_keep_all_blocks(spark):
+    pages = spark.createDataFrame([(k % 3, "<div>One</div><div>two</div>") for k in range(9)], "page_id long, html string")
+    assert {r.text for r in page_text.extract(pages, page_text.learn(pages)).collect()} == {"One\n\ntwo"}
+    empty = pages.where("false")
+    assert page_text.extract(empty, page_text.learn(empty)).count() == 0
+
+
 def test_gradient_of_the_block_labeller():
     random_ = np.random.default_rng(0)
     model = page_text.BlockLabeller(width=3, hidden=2)
