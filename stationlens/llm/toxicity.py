@@ -71,8 +71,10 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         return {"words": np.zeros(0, np.int64), "weights": np.zeros(0), "bias": base}
     words, in_p = np.unique(np.concatenate(positive), return_counts=True)
     words, in_p = (x[in_p >= LEAST_TEXTS] for x in (words, in_p))
-    everywhere = np.sort(np.concatenate(unlabelled))
+    everywhere = np.concatenate(unlabelled)
+    everywhere.sort()
     in_u = np.searchsorted(everywhere, words, "right") - np.searchsorted(everywhere, words)
+    del everywhere
     p, u = in_p / len(positive), (in_u + 0.5) / len(unlabelled)
     # Standard deviations by which a feature is commoner in positive text.
     gain = (p - u) / np.sqrt(u / len(positive) + u / len(unlabelled))
@@ -103,10 +105,14 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 
 def _known(texts: list[np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text and place in ``words`` of every feature that is among these."""
-    found = np.concatenate(texts).astype(np.int64)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    hit = np.isin(found, words)
-    return row[hit], np.searchsorted(words, found[hit])
+    rows, places = [], []
+    for k, text in enumerate(texts):  # few of a text's features are known
+        at = np.searchsorted(words, text)
+        at[at == len(words)] = 0
+        at = at[words[at] == text] if len(words) else at[:0]
+        rows.append(np.full(len(at), k))
+        places.append(at)
+    return np.concatenate(rows), np.concatenate(places)
 
 
 def learn(texts: DataFrame, labels: DataFrame) -> dict:
@@ -131,7 +137,7 @@ def learn(texts: DataFrame, labels: DataFrame) -> dict:
             .join(F.broadcast(positive.unionByName(unlabelled)), "doc_id").select("doc_id", "positive", "text")
             .mapInArrow(_features, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, positive boolean, words binary")
             .groupBy("doc_id", "positive").agg(F.min("words").alias("words")).orderBy("doc_id", "positive").toArrow())
-    words = [np.frombuffer(x, np.int32) for x in rows.column("words").to_pylist()]
+    words = [np.frombuffer(x.as_buffer(), np.int32) for x in rows.column("words")]
     is_positive = rows.column("positive").to_pylist()
     return fit([w for w, p in zip(words, is_positive, strict=True) if p],
                [w for w, p in zip(words, is_positive, strict=True) if not p], prior)
