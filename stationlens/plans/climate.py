@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlens.operators import breaks, climate, neighbours
+from stationlens.elements import DEFAULT_COUNTRY
+from stationlens.operators import breaks, climate, neighbours, twins
 from stationlens.plans.analytics import with_curated
-from stationlens.plans.archive import curated_observations
+from stationlens.plans.archive import STATIONS_SQL, curated_observations, curated_sql, stations
 from stationlens.session import run_folder
 from stationlens.sinks.writers import write_partitioned
 
@@ -152,3 +154,34 @@ def series_breaks(spark: SparkSession, root: str) -> DataFrame:
     """Stretches of each station's series between jumps that its province
     doesn't share, as after a move; trends only hold within one."""
     return breaks.series_breaks(curated_observations(spark, root))
+
+
+def climate_twins(spark: SparkSession, root: str) -> DataFrame:
+    """For each station abroad the three Canadian ones whose climate is most
+    alike, so that newcomers can be offered places like home."""
+    rows = curated_observations(spark, root, country=None, elements=twins.PROFILE_ELEMENTS, first_year=None, last_year=None)
+    path = f"{run_folder(spark, 'climate_twins')}/profiles"
+    twins.climate_profiles(rows).write.parquet(path)
+    profiles = spark.read.parquet(path)
+    here = F.col("station").startswith(DEFAULT_COUNTRY)
+    found = twins.nearest_profiles(profiles.where(~here), profiles.where(here), twins.profile_spreads(profiles))
+    named = stations(spark, root).select(F.col("station").alias("twin_station"), F.col("station_name").alias("twin_name"),
+                                         F.col("state").alias("twin_state"))
+    return found.join(named, "twin_station").select(
+        "station", F.substring("station", 1, 2).alias("country"), "twin_rank", "twin_station", "twin_name", "twin_state", "distance")
+
+
+CLIMATE_TWINS_SQL = "WITH " + STATIONS_SQL + "," + curated_sql(
+    country="", elements=twins.PROFILE_ELEMENTS, first_year=None, last_year=None) + """,
+means AS (SELECT station, observation AS o, month(date) AS m, avg(value) AS mean FROM curated WHERE value IS NOT NULL GROUP BY ALL),
+profiles AS (SELECT *, count(*) OVER (PARTITION BY station) AS n FROM means QUALIFY n = 36),
+spreads AS (SELECT o, m, stddev_pop(mean) AS spread FROM profiles GROUP BY o, m HAVING min(mean) < max(mean)),
+pairs AS (
+  SELECT a.station, b.station AS twin, sqrt(sum(coalesce(((a.mean - b.mean) / spread) ** 2, 0)) / 36) AS distance
+  FROM profiles a JOIN profiles b USING (o, m) LEFT JOIN spreads USING (o, m)
+  WHERE NOT starts_with(a.station, 'CA') AND starts_with(b.station, 'CA') GROUP BY ALL
+)
+SELECT p.station, substr(p.station, 1, 2) AS country,
+       CAST(row_number() OVER (PARTITION BY p.station ORDER BY distance, twin) AS INTEGER) AS twin_rank,
+       twin AS twin_station, s.station_name AS twin_name, s.state AS twin_state, distance
+FROM pairs p JOIN stations s ON s.station = twin QUALIFY twin_rank <= 3"""

@@ -12,8 +12,9 @@ from stationlens.operators.coverage import (
     growing_season, monthly_totals, series_gaps, snow_seasons, source_agreement,
     wet_day_intensity as wet_days, wind_chill_days as chill_days,
 )
+from stationlens.operators import precipitation
 from stationlens.plans.analytics import _in
-from stationlens.plans.archive import CURATED_SQL, curated_observations, load, with_curated
+from stationlens.plans.archive import CURATED_SQL, STATIONS_SQL, curated_observations, curated_sql, load, with_curated
 from stationlens.plans.ingest import DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL
 from stationlens.sources.dly import read_dly_long
 from stationlens.sources.summaries import summaries_long
@@ -290,3 +291,23 @@ FROM (SELECT station, state,
       GROUP BY station, state, date)
 WHERE t IS NOT NULL AND v IS NOT NULL
 GROUP BY station, state, season""")
+
+
+def complete_daily_precipitation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily precipitation with the totals of gauges that were emptied after
+    several days spread over these, which monthly sums otherwise miss."""
+    return precipitation.complete_daily_precipitation(
+        curated_observations(spark, root, elements=precipitation.PRECIPITATION))
+
+
+COMPLETE_DAILY_PRECIPITATION_SQL = "WITH " + STATIONS_SQL + "," + curated_sql(elements=precipitation.PRECIPITATION) + """,
+r AS (SELECT DISTINCT station, date, observation, value FROM curated WHERE value IS NOT NULL),
+daily AS (SELECT station, date, avg(value) AS mean FROM r WHERE observation = 'PRCP' GROUP BY ALL),
+shares AS (
+  SELECT t.station, t.date - CAST(i AS INTEGER) AS date, avg(t.value / n.value) AS mean
+  FROM r t JOIN r n USING (station, date), range(0, 31) AS days(i)
+  WHERE t.observation = 'MDPR' AND t.value >= 0 AND n.observation = 'DAPR' AND n.value BETWEEN 1 AND 31 AND i < n.value
+  GROUP BY ALL
+)
+SELECT station, date, mean AS precipitation, 'daily' AS source FROM daily
+UNION ALL SELECT station, date, mean, 'spread' FROM shares ANTI JOIN daily USING (station, date)"""

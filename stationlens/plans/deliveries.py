@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.functions.columns import compact_date
-from stationlens.operators import deliveries, marts
+from stationlens.operators import deliveries, history, marts
 from stationlens.plans.archive import STATIONS_SQL, curated_observations, curated_sql, load
 from stationlens.plans.ingest import (APPLY_READING_FIXES_SQL, DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL, accepted_fixes, apply_fixes,
                                       latest_fixes)
@@ -128,3 +128,23 @@ marts AS (
 )
 SELECT m.*, t.mart IS NOT NULL AS touched FROM marts m LEFT JOIN touched t
 ON t.mart = m.mart AND t.area IS NOT DISTINCT FROM m.area AND t.year_month = m.year_month"""
+
+
+def reading_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each curated reading with the time it was valid, so
+    that an earlier report can be computed again after corrections.  The
+    history is written as a table and read back."""
+    path = run_folder(spark, "reading_history")
+    versions = history.reading_history(curated_observations(spark, root), accepted_fixes(spark, root))
+    write_partitioned(versions, path, mode="error", sort=("station", "date"))
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+
+
+READING_HISTORY_SQL = "WITH " + STATIONS_SQL + "," + curated_sql() + "," + curated_sql(
+    keep=("delivered_at",), name="fixes", source="reading_fixes") + """,
+versions AS (SELECT station, date, observation, max(value) AS value, delivered_at AS t FROM fixes GROUP BY ALL)
+SELECT station, date, observation, value, CAST(NULL AS TIMESTAMP) AS valid_from,
+       (SELECT min(t) FROM versions v WHERE v.station = c.station AND v.date = c.date AND v.observation = c.observation) AS valid_to
+FROM curated c
+UNION ALL
+SELECT station, date, observation, value, t, lead(t) OVER (PARTITION BY station, date, observation ORDER BY t) FROM versions"""

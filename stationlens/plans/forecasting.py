@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlens.operators import forecast as fc
+from stationlens.operators import storm_warning as sw
 from stationlens.plans.archive import curated_observations, store_folder, with_curated
 from stationlens.session import path_exists, run_folder
 from stationlens.sinks.writers import write_partitioned
@@ -80,3 +81,28 @@ def forecast_next_day(spark: SparkSession, root: str, element: str = "TMAX") ->
     write_partitioned(forecasts, f"{folder}/forecasts", by=("observation",))
     back = spark.read.parquet(f"{folder}/forecasts")
     return back.select("station", "observation", "date", "prediction")
+
+
+def warn_of_storms(cases: DataFrame, first_day: str, out: str) -> DataFrame:
+    """``station, date, storm, probability`` of the cases from ``first_day`` on,
+    learned from all earlier ones.
+
+    The cases and the model are stored under ``out``, and the forecasts come
+    from the reloaded model.  If all learned cases are alike there is nothing
+    to tell them by, and each gets their share of storms (NULL without any).
+    """
+    spark = cases.sparkSession
+    cases.write.parquet(f"{out}/cases")
+    cases = spark.read.parquet(f"{out}/cases")
+    learned, asked = cases.where(F.col("date") < F.lit(first_day).cast("date")), cases.where(F.col("date") >= F.lit(first_day).cast("date"))
+    share = learned.agg(F.avg(F.col("storm").cast("double"))).first()[0]
+    if share in (None, 0.0, 1.0):
+        return asked.select("station", "date", "storm", F.lit(share).cast("double").alias("probability"))
+    sw.learn_storms(learned).write().save(f"{out}/model")
+    return sw.storm_chances(asked, PipelineModel.load(f"{out}/model"))
+
+
+def storm_warning(spark: SparkSession, root: str, first_day: str = "2020-01-01") -> DataFrame:
+    """How likely damaging gusts were on each day since ``first_day``, as
+    forecast the day before."""
+    return warn_of_storms(sw.storm_cases(curated_observations(spark, root)), first_day, run_folder(spark, "storm_warning"))

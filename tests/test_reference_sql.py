@@ -65,8 +65,10 @@ CASES = [
     (CL.storm_episodes, CL.STORM_EPISODES_SQL),
     (CL.shelter_design_loads, CL.SHELTER_DESIGN_LOADS_SQL),
     (CL.neighbour_estimates, CL.NEIGHBOUR_ESTIMATES_SQL),
+    (CL.climate_twins, CL.CLIMATE_TWINS_SQL),
     (DL.merge_deliveries, DL.MERGE_DELIVERIES_SQL),
     (DL.refresh_marts, DL.REFRESH_MARTS_SQL),
+    (DL.reading_history, DL.READING_HISTORY_SQL),
     (I.typed_readings, I.TYPED_READINGS_SQL),
     (I.parse_stations_fixed, I.PARSE_STATIONS_FIXED_SQL),
     (I.parse_stations_delimited, I.PARSE_STATIONS_DELIMITED_SQL),
@@ -100,6 +102,7 @@ CASES = [
     (C.heating_degree_days, C.HEATING_DEGREE_DAYS_SQL),
     (C.wet_day_intensity, C.WET_DAY_INTENSITY_SQL),
     (C.wind_chill_days, C.WIND_CHILL_DAYS_SQL),
+    (C.complete_daily_precipitation, C.COMPLETE_DAILY_PRECIPITATION_SQL),
 ]
 
 
