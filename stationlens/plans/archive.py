@@ -38,14 +38,21 @@ def _store_inputs(root: str):
     return [table_path(root, "readings"), table_path(root, "station_lines")]
 
 
+#: Larger archives (in readings) store each decade by itself.  Up to here an
+#: element's rows of all years make a file of some 100 MB at most.
+DECADES_FROM = 300_000_000
+
+
 def _write_store(spark: SparkSession, root: str):
     def build(stations_path: str, observations_path: str) -> None:
         lines = load(spark, root, "station_lines")
         write_dimension(parse_stations_fixed(lines)[0], stations_path)
         written = spark.read.parquet(stations_path)
-        obs = curate(load(spark, root, "readings"), written, bound=written)
-        decade = (F.year("date") - F.year("date") % 10).alias("decade")
-        write_partitioned(obs.select("*", decade), observations_path, by=("observation", "decade"),
+        readings = load(spark, root, "readings")
+        obs = curate(readings, written, bound=written)
+        large = readings.count() > DECADES_FROM
+        decade = F.year("date") - F.year("date") % 10 if large else F.lit(store.ALL_YEARS)
+        write_partitioned(obs.withColumn("decade", decade), observations_path, by=("observation", "decade"),
                           sort=("station", "date"))
     return build
 
@@ -75,7 +82,7 @@ def curated_observations(spark: SparkSession, root: str, country: str = DEFAULT_
         return derive_curated(spark, root, country, elements, first_year, last_year, quality,
                               keep, readings)
     obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                      "curated-v4")
+                                      "curated-v5")
     return store.read_observations(spark, obs_path, stored_years)
 
 
@@ -83,14 +90,14 @@ def store_folder(spark: SparkSession, root: str) -> str:
     """The curated store folder of an archive (built if absent); artifacts
     derived from the same inputs, such as trained models, live beside it."""
     obs_path, _ = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                      "curated-v4")
+                                      "curated-v5")
     return obs_path.rsplit("/", 1)[0]
 
 
 def curated_stations(spark: SparkSession, root: str) -> DataFrame:
     """The parsed station table of the curated store."""
     _, st_path = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                     "curated-v4")
+                                     "curated-v5")
     return spark.read.parquet(st_path)
 
 

@@ -23,6 +23,10 @@ from pyspark.sql.types import IntegerType
 from stationlens.schemas import CURATED, with_field
 from stationlens.session import checkpoint_root
 
+#: The ``decade`` of rows that aren't split by it.
+ALL_YEARS = 0
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -100,5 +104,5 @@ def read_observations(spark: SparkSession, path: str, years: tuple[int, int] | N
     """The stored observations; with ``years`` only the decades that hold them."""
     rows = spark.read.schema(with_field(CURATED, "decade", IntegerType())).parquet(path)
     if years:
-        rows = rows.where(F.col("decade").between(years[0] - years[0] % 10, years[1]))
+        rows = rows.where((F.col("decade") == ALL_YEARS) | F.col("decade").between(years[0] - years[0] % 10, years[1]))
     return rows.select(*CURATED.fieldNames())
