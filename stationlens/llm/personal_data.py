@@ -31,8 +31,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|#|:|is))*\s*((?=[A-Z0-9 -]*[0-9]{4})[A-Z]{0,3}[0-9][A-Z0-9]*"
+_ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|#|:|is))*\s*([A-Z]{0,3}[0-9][A-Z0-9]*"
                       r"(?:[ -][A-Z0-9]*[0-9][A-Z0-9]*)*)")
+_FOUR_DIGITS = re.compile(r"[0-9]{4}")
 _AUTHORITY = re.compile(r"[^\s/?#<>\"']+")
 
 
@@ -100,9 +101,13 @@ def _emails(text: str, ats: list[int]) -> list[tuple[int, int]]:
 
 
 def _added(text: str, cues: list[int], schemes: list[int]) -> list[tuple[str, int, int]]:
-    out = []
+    out, free = [], 0
     for at in cues:
-        if (m := _ACCOUNT.match(text, at)) and sum(c.isdigit() for c in m.group(1)) >= 6:
+        # A cue within the last match could only find a part of it again.
+        if at < free or not (m := _ACCOUNT.match(text, at)):
+            continue
+        free = m.end()
+        if _FOUR_DIGITS.search(m.group(1)) and sum(c.isdigit() for c in m.group(1)) >= 6:
             out.append(("account", m.start(1), m.end(1)))
     for at in schemes:
         if m := _AUTHORITY.match(text, at):
