@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -81,6 +82,14 @@ def test_anchored_spans_equal_a_search_of_the_whole_text():
         assert found == expected, text
 
 
+def test_long_texts_full_of_cues_take_little_time():
+    # Made-up text; each cue would read on to the end if matches were unbounded.
+    for text in ("ACCOUNT NO ABC " * 20_000, "ACCT1" * 60_000, "ACCT1 " * 60_000):
+        begin = time.process_time()
+        personal_data.find(text)
+        assert time.process_time() - begin < 5
+
+
 def test_personal_data_columns(spark):
     # Made-up personal data.
     texts = [*ODD_TEXTS, "mail a@b.cd, account no. 1234 5678 90.", "see ftp://user:secret@host/x and 10.0.0.1"]
@@ -201,6 +210,16 @@ def test_gradient_of_the_block_labeller():
             assert g[at] == pytest.approx((loss[0] - loss[1]) / 2e-5, rel=1e-3, abs=1e-6)
 
 
+def _plain_targets(sizes, weights, most=3):
+    """Shares all words by weight, one source after another stopping at its most."""
+    out, left = {}, sum(sizes)
+    for k in sorted(range(len(sizes)), key=lambda k: sizes[k] / weights[k]):
+        share = left * weights[k] / sum(w for i, w in enumerate(weights) if i not in out)
+        out[k] = min(share, most * sizes[k])
+        left -= out[k]
+    return [out[k] for k in range(len(sizes))]
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(4)
     rows = [(k, made_up(k, r.randrange(0, 60)), r.choice(["a", "b", "c", "d", None, "ü", ""])) for k in range(1500)]
@@ -216,8 +235,7 @@ def test_mix_meets_its_targets(spark):
         size[row.source] += row.size
         target[row.source] = row.target
     names = sorted([s for s in size if s is not None]) + [None]
-    weights = np.array([(5, 2, 1)[k % 3] for k in range(len(names))], float)
-    expected = mixing.targets(np.array([size[s] for s in names], float), weights)
+    expected = _plain_targets([size[s] for s in names], [(5, 2, 1)[k % 3] for k in range(len(names))])
     assert [target[s] for s in names] == pytest.approx(expected)
     assert sum(expected) == pytest.approx(sum(size.values()))
     assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] + 5 for s in names if s != "odd")
@@ -235,8 +253,28 @@ def test_mix_fills_the_room_beside_a_very_long_document(spark):
         assert abs(taken["a"][0] - taken["a"][1]) <= 50, taken
 
 
+def test_mix_of_more_sources_than_groups(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUPS", 7)
+    r = random.Random(6)
+    rows = [(k, "w " * r.randrange(1, 9), f"s{r.randrange(300):03d}" if k % 3 else "s007") for k in range(3000)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=6).collect()
+    size, taken, target, draws = collections.Counter(), collections.Counter(), {}, collections.Counter()
+    for row in plan:
+        size[row.source] += row.size
+        taken[row.source] += row.taken
+        target[row.source] = row.target
+        draws.update(row.draws)
+    names = sorted(size)
+    assert [target[s] for s in names] == pytest.approx(_plain_targets([size[s] for s in names], [(5, 2, 1)[k % 3] for k in range(len(names))]))
+    assert all(abs(taken[s] - target[s]) <= 8 for s in names)
+    assert set(draws) == set(range(6))
+
+
 def test_splitting_tree_keeps_every_quota():
     quotas = np.array([100, 3, 0, 57, 1])
-    parts = mixing.split(quotas, 7, seed=2)
+    shard, source, n = mixing.split(quotas, np.array([23] * 7), seed=2)
+    parts = np.zeros((7, 5), int)
+    parts[shard, source] = n
+    assert (n > 0).all() and len(n) == np.count_nonzero(parts)
     assert (parts.sum(axis=0) == quotas).all() and (parts >= 0).all()
     assert parts.sum(axis=1).max() - parts.sum(axis=1).min() <= 3
