@@ -2,10 +2,10 @@
 
 from stationlens.functions.columns import (
     blank_to_null, compact_date, decimal_text, is_blank, scale_tenths, to_decimals,
-    truncate_tenths, with_calendar, with_periods, year_month,
+    truncate_tenths, year_month,
 )
 from stationlens.functions.filters import (
-    filter_after, filter_below, filter_country, filter_elements, filter_from_month,
+    filter_after, filter_below, filter_from_month,
     filter_months, filter_positive, filter_quality_flagged, filter_quality_passed,
-    filter_states, filter_years, normalize_columns, quality_passed,
+    filter_states, filter_years, quality_passed,
 )

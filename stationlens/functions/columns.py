@@ -49,16 +49,6 @@ def compact_date(c) -> Column:
     return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
-def iso_text(c) -> Column:
-    """A date as ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
-def parse_dates(df: DataFrame, column: str = "date") -> DataFrame:
-    """Replaces ``yyyyMMdd`` text by a date (NULL when unreadable)."""
-    return df.withColumn(column, compact_date(column))
-
-
 def decimal_text(c) -> Column:
     """Trimmed text to a double when it is a plain signed decimal number."""
     t = F.trim(_col(c))
@@ -70,26 +60,6 @@ def year_month(c="date") -> Column:
     return F.date_format(_col(c), "yyyyMM")
 
 
-def with_periods(df: DataFrame, date: str = "date") -> DataFrame:
-    """Adds ``year`` (yyyy), ``month`` (MM) and ``year_month`` (yyyyMM) text."""
-    d = F.col(date)
-    return df.withColumns({
-        "year": F.date_format(d, "yyyy"),
-        "month": F.date_format(d, "MM"),
-        "year_month": F.date_format(d, "yyyyMM"),
-    })
-
-
-def with_calendar(df: DataFrame, date: str = "date") -> DataFrame:
-    """Adds day of year, the previous day and the next day."""
-    d = F.col(date)
-    return df.withColumns({
-        "day_of_year": F.dayofyear(d),
-        "previous_day": F.date_sub(d, 1),
-        "next_day": F.date_add(d, 1),
-    })
-
-
 def scale_tenths(c) -> Column:
     """Tenths of a unit to units, as a double (-156 gives -15.6)."""
     return _col(c).cast("double") / F.lit(10.0)

@@ -11,15 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlens.elements import CURATED, DEFAULT_COUNTRY
 from stationlens.functions.columns import is_blank
 
 
-def filter_country(df: DataFrame, prefix: str = DEFAULT_COUNTRY, column: str = "station") -> DataFrame:
-    """Keeps station ids that start with a country code (case matters)."""
-    return df.where(F.col(column).startswith(prefix))
-
-
 def quality_passed(qflag: str = "qflag") -> Column:
     """A reading passed its quality checks when its flag is NULL or blank."""
     q = F.col(qflag)
@@ -43,11 +37,6 @@ def filter_years(df: DataFrame, first: int = 1900, last: int = 2099, date: str =
     return df.where((d >= F.lit(dt.date(first, 1, 1))) & (d <= F.lit(dt.date(last, 12, 31))))
 
 
-def filter_elements(df: DataFrame, elements=CURATED, column: str = "observation") -> DataFrame:
-    """Keeps the listed element codes."""
-    return df.where(F.col(column).isin(list(elements)))
-
-
 def filter_after(df: DataFrame, day, date: str = "date") -> DataFrame:
     """Keeps dates strictly later than ``day``."""
     if isinstance(day, str):
@@ -89,11 +78,3 @@ def filter_states(df: DataFrame, states, column: str = "state") -> DataFrame:
 def filter_below(df: DataFrame, column: str = "avg_value", limit: float = 400) -> DataFrame:
     """Drops rows at or above a cap (and NULLs)."""
     return df.where(F.col(column) < F.lit(limit))
-
-
-def normalize_columns(df: DataFrame, renames: dict | None = None,
-                      drop=("mflag", "qflag", "sflag", "obstime")) -> DataFrame:
-    """Renames to canonical names and drops the flags and observation time."""
-    if renames:
-        df = df.withColumnsRenamed(renames)
-    return df.drop(*[c for c in drop if c in df.columns])

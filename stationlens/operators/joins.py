@@ -26,18 +26,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_STATIONS,
     return df
 
 
-def enrich_broadcast(raw: DataFrame, stations: DataFrame, bound: DataFrame | None = None,
-                     max_rows: int = MAX_BROADCAST_STATIONS) -> DataFrame:
-    """Adds station attributes and drops readings of unknown stations, with
-    the station table broadcast when its size allows."""
-    return raw.join(bounded_broadcast(stations, max_rows, bound), "station")
-
-
-def join_stations(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """The same inner join with no hint; the planner picks the strategy."""
-    return raw.join(stations, "station")
-
-
 def require_element(df: DataFrame, obs: DataFrame, element: str, column: str = "station") -> DataFrame:
     """Keeps rows of stations that report ``element`` at least once, so that
     missing data is not read as zero."""

@@ -8,11 +8,13 @@ delivered tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlens import elements as E
 from stationlens.functions.filters import filter_after
 from stationlens.operators import aggregates as agg
 from stationlens.operators import align, dashboards, windows
+from stationlens.operators.joins import require_element
 from stationlens.plans.archive import (
     STATIONS_SQL, curated_observations, curated_sql, load, stations, with_curated,
 )
@@ -440,3 +442,34 @@ def wind_station_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 WIND_STATION_MONTHLY_SQL = _monthly_sql(E.WIND_MONTHLY, columns=agg.WIND_MONTHLY_COLUMNS)
+
+
+def strongest_gusts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` strongest gusts with place and day, strongest first, as a
+    record of what a settlement may have to withstand."""
+    gusts = curated_observations(spark, root).where("observation = 'WSFG' and value is not null")
+    return windows.top_rows(gusts.select("station", "station_name", "state", "date", "value"),
+                            [F.desc("value")], k, tie_break=("station", "date"))
+
+
+STRONGEST_GUSTS_SQL = with_curated("""
+SELECT station, station_name, state, date, value FROM curated
+WHERE observation = 'WSFG' AND value IS NOT NULL ORDER BY value DESC, station, date LIMIT 20""")
+
+
+def snow_days_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and year with readings, the days with snow on the ground.
+
+    Years without snow count 0.  Stations that never report snow depth are left
+    out, since nothing tells whether they had any."""
+    obs = curated_observations(spark, root)
+    snowy = F.when((F.col("observation") == "SNWD") & (F.col("value") > 0), F.col("date"))
+    # Days first, so that a station's year is only counted up afterwards.
+    days = obs.groupBy("station", "date").agg(F.count(snowy).alias("n"))
+    years = days.groupBy("station", F.year("date").alias("year")).agg(F.count_if(F.col("n") > 0).alias("snow_days"))
+    return require_element(years, obs, "SNWD")
+
+
+SNOW_DAYS_PER_YEAR_SQL = with_curated("""
+SELECT station, year(date) AS year, count(DISTINCT date) FILTER (WHERE observation = 'SNWD' AND value > 0) AS snow_days
+FROM curated WHERE station IN (SELECT station FROM curated WHERE observation = 'SNWD') GROUP BY ALL""")

@@ -94,13 +94,6 @@ def store_folder(spark: SparkSession, root: str) -> str:
     return obs_path.rsplit("/", 1)[0]
 
 
-def curated_stations(spark: SparkSession, root: str) -> DataFrame:
-    """The parsed station table of the curated store."""
-    _, st_path = store.curated_store(spark, _store_inputs(root), _write_store(spark, root),
-                                     "curated-v5")
-    return spark.read.parquet(st_path)
-
-
 # Reference SQL (DuckDB dialect) over the delivered tables, registered as
 # views under their table names.  It restates the station cut and the
 # curation filters independently of the DataFrame code, for tests.

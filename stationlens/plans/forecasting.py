@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationlens.operators import forecast as fc
 from stationlens.operators import storm_warning as sw
+from stationlens.operators import windows
 from stationlens.plans.archive import curated_observations, store_folder, with_curated
 from stationlens.session import path_exists, run_folder
 from stationlens.sinks.writers import write_partitioned
@@ -83,6 +84,17 @@ def forecast_next_day(spark: SparkSession, root: str, element: str = "TMAX") ->
     return back.select("station", "observation", "date", "prediction")
 
 
+def temperature_outlook(spark: SparkSession, root: str, element: str = "TMAX") -> DataFrame:
+    """Each station's latest reading of ``element`` and the forecast for the
+    day after it, below each other as a chart needs them."""
+    latest = (windows.latest_per_station(curated_observations(spark, root), element, non_null=True)
+              .groupBy("station", "date").agg(F.max("value").alias("value")))
+    forecasts = forecast_next_day(spark, root, element).select("station", "date", "prediction")
+    return windows.append_next_day(latest).join(forecasts, ["station", "date"], "left").select(
+        "station", "date", F.coalesce(F.col("value").cast("double"), "prediction").alias("value"),
+        F.col("value").isNull().alias("forecast"))
+
+
 def warn_of_storms(cases: DataFrame, first_day: str, out: str) -> DataFrame:
     """``station, date, storm, probability`` of the cases from ``first_day`` on,
     learned from all earlier ones.

@@ -49,15 +49,6 @@ def read_dly_wide(lines: DataFrame, column: str = "line") -> DataFrame:
     )
 
 
-def flatten_dly(wide: DataFrame) -> DataFrame:
-    """The 128-column form of :func:`read_dly_wide`."""
-    cols = [F.col("station"), F.col("year"), F.col("month"), F.col("element")]
-    for d in range(1, DAYS + 1):
-        slot = F.col("days")[d - 1]
-        cols += [slot[f].alias(f"{f}_{d}") for f in ("value", "mflag", "qflag", "sflag")]
-    return wide.select(*cols)
-
-
 def dly_rejects(lines: DataFrame, column: str = "line") -> DataFrame:
     """Lines that are not well-formed month records: wrong length, or a year or
     month that is not all digits."""

@@ -34,6 +34,8 @@ CASES = [
     (A.latest_tmax_per_station, A.LATEST_TMAX_PER_STATION_SQL),
     (A.station_elements, A.STATION_ELEMENTS_SQL),
     (A.element_coverage, A.ELEMENT_COVERAGE_SQL),
+    (A.strongest_gusts, A.STRONGEST_GUSTS_SQL),
+    (A.snow_days_per_year, A.SNOW_DAYS_PER_YEAR_SQL),
     (D.element_trend, D.ELEMENT_TREND_SQL),
     (A.state_monthly_wind_profile, A.STATE_MONTHLY_WIND_PROFILE_SQL),
     (A.state_monthly_rain_profile, A.STATE_MONTHLY_RAIN_PROFILE_SQL),

@@ -82,3 +82,11 @@ def test_storm_chances_without_anything_to_learn(spark):
     known = forecasting.warn_of_storms(cases, "2016-10-20", run_folder(spark, "test-storms")).collect()
     assert known and {r.probability for r in known} == {0.0}
     assert {r.probability for r in forecasting.warn_of_storms(cases, "2016-10-01", run_folder(spark, "test-storms")).collect()} == {None}
+
+
+def test_outlook_joins_latest_readings_and_forecasts(spark, small_root):
+    forecasts = {(r.station, r.date): r.prediction for r in forecasting.forecast_next_day(spark, small_root).collect()}
+    rows = forecasting.temperature_outlook(spark, small_root).collect()
+    assert {(r.station, r.date): r.value for r in rows if r.forecast} == forecasts
+    assert {(r.station, r.date + dt.timedelta(1)) for r in rows if not r.forecast} == set(forecasts)
+    assert all(r.value is not None for r in rows) and len(rows) == 2 * len(forecasts)
