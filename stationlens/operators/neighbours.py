@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlens.elements import MART_ELEMENTS
@@ -12,76 +12,110 @@ from stationlens.operators.marts import element_mart
 
 EARTH_RADIUS_KM = 6371.0
 
-#: Sizes in km of the cells that are searched in turn; the last holds the globe.
-CELLS = (100, 400, 1600, 13_000)
-
-
-def distance_km(a: str, b: str) -> Column:
-    """Along the surface, between the points ``<a>latitude, <a>longitude`` and ``<b>...``."""
-    lat_a, lat_b, lon_a, lon_b = (F.radians(p + c) for c in ("latitude", "longitude") for p in (a, b))
-    half = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lon_b - lon_a) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
+#: Cells in km: the largest hold the globe, smaller ones than the least save nothing.
+GLOBE, LEAST_CELL = 13_000.0, 1.0
+#: So many pairs of stations are compared at once.
+PAIRS = 2_000_000
 
 
-def _cell(size: float, axis: int) -> Column:
-    """Number of the cube, on one of three axes through the globe's centre, that a point lies in."""
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    along = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))[axis]
-    return F.floor(along * EARTH_RADIUS_KM / size).cast("int")
+def _month_estimates(elements: list[str], n: int):
+    """Estimates every station's mean of each element from its ``n`` nearest
+    neighbours that have it, for one month.  Workers need nothing else of this package.
 
-
-def nearest_values(wanted: DataFrame, known: DataFrame, by: list[str], places: DataFrame, store, n: int = 3) -> DataFrame:
-    """Adds ``near`` to ``wanted`` (``station`` and ``by``): the ``n`` nearest
-    other stations of ``known`` with the same ``by``, as structs ``km, other,
-    value``, nearest first and then by id.  Rows without any drop out.
-
-    ``places`` has each station's ``latitude`` and ``longitude``.  All points
-    within a cell's size of a station lie in its own cube or the 26 around it.
-    So a row is done once its last neighbour is that near, and only the others
-    are searched for in larger cells.  ``store`` writes a table and reads it back.
+    Cells are as small as the stations of the month allow.  All points within
+    a cell's size of a station lie in its own cube or the 26 around it, so a
+    station is done once its last neighbour is that near; only the others are
+    searched for in cells of twice the size.
     """
-    cell = ["x", "y", "z"]
-    key = ["station", *by]
-    done, left = [], wanted.select(key)
-    for size in CELLS:
-        placed = places.withColumns({c: _cell(size, axis) for axis, c in enumerate(cell)})
-        around = placed
-        for c in cell:
-            around = around.withColumn(c, F.explode(F.array(*[F.col(c) + step for step in (-1, 0, 1)])))
-        # Few of the 27 cubes hold a station.
-        around = around.join(placed.select(cell).distinct(), cell, "left_semi")
-        others = known.join(placed, "station").select(
-            *by, *cell, "value", F.col("station").alias("other"), F.col("latitude").alias("to_latitude"),
-            F.col("longitude").alias("to_longitude"))
-        near = F.array_sort(F.collect_list(F.struct(distance_km("", "to_").alias("km"), "other", "value")))
-        found = store(left.join(around, "station").join(others, [*by, *cell]).where("station != other")
-                      .groupBy(key).agg(F.slice(near, 1, n).alias("near")))
-        if size != CELLS[-1]:
-            found = found.where((F.size("near") == n) & (F.element_at("near", -1)["km"] <= size))
-            left = store(left.join(found, key, "left_anti"))
-        done.append(found)
-    return reduce(DataFrame.unionByName, done)
+    radius, globe, least, most = EARTH_RADIUS_KM, GLOBE, LEAST_CELL, PAIRS
+
+    def nearest(lat, lon, known):
+        """The ``n`` nearest others among the places ``known`` of each place, by
+        distance and then number, and how far these are; -1 where there are fewer."""
+        points = radius * np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        near, far = np.full((len(lat), n), -1), np.full((len(lat), n), np.inf)
+
+        def cells(size):
+            width = int(2 * radius / size) + 6
+            x, y, z = np.floor(points / size).astype(np.int64).T + width // 2
+            return (x * width + y) * width + z, width
+
+        size = globe
+        while size > least and len(known) > 2 * len(np.unique(cells(size)[0][known])):
+            size /= 2
+        left = np.arange(len(lat))
+        while len(left):
+            cell, width = cells(size)
+            order = known[np.argsort(cell[known], kind="stable")]
+            around = cell[left, None] + np.array([(i * width + j) * width for i in (-1, 0, 1) for j in (-1, 0, 1)])
+            first = np.searchsorted(cell[order], around - 1, "left")
+            count = np.searchsorted(cell[order], around + 1, "right") - first
+            total, done, start = np.cumsum(count.sum(axis=1)), np.zeros(len(left), bool), 0
+            while start < len(left):
+                before = total[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(total, before + most, "right")))
+                c = count[start:end].ravel()
+                a = np.repeat(np.arange(start, end), count[start:end].sum(axis=1))
+                b = order[np.arange(len(a)) + np.repeat(first[start:end].ravel() - np.cumsum(c) + c, c)]
+                own = left[a]
+                half = (np.sin((lat[b] - lat[own]) / 2) ** 2
+                        + np.cos(lat[own]) * np.cos(lat[b]) * np.sin((lon[b] - lon[own]) / 2) ** 2)
+                km = 2 * radius * np.arcsin(np.minimum(np.sqrt(half), 1.0))
+                use = (b != own) & ((km <= size) | (size >= globe))
+                a, b, km = a[use], b[use], km[use]
+                rank = np.lexsort((b, km, a))
+                a, b, km = a[rank], b[rank], km[rank]
+                nth = np.arange(len(a)) - np.searchsorted(a, a)
+                a, b, km, nth = (v[nth < n] for v in (a, b, km, nth))
+                full = np.bincount(a - start, minlength=end - start) == n
+                done[start:end] = full | (size >= globe)
+                use = done[a]
+                near[left[a[use]], nth[use]], far[left[a[use]], nth[use]] = b[use], km[use]
+                start = end
+            left, size = left[~done], size * 2 if size * 2 < globe else globe
+        return near, far
+
+    def work(month: pa.Table) -> pa.Table:
+        month = month.sort_by("station")
+        lat, lon = (np.radians(month.column(c).to_numpy()) for c in ("latitude", "longitude"))
+        found = []
+        for element in elements:
+            values = month.column(element.lower())
+            known = np.flatnonzero(values.is_valid().to_numpy())
+            near, far = nearest(lat, lon, known)
+            numbers, total = np.append(values.fill_null(0.0).to_numpy(), 0.0), np.zeros(len(lat))
+            for k in range(n):
+                total += numbers[near[:, k]]
+            neighbours = (near >= 0).sum(axis=1)
+            rows = np.flatnonzero(neighbours)
+            found.append(pa.table({
+                "station": month.column("station").take(rows), "year_month": month.column("year_month").take(rows),
+                "observation": pa.array([element] * len(rows), pa.string()), "value": values.take(rows),
+                "estimate": total[rows] / neighbours[rows], "neighbours": neighbours[rows].astype(np.int32),
+                "nearest_km": far[rows, 0]}))
+        return pa.concat_tables(found)
+
+    return work
 
 
 def neighbour_estimates(obs: DataFrame, store, n: int = 3) -> DataFrame:
     """An estimate for each station, month and main element without a mean,
     if the station measured anything that month and another one has the element.
 
-    ``typical_error`` tells how far such estimates lie from the measured means:
-    every measured month is estimated in the same way, without its own station.
+    It is the mean of the ``n`` nearest stations that have one, at any distance;
+    of equally distant ones, those with the lower id count.  ``typical_error``
+    tells how far such estimates lie from the measured means: every measured
+    month is estimated in the same way, without its own station.
+
+    A task compares the stations of one month, with one row for each.
+    ``store`` writes a table and reads it back.
     """
-    by = ["year_month", "observation"]
-    places = store(obs.groupBy("station").agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude")))
-    elements = F.explode(F.array(*[F.struct(F.lit(e).alias("observation"), F.col(e.lower()).alias("value")) for e in MART_ELEMENTS]))
-    months = store(element_mart(obs, ["station"]).select("station", "year_month", elements.alias("m")).select("station", "year_month", "m.*"))
-    known = months.where("value is not null")
-    # An element that no station has in a month can't be estimated.
-    wanted = months.join(known.select(by).distinct(), by, "left_semi")
-    near = nearest_values(wanted, known, by, places, store, n)
-    total = F.aggregate("near", F.lit(0.0), lambda sum_, x: sum_ + x["value"])
-    found = store(months.join(near, ["station", *by]).select(
-        "station", *by, "value", (total / F.size("near")).alias("estimate"), F.size("near").alias("neighbours"),
-        F.col("near")[0]["km"].alias("nearest_km")))
+    places = (obs.groupBy("station").agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"))
+              .where("latitude is not null and longitude is not null"))
+    months = element_mart(obs, ["station"]).join(places, "station")
+    found = store(months.groupBy("year_month").applyInArrow(
+        _month_estimates(list(MART_ELEMENTS), n), "station string, year_month string, observation string, value double, "
+        "estimate double, neighbours int, nearest_km double"))
     errors = found.where("value is not null").groupBy("observation").agg(F.avg(F.abs(F.col("estimate") - F.col("value"))).alias("typical_error"))
     return (found.where("value is null").join(F.broadcast(errors), "observation", "left")
-            .select("station", *by, "estimate", "neighbours", "nearest_km", "typical_error"))
+            .select("station", "year_month", "observation", "estimate", "neighbours", "nearest_km", "typical_error"))

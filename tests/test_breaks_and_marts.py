@@ -5,6 +5,7 @@ import random
 import statistics
 
 import numpy as np
+import pyarrow as pa
 
 from stationlens.operators import breaks, climate, marts, neighbours
 from stationlens.plans import deliveries
@@ -86,6 +87,26 @@ def test_neighbours_across_the_pole_and_the_date_line(spark):
     assert 22 < found["here"].nearest_km < 23 and 22 < found["east"].nearest_km < 23
 
 
+def test_neighbours_in_a_dense_network_are_the_nearest_ones():
+    rng = np.random.default_rng(5)
+    # Most places lie close together, some share a point, and a few are far off.
+    lat = np.concatenate([rng.uniform(45, 46, 1500), np.full(20, 45.5), rng.uniform(-80, 80, 80)])
+    lon = np.concatenate([rng.uniform(-75, -74, 1500), np.full(20, -74.5), rng.uniform(-180, 180, 80)])
+    values = [float(k) if k % 3 else None for k in range(len(lat))]
+    month = pa.table({"station": [f"S{k:05d}" for k in range(len(lat))], "year_month": ["202001"] * len(lat),
+                      "latitude": lat, "longitude": lon, "snwd": pa.array(values, pa.float64())})
+    found = neighbours._month_estimates(["SNWD"], 3)(month).to_pylist()
+    assert len(found) == len(lat)
+    known = np.array([k for k, v in enumerate(values) if v is not None])
+    a, b = np.radians(lat), np.radians(lon)
+    for k, row in enumerate(found):
+        half = np.sin((a[known] - a[k]) / 2) ** 2 + np.cos(a[k]) * np.cos(a[known]) * np.sin((b[known] - b[k]) / 2) ** 2
+        km = np.where(known == k, np.inf, 2 * 6371 * np.arcsin(np.sqrt(half)))
+        first = np.lexsort((known, km))[:3]
+        assert (row["station"], row["neighbours"]) == (f"S{k:05d}", 3)
+        assert abs(row["estimate"] - known[first].mean()) < 1e-9 and abs(row["nearest_km"] - km[first[0]]) < 1e-6
+
+
 def test_equal_maxima_are_the_design_value(spark):
     rows = [("A", "n", "ON", 1.0, 2.0, dt.date(y, 1, 1), "WSFG", 300) for y in range(2000, 2010)]
     rows += [("B", "n", "ON", 1.0, 2.0, dt.date(y, 1, 1), "WSFG", 300) for y in range(2000, 2009)]
