@@ -44,14 +44,27 @@ def select_readings(raw: DataFrame, country: str | None = DEFAULT_COUNTRY,
     )
 
 
-def distinct_readings(rows: DataFrame) -> DataFrame:
+#: So many raw readings at most are compared in one task.  Repeats compress so
+#: well that the size of their files says little about the memory they take.
+READINGS_PER_TASK = 1_000_000
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks ``rows`` need, or None if one is enough."""
+    tasks = -(-rows.count() // READINGS_PER_TASK)
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def distinct_readings(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Exact repeats once.
 
     The rows are hash-partitioned by station and day, which spreads even a
     station holding a large share of the archive over many tasks, and which
-    the same-day alignments downstream reuse without another shuffle.
+    the same-day alignments downstream reuse without another shuffle.  Their
+    number is ``tasks``, or left to the session.
     """
-    return rows.repartition("station", "date").dropDuplicates()
+    keys = ("station", "date")
+    return (rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)).dropDuplicates()
 
 
 def attach_stations(rows: DataFrame, stations: DataFrame, bound: DataFrame | None = None,
@@ -71,7 +84,7 @@ def curate(raw: DataFrame, stations: DataFrame, country: str | None = DEFAULT_CO
     repeats are removed before the join, on the narrow reading columns.
     """
     rows = distinct_readings(select_readings(raw, country, quality, elements,
-                                             first_year, last_year, keep))
+                                             first_year, last_year, keep), tasks_for(raw))
     joined = attach_stations(rows, stations, bound)
     return joined.select("station", "date", "observation", "value", *keep,
                          *STATION_ATTRIBUTES)
