@@ -24,7 +24,7 @@ from stationlens.plans.archive import (
 from stationlens.schemas import (
     CURATED, CURATED_COLUMNS, RAW_READINGS, STATION_ATTRIBUTES, with_field,
 )
-from stationlens.session import run_folder
+from stationlens.session import run_folder, setting
 from stationlens.sinks import exports
 from stationlens.sinks.writers import (
     layout_report as files_per_partition, read_archive_parts, read_csv_typed, resplit_csv,
@@ -115,7 +115,10 @@ def layout_report(spark: SparkSession, root: str) -> DataFrame:
     for name, kwargs in (("rebalance", {}), ("repartition_12", {"n": 12}),
                          ("none", {"how": "none"})):
         path = f"{out}/{name}"
-        write_partitioned(obs, path, by=("observation",), **kwargs)
+        # Without open files for all elements a task would sort its rows first,
+        # and the tasks of the last two layouts grow with the archive.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", len(E.CURATED)):
+            write_partitioned(obs, path, by=("observation",), **kwargs)
         reports.append(files_per_partition(spark, path).withColumn("layout", F.lit(name)))
     report = reports[0]
     for r in reports[1:]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +66,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[sc.applicationId].rstrip("/")
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value):
+    """Sets an option of the session for the jobs that start within."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/stationlens/{job}/{uuid.uuid4().hex}"

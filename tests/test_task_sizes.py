@@ -1,6 +1,7 @@
 """Tasks hold a bounded number of readings, however large the archive is."""
 
 from stationlens.operators import curate
+from stationlens.plans import ingest
 from stationlens.schemas import RAW_READINGS
 
 
@@ -12,3 +13,12 @@ def test_repeats_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     found = curate.curate(spark.createDataFrame(rows, RAW_READINGS), stations)
     assert found.rdd.getNumPartitions() == 30
     assert found.count() == len(set(rows))
+
+
+def test_layouts_are_written_without_sorting_the_rows_of_a_task(spark, small_root, monkeypatch):
+    written, name = [], "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr(ingest, "write_partitioned", lambda obs, path, f=ingest.write_partitioned, **more: (
+        written.append(int(spark.conf.get(name))), f(obs, path, **more)))
+    before = spark.conf.get(name)
+    assert ingest.layout_report(spark, small_root).count() > 0
+    assert len(written) == 3 and min(written) >= 14 and spark.conf.get(name) == before
