@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stationlens.elements import TEMPERATURES, WIND_COUNTED, WIND_SCREEN
 from stationlens.functions.columns import scale_tenths, truncate_tenths, year_month
+from stationlens.operators.curate import tasks_for
 from stationlens.functions.filters import (
     filter_after, filter_from_month, filter_positive, quality_passed,
 )
@@ -250,7 +251,11 @@ def duplicate_keys(obs: DataFrame, key=("station", "date", "observation")) -> Da
     non-NULL values among them.  Empty when the key is unique."""
     # Two plain aggregations instead of a distinct aggregate: rows per
     # (key, value), then per key the rows and the non-NULL values.
-    per_value = obs.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_n"))
+    # Nearly all keys are unique, so rows are dealt out before they are counted:
+    # a task that reads a large file would hold all of its keys.
+    tasks = tasks_for(obs)
+    dealt = obs.repartition(tasks, *key) if tasks else obs.repartition(*key)
+    per_value = dealt.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_value.groupBy(*key)
         .agg(F.sum("_n").alias("row_count"), F.count("value").alias("distinct_values"))

@@ -1,6 +1,8 @@
 """Tasks hold a bounded number of readings, however large the archive is."""
 
-from stationlens.operators import curate
+import datetime as dt
+
+from stationlens.operators import aggregates, curate
 from stationlens.plans import ingest
 from stationlens.schemas import RAW_READINGS
 
@@ -15,6 +17,14 @@ def test_repeats_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
     assert found.count() == len(set(rows))
 
 
+def test_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(curate, "READINGS_PER_TASK", 100)
+    rows = [(f"S{k % 1999}", dt.date(2020, 1, 1), "TMAX", k) for k in range(2000)]
+    found = aggregates.duplicate_keys(spark.createDataFrame(rows, "station string, date date, observation string, value int"))
+    assert found.rdd.getNumPartitions() == 20
+    assert [tuple(r) for r in found.collect()] == [("S0", dt.date(2020, 1, 1), "TMAX", 2, 2)]
+
+
 def test_layouts_are_written_without_sorting_the_rows_of_a_task(spark, small_root, monkeypatch):
     written, name = [], "spark.sql.maxConcurrentOutputFileWriters"
     monkeypatch.setattr(ingest, "write_partitioned", lambda obs, path, f=ingest.write_partitioned, **more: (
