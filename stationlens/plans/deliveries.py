@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlens.functions.columns import compact_date
 from stationlens.operators import deliveries, history, marts
+from stationlens.operators.joins import bounded_broadcast
 from stationlens.plans.archive import STATIONS_SQL, curated_observations, curated_sql, load
 from stationlens.plans.ingest import (APPLY_READING_FIXES_SQL, DAILY_SUMMARIES_LONG_SQL, DLY_SLOTS_SQL, accepted_fixes, apply_fixes,
                                       latest_fixes)
@@ -53,7 +54,8 @@ def run_merge(spark: SparkSession, readings: DataFrame, fixes: DataFrame, dly_li
                       sort=("station", "date"))
     undecided = (spark.read.schema(_MERGED + ", conflict boolean").parquet(f"{out}/keys")
                  .where("conflict").select(*deliveries.KEY, "source"))
-    values = deliveries.labelled(sources).join(undecided, [*deliveries.KEY, "source"], "left_semi").distinct()
+    # Conflicts are few as a rule, and then no source is shuffled for them.
+    values = deliveries.labelled(sources).join(bounded_broadcast(undecided), [*deliveries.KEY, "source"], "left_semi").distinct()
     values.write.parquet(f"{out}/conflicts")
     return MergedArchive(f"{out}/keys/conflict=false", f"{out}/conflicts", f"{out}/quarantine")
 
