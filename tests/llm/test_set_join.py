@@ -61,3 +61,10 @@ def test_null_and_repeated_ids(spark):
     found = sorted(map(tuple, set_join.jaccard_groups(df).collect()), key=repr)
     assert found == sorted([(None, 57, 4)] * 2 + [(4, 58, 4), (4, 1, 4), (9, 0, 9), (None, 1, None), (7, 57, 4)], key=repr)
     assert set_join.jaccard_groups(df.where("false")).count() == 0
+
+
+def test_rare_shingles_come_first_and_lone_ones_are_left_out(spark):
+    rows = [(1, 10), (1, 20), (1, 30), (2, 10), (2, 20), (3, 10), (3, 40)]
+    found = set_join._rarest_first(spark.createDataFrame(rows, "node long, shingle long"), "shingle", ["node"])
+    assert sorted(map(tuple, found.select("node", "k", "shingle", "known").collect())) == [
+        (1, 0, 20, 2), (1, 1, 10, 2), (2, 0, 20, 2), (2, 1, 10, 2), (3, 0, 10, 1)]
