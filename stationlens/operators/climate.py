@@ -168,12 +168,13 @@ def terrain_gradients(obs: DataFrame) -> DataFrame:
     return fit.withColumnRenamed("rows", "stations")
 
 
-def storm_episodes(obs: DataFrame, gust_limit: int = GUST_LIMIT) -> DataFrame:
+def storm_episodes(obs: DataFrame, gust_limit: int = GUST_LIMIT, folder: str | None = None) -> DataFrame:
     """Each province's storms: unbroken runs of days on which any of its
     stations had a gust of ``gust_limit`` or more.
 
     Snowfall and precipitation are those of the stations with such gusts, on
-    the same day.
+    the same day.  The stations' stormy days are needed twice; with ``folder``
+    they are stored there, so that the readings are only grouped once.
     """
     def most(element: str) -> Column:
         return F.max(F.when(F.col("observation") == element, F.col("value")))
@@ -182,6 +183,9 @@ def storm_episodes(obs: DataFrame, gust_limit: int = GUST_LIMIT) -> DataFrame:
               .groupBy("state", "station", "date").agg(most("WSFG").alias("gust"), most("SNOW").alias("snowfall"),
                                                        most("PRCP").alias("precipitation"))
               .where(F.col("gust") >= gust_limit))
+    if folder:
+        stormy.write.parquet(folder)
+        stormy = obs.sparkSession.read.parquet(folder)
     # A province has at most one row for each day here.  In a run, the day and
     # its place in the order grow together.
     days = stormy.select("state", "date").distinct()

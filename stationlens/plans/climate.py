@@ -78,7 +78,7 @@ def terrain_gradients(spark: SparkSession, root: str) -> DataFrame:
 def storm_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each province's storms with their extent, strength and snowfall, since
     disasters count against a place."""
-    return climate.storm_episodes(curated_observations(spark, root))
+    return climate.storm_episodes(curated_observations(spark, root), folder=run_folder(spark, "storm_episodes"))
 
 
 STORM_EPISODES_SQL = with_curated("""

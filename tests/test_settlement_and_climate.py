@@ -82,6 +82,15 @@ def test_storms_cross_years_and_stop_at_a_calm_day(spark):
         ("ON", day + dt.timedelta(days=4), day + dt.timedelta(days=4), 1, 1, 264, None, None, False)]
 
 
+def test_storms_group_the_readings_once(spark):
+    rows = [("A", "ON", dt.date(2020, 1, k), "WSFG", 260) for k in (1, 2, 4)]
+    obs = spark.createDataFrame(rows, "station string, state string, date date, observation string, value int")
+    folder = run_folder(spark, "test-storms")
+    found = climate.storm_episodes(obs, folder=folder)
+    assert found.inputFiles() and all(folder in f for f in found.inputFiles())
+    assert sorted(r.days for r in found.collect()) == [1, 2]
+
+
 def test_suspects_leave_only_the_copy(spark, medium_root):
     obs = curated_observations(spark, medium_root)
     suspects, trusted = climate_plans.set_suspects_apart(obs, run_folder(spark, "test-suspects"))
