@@ -335,11 +335,17 @@ FROM readings WHERE starts_with(station, 'CA')"""
 EXTRACT_SCHEMA_COLUMNS = CURATED_COLUMNS
 
 
+#: Shuffled bytes that a task sorts and writes.  Station attributes repeat, so
+#: the rows take some ten times as much in memory.
+EXTRACT_TASK = "16m"
+
+
 def _extract(spark: SparkSession, root: str, job: str, quality: str, keep=()) -> DataFrame:
     obs = curated_observations(spark, root, elements=None, first_year=None, last_year=None,
                                quality=quality, keep=keep)
     path = run_folder(spark, job)
-    write_partitioned(obs, path, by=("state", "observation"), sort=("station", "date"))
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", EXTRACT_TASK):
+        write_partitioned(obs, path, by=("state", "observation"), sort=("station", "date"))
     back = spark.read.parquet(path)
     return back.select(*[F.col(c).cast(CURATED[c].dataType if c in CURATED.fieldNames()
                                        else "string").alias(c) for c in obs.columns])

@@ -32,3 +32,12 @@ def test_layouts_are_written_without_sorting_the_rows_of_a_task(spark, small_roo
     before = spark.conf.get(name)
     assert ingest.layout_report(spark, small_root).count() > 0
     assert len(written) == 3 and min(written) >= 14 and spark.conf.get(name) == before
+
+
+def test_extracts_are_written_in_small_tasks(spark, small_root, monkeypatch):
+    written, name = [], "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setattr(ingest, "write_partitioned", lambda obs, path, f=ingest.write_partitioned, **more: (
+        written.append(spark.conf.get(name)), f(obs, path, **more)))
+    before = spark.conf.get(name)
+    assert ingest.build_regional_extract(spark, small_root).count() > 0
+    assert written == [ingest.EXTRACT_TASK] and spark.conf.get(name) == before
