@@ -35,8 +35,12 @@ def training_pairs(spark: SparkSession, root: str) -> DataFrame:
 def fit_and_save(spark: SparkSession, root: str, path: str, seed: int = 42):
     """Splits the pairs, fits the model on the training side, saves it with
     overwrite and returns ``(reloaded model, pairs flagged by split)``."""
-    pairs = training_pairs(spark, root)
-    flagged = pairs.withColumn("is_train", fc.in_training_side(0.75, seed))
+    flagged = training_pairs(spark, root).withColumn("is_train", fc.in_training_side(0.75, seed))
+    # The fit reads its input several times, and the caller once more.  Each
+    # time would pair all readings anew.
+    pairs = run_folder(spark, "training_pairs")
+    flagged.write.parquet(pairs)
+    flagged = spark.read.parquet(pairs)
     model = fc.train_forecaster(flagged.where("is_train"), seed)
     return fc.persist_forecaster(model, path), flagged
 
