@@ -10,7 +10,7 @@ from stationlens.operators import forecast as fc
 from stationlens.operators import storm_warning as sw
 from stationlens.operators import windows
 from stationlens.plans.archive import curated_observations, store_folder, with_curated
-from stationlens.session import path_exists, run_folder
+from stationlens.session import path_exists, run_folder, setting
 from stationlens.sinks.writers import write_partitioned
 
 
@@ -32,6 +32,11 @@ def training_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pairs.where(F.col("value").isNotNull() & F.col("yesterdays_value").isNotNull())
 
 
+#: Bytes of stored pairs that a task of the fit holds.  In memory they take
+#: several times as much.
+PAIRS_PER_TASK = "32m"
+
+
 def fit_and_save(spark: SparkSession, root: str, path: str, seed: int = 42):
     """Splits the pairs, fits the model on the training side, saves it with
     overwrite and returns ``(reloaded model, pairs flagged by split)``."""
@@ -41,7 +46,8 @@ def fit_and_save(spark: SparkSession, root: str, path: str, seed: int = 42):
     pairs = run_folder(spark, "training_pairs")
     flagged.write.parquet(pairs)
     flagged = spark.read.parquet(pairs)
-    model = fc.train_forecaster(flagged.where("is_train"), seed)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", PAIRS_PER_TASK):
+        model = fc.train_forecaster(flagged.where("is_train"), seed)
     return fc.persist_forecaster(model, path), flagged
 
 

@@ -71,12 +71,13 @@ def test_saved_model_reloads_and_predicts_the_same(spark, small_root, tmp_path):
 
 
 def test_training_pairs_readings_once(spark, small_root, tmp_path, monkeypatch):
-    read = []
+    read, name = [], "spark.sql.files.maxPartitionBytes"
     monkeypatch.setattr(FC.fc, "train_forecaster", lambda pairs, seed, f=FC.fc.train_forecaster: (
-        read.append(pairs.inputFiles()), f(pairs, seed))[1])
+        read.append((pairs.inputFiles(), spark.conf.get(name))), f(pairs, seed))[1])
     _, flagged = FC.fit_and_save(spark, small_root, str(tmp_path / "model"))
-    (files,) = read
+    ((files, size),) = read
     assert files and all("/training_pairs/" in f for f in files) and sorted(flagged.inputFiles()) == sorted(files)
+    assert size == FC.PAIRS_PER_TASK != spark.conf.get(name)
 
 
 def test_forecasts_one_per_station_for_the_next_day(spark, small_root):
