@@ -156,35 +156,32 @@ def identify(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFr
     model = learn(labelled)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    source = docs.select(*kept, has_letter(F.col(text)).alias("__letter"),
-                         F.col(text).cast("binary").alias("__bytes"))
-    schema = docs.select(*kept).withColumns({"lang_pred": F.lit("").cast("string"),
-                                             "score": F.lit(0.0)}).schema
 
-    def predict(batches):
+    # Only the text goes to Python, and only the result comes back; the other
+    # way, a batch of long texts would be in memory three times.
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array, letter: pa.Array) -> pa.Array:
         filters = shared.value
         names = np.array([*filters["names"], UNDETERMINED], object)
-        for batch in batches:
-            data, bounds = bytes_of(batch.column("__bytes"))
-            count = np.zeros((batch.num_rows, len(names) - 1))
-            for low, high in runs(bounds):
-                if high - low > 1 or bounds[high] - bounds[low] <= 1 << 21:
-                    count[low:high] = votes(filters, data, bounds[low:high + 1])
-                else:
-                    for cut in _cuts(bounds[low], bounds[high]):
-                        count[low] += votes(filters, data, np.array(cut))[0]
-            count += 1e-3 * filters["prior"]
-            total = count.sum(axis=1)
-            known = np.array(batch.column("__letter").to_pylist(), object).astype(bool)
-            best = count.argmax(axis=1) if len(names) > 1 else np.zeros(len(count), np.int64)
-            known = known & (len(names) > 1)
-            score = np.where(known, count.max(axis=1, initial=0) / np.maximum(total, 1e-12), 0.0)
-            label = names[np.where(known, best, len(names) - 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(label.tolist(), pa.string()), pa.array(score)],
-                [*kept, "lang_pred", "score"])
-
-    return source.mapInArrow(predict, schema)
+        data, bounds = bytes_of(texts)
+        count = np.zeros((len(texts), len(names) - 1))
+        for low, high in runs(bounds):
+            if high - low > 1 or bounds[high] - bounds[low] <= 1 << 21:
+                count[low:high] = votes(filters, data, bounds[low:high + 1])
+            else:
+                for cut in _cuts(bounds[low], bounds[high]):
+                    count[low] += votes(filters, data, np.array(cut))[0]
+        count += 1e-3 * filters["prior"]
+        total = count.sum(axis=1)
+        known = np.array(letter.to_pylist(), object).astype(bool)
+        best = count.argmax(axis=1) if len(names) > 1 else np.zeros(len(count), np.int64)
+        known = known & (len(names) > 1)
+        score = np.where(known, count.max(axis=1, initial=0) / np.maximum(total, 1e-12), 0.0)
+        label = names[np.where(known, best, len(names) - 1)]
+        return pa.StructArray.from_arrays([pa.array(label.tolist(), pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    found = predict(F.col(text).cast("binary"), has_letter(F.col(text)))
+    return docs.select(*kept, found.alias("__found")).select(*kept, "__found.lang_pred", "__found.score")
 
 
 def has_letter(text: Column) -> Column:

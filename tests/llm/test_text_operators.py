@@ -36,6 +36,23 @@ def test_languages_of_unseen_texts(spark):
     assert [r[0] for r in nothing] == ["und"]
 
 
+def test_texts_go_to_the_language_model_once_and_do_not_come_back(spark):
+    labelled = spark.createDataFrame([(k, _sentence("aa", k), "aa") for k in range(5)], "doc_id long, text string, lang string")
+    texts = [_sentence("aa", k, 2000) for k in range(50)]
+    found = languages.identify(documents(spark, texts), labelled)
+    assert [r.text for r in sorted(found.collect())] == texts
+    moved, nodes = {}, [found._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+        for name in ("pythonDataSent", "pythonDataReceived"):
+            if node.metrics().contains(name):
+                moved[name] = moved.get(name, 0) + node.metrics().apply(name).value()
+    size = sum(map(len, texts))
+    assert size <= moved["pythonDataSent"] < 1.5 * size
+    assert 0 < moved["pythonDataReceived"] < 0.1 * size
+
+
 def test_toxicity_of_unseen_texts(spark):
     r = random.Random(3)
     # Made-up words stand for toxic ones; the second is inflected.
